@@ -10,16 +10,29 @@ from the job and the input folder, so that a rerun replaces its own output.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.operators import activities as act
+from paceline.operators import analytics as ana
+from paceline.operators import athletes as ath
+from paceline.operators import audit as aud
+from paceline.operators import comments as com
+from paceline.operators import graph
 from paceline.operators import listings as lst
+from paceline.operators import overlaps as ovl
 from paceline.operators import reports as rep
 from paceline.operators import totals as tot
-from paceline.plans import jobs
-from paceline.session import job_dir
+from paceline.plans import current_table, jobs
+from paceline.schemas import ACTIVITIES_DDL, TABLE_DDL
+from paceline.session import job_dir, run_dir
+from paceline.sources import zones
 from paceline.sources.tables import read_table, table_path
+from paceline.streaming import streams
+
+LOG = logging.getLogger(__name__)
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -200,3 +213,219 @@ def quarantine_bad_totals_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def athlete_ytd_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-date and all-time totals per sport from the newest usable document."""
     return tot.athlete_ytd_totals(_t(spark, data_dir, "totals_docs"))
+
+
+# --- current activities and analytics -------------------------------------------------------
+
+def merge_current_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert complete listings into the persistent current table; return its rows."""
+    table = job_dir(spark, "current_activities", data_dir)
+    current_table.apply_listings(_t(spark, data_dir, "activities"), _t(spark, data_dir, "fetch_log"), table)
+    return current_table.read_current(spark, table).select(
+        "id", "athlete_id", "extract_id", "name", "type", "sport_type", "start_date", "distance",
+        "moving_time", "elapsed_time", "kudos_count", "comment_count", "gear_id")
+
+
+def weekly_distance_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly volume per athlete and sport type from current activities."""
+    return ana.weekly_distance(_current(spark, data_dir))
+
+
+def monthly_totals_by_sport_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per sport type across athletes."""
+    return ana.monthly_totals(_current(spark, data_dir))
+
+
+def rolling_28_day_run_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every current run, the athlete's run miles over the preceding 28 days."""
+    return ana.rolling_run_distance(_current(spark, data_dir), 28)
+
+
+def personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run and fastest 5 km+ pace per athlete."""
+    return ana.personal_bests(_current(spark, data_dir))
+
+
+def run_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest streak of consecutive local run days per athlete."""
+    return ana.run_streaks(_current(spark, data_dir))
+
+
+def heart_rate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current runs per athlete and heart-rate band."""
+    return ana.heart_rate_bands(_current(spark, data_dir))
+
+
+def pace_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs per half-minute pace bucket."""
+    return ana.pace_histogram(_current(spark, data_dir))
+
+
+def elevation_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten athletes who climbed most."""
+    return ana.elevation_top(_current(spark, data_dir), 10)
+
+
+def multisport_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-to-back activities grouped into sessions with a 30-minute gap."""
+    return ana.multisport_sessions(_current(spark, data_dir), 30)
+
+
+def training_load_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily load, fitness and fatigue per athlete."""
+    return ana.training_load(_current(spark, data_dir))
+
+
+def approx_pace_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile pace per athlete."""
+    return ana.approx_pace_quantiles(_current(spark, data_dir))
+
+
+def approx_weekly_active_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active athletes per week."""
+    return ana.approx_weekly_active_athletes(_current(spark, data_dir))
+
+
+def overlapping_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of an athlete's current activities whose time spans overlap."""
+    return ovl.overlapping_activities(_current(spark, data_dir))
+
+
+# --- athletes, clubs, gear ----------------------------------------------------------------
+
+def athlete_profile_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flat row per athlete profile."""
+    return ath.profile_flat(_t(spark, data_dir, "athletes"))
+
+
+def athlete_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile fields beside current activity counts and distance."""
+    return ath.athlete_summary(_t(spark, data_dir, "athletes"), _current(spark, data_dir))
+
+
+def gear_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance per shoe and bike beside the profile's own figure."""
+    return ath.gear_mileage(_t(spark, data_dir, "athletes"), _current(spark, data_dir))
+
+
+def club_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members and their current activities per club."""
+    return ath.club_activity_summary(_t(spark, data_dir, "athletes"), _current(spark, data_dir))
+
+
+def club_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of athletes through shared clubs."""
+    return graph.club_components(_t(spark, data_dir, "athletes"))
+
+
+# --- comments ----------------------------------------------------------------------------
+
+def top_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 authors with most distinct comments."""
+    return com.top_commenters(_t(spark, data_dir, "comments"), 100)
+
+
+def comment_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes mentioned in comments."""
+    return com.comment_mentions(_t(spark, data_dir, "comments"))
+
+
+def fetch_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed comments on the first 100 activities of their listing."""
+    first = lst.first_n_activities(_t(spark, data_dir, "activities"), 100)
+    return com.comments_of_first_activities(_t(spark, data_dir, "comments"), first)
+
+
+# --- extract runs ------------------------------------------------------------------------
+
+def request_budget_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests sent before the budget pause was over."""
+    return aud.request_budget_violations(_t(spark, data_dir, "fetch_log"))
+
+
+def extract_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, failures, listings and landed rows per extract run."""
+    return aud.extract_run_summary(_t(spark, data_dir, "activities"), _t(spark, data_dir, "fetch_log"))
+
+
+def extract_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract and dataset: rows, bad rows and load status."""
+    loaded = {}
+    for dataset, table in (("activities", "activities"), ("stats", "totals_docs"),
+                           ("comments", "comments")):
+        df, err = zones.try_read(lambda table=table: _t(spark, data_dir, table), dataset)
+        if err:
+            LOG.warning("dataset failed to load: %s", err)
+        loaded[dataset] = df
+    return aud.extract_load_status(loaded)
+
+
+def totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's all-time run totals beside the runs of the same complete listing."""
+    records = tot.parse_totals_docs(_t(spark, data_dir, "totals_docs"))
+    return aud.totals_reconciliation(records, _t(spark, data_dir, "activities"),
+                                     _t(spark, data_dir, "fetch_log"))
+
+
+# --- streams -----------------------------------------------------------------------------
+
+def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return streams.file_stream(spark, data_dir, TABLE_DDL[name], fmt="parquet", glob=f"{name}.parquet")
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_raw_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land activities as raw JSON snapshots, then convert them with a file stream."""
+    run = run_dir(spark, "stream_raw_to_processed")
+    jobs.land_raw_zone(_t(spark, data_dir, "activities"), f"{run}/raw")
+    stream = streams.file_stream(spark, f"{run}/raw/activities", ACTIVITIES_DDL, "json", "*.json")
+    _run(streams.start_raw_to_processed(stream, f"{run}/processed", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/processed").select(*act.PROCESSED_ACTIVITY_COLUMNS)
+
+
+def stream_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct comments per activity from the comment landings as a stream."""
+    run = run_dir(spark, "stream_comment_counts")
+    _run(streams.start_comment_counts(_table_stream(spark, data_dir, "comments"),
+                                      f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per extract and endpoint from the request log as a stream."""
+    run = run_dir(spark, "stream_fetch_errors")
+    _run(streams.start_fetch_errors(_table_stream(spark, data_dir, "fetch_log"),
+                                    f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/out")
+
+
+def _first_appearances(spark: SparkSession, data_dir: str) -> str:
+    run = run_dir(spark, "stream_first_appearances")
+    _run(streams.start_first_appearances(_table_stream(spark, data_dir, "activities"),
+                                         f"{run}/out", f"{run}/checkpoint"))
+    return f"{run}/out"
+
+
+def stream_dedupe_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each activity once, from the first extract that landed it."""
+    return streams.read_first_appearances(spark, _first_appearances(spark, data_dir))
+
+
+def stream_daily_run_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run miles per athlete and UTC day, each activity counted once."""
+    return streams.read_daily_run_distance(spark, _first_appearances(spark, data_dir))
+
+
+def incremental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long-run report per extract, computed as listings arrive."""
+    run = run_dir(spark, "incremental_summary")
+    _run(streams.start_incremental_summary(
+        _table_stream(spark, data_dir, "activities"), _t(spark, data_dir, "activities"),
+        _t(spark, data_dir, "fetch_log"), f"{run}/reports", f"{run}/checkpoint"))
+    return jobs.read_report(spark, f"{run}/reports", "extract_id BIGINT").select(
+        "extract_id", *[n for n, _ in rep.REPORT_COLUMNS])

@@ -10,6 +10,7 @@ without configuration.
 from __future__ import annotations
 
 import hashlib
+import uuid
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -74,3 +75,8 @@ def job_dir(spark: SparkSession, job: str, *keys: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(keys).encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/paceline/{job}/{digest}"
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job (its own checkpoint and output)."""
+    return f"{work_root(spark)}/paceline/runs/{job}/{uuid.uuid4().hex}"
