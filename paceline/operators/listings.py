@@ -83,13 +83,37 @@ def current_listing_rows(activities: DataFrame, fetch_log: DataFrame) -> DataFra
     return join_small(activities, latest_complete_keys(fetch_log), LISTING_KEYS, "left_semi")
 
 
+# Columns that decide which copy of a repeated id is kept, in order. All are
+# never null in landed activities, so the choice is total and repeatable.
+COPY_ORDER = ["start_date", "moving_time", "elapsed_time", "total_elevation_gain",
+              "average_speed", "max_speed", "kudos_count", "comment_count", "name"]
+
+
+def one_row_per_id(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Collapse repeated rows of an id to one, deterministically.
+
+    When copies differ, the copy greatest in ``COPY_ORDER`` (latest start, then
+    longer times, ...) is kept. This is one aggregation keyed by (keys, id),
+    with map-side partial results, like a plain drop of duplicates.
+    """
+    keys = keys or ["athlete_id", "id"]
+    rest = [c for c in rows.columns if c not in keys]
+    order = [c for c in COPY_ORDER if c in rows.columns]
+    if not order:
+        return rows.dropDuplicates(keys)
+    picked = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*rest), F.struct(*order)).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*rows.columns)
+
+
 def current_activities(activities: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """One row per id of each athlete's current listing, in raw units.
 
-    Repeated rows of an id collapse to one. Athletes without a complete listing
-    have no rows; an empty latest complete listing leaves the athlete with none.
+    Repeated rows of an id collapse to one (see ``one_row_per_id``). Athletes
+    without a complete listing have no rows; an empty latest complete listing
+    leaves the athlete with none.
     """
-    return current_listing_rows(activities, fetch_log).dropDuplicates(["athlete_id", "id"])
+    return one_row_per_id(current_listing_rows(activities, fetch_log))
 
 
 def listing_order() -> list[Column]:
@@ -150,8 +174,8 @@ def activity_changes(activities: DataFrame, fetch_log: DataFrame,
     skip = {"athlete_id", "extract_id", "extracted_at", "id"}
     cols = compare_columns or [c for c in activities.columns if c not in skip]
     pairs = _previous_complete(fetch_log)
-    rows = (complete_listing_rows(activities, fetch_log)
-            .dropDuplicates(["athlete_id", "extract_id", "id"])
+    rows = (one_row_per_id(complete_listing_rows(activities, fetch_log),
+                           ["athlete_id", "extract_id", "id"])
             .select("athlete_id", "extract_id", "id", F.struct(*cols).alias("v")))
     pairs_b = pairs.where(F.col("prev_extract_id").isNotNull())
     new = rows.join(pairs_b, LISTING_KEYS).select(
@@ -215,7 +239,7 @@ def late_uploads(activities: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """
     first = (activities.groupBy("athlete_id", "id")
              .agg(F.min("extract_id").alias("first_extract_id"),
-                  F.min_by("start_date", "extract_id").alias("start_date")))
+                  F.min_by("start_date", F.struct("extract_id", "start_date")).alias("start_date")))
     listings = complete_listings(activities, fetch_log).join(
         listing_times(fetch_log), LISTING_KEYS, "left")
     earlier = Window.partitionBy("athlete_id").orderBy("extract_id").rowsBetween(

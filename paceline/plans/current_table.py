@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.operators.joins import join_small
-from paceline.operators.listings import LISTING_KEYS, complete_listing_keys
+from paceline.operators.listings import LISTING_KEYS, complete_listing_keys, one_row_per_id
 
 COMMITS = "_commits"
 COMMIT_SCHEMA = "version BIGINT, committed_at TIMESTAMP"
@@ -76,8 +76,7 @@ def apply_listings(activities: DataFrame, fetch_log: DataFrame, table: str) -> i
             "athlete_id", F.col("held_extract_id").alias("extract_id"))
         kept_rows = spark.read.parquet(f"{table}/v={previous}/rows").join(
             replaced.select("athlete_id"), "athlete_id", "left_anti")
-    new_rows = (join_small(activities, replaced, LISTING_KEYS, "left_semi")
-                .dropDuplicates(["athlete_id", "id"]))
+    new_rows = one_row_per_id(join_small(activities, replaced, LISTING_KEYS, "left_semi"))
     rows = new_rows if kept_rows is None else kept_rows.unionByName(new_rows)
     athletes = replaced if kept_athletes is None else kept_athletes.unionByName(replaced)
     version = 1 if previous is None else previous + 1

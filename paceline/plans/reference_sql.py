@@ -44,7 +44,9 @@ latest AS (SELECT athlete_id, max(extract_id) AS extract_id FROM complete GROUP
 cur_rows AS (SELECT a.* FROM activities a SEMI JOIN latest l USING (athlete_id, extract_id)),
 cur AS (
   SELECT * EXCLUDE (rn_) FROM (
-    SELECT *, row_number() OVER (PARTITION BY athlete_id, id ORDER BY extract_id) AS rn_ FROM cur_rows)
+    SELECT *, row_number() OVER (PARTITION BY athlete_id, id ORDER BY start_date DESC,
+      moving_time DESC, elapsed_time DESC, total_elevation_gain DESC, average_speed DESC,
+      max_speed DESC, kudos_count DESC, comment_count DESC, name DESC) AS rn_ FROM cur_rows)
   WHERE rn_ = 1)
 """
 
@@ -262,8 +264,10 @@ SELECT r.athlete_id, r.extract_id, r.count AS api_count, r.distance AS api_dista
 FROM records r SEMI JOIN complete k USING (athlete_id, extract_id)
 LEFT JOIN (
   SELECT athlete_id, extract_id, count(*) AS listed_count, sum(distance) AS listed_distance FROM (
-    SELECT athlete_id, extract_id, id, any_value(distance) AS distance FROM complete_rows
-    WHERE sport_type IN ('Run', 'TrailRun', 'VirtualRun') GROUP BY ALL) GROUP BY ALL) l
+    SELECT athlete_id, extract_id, id, arg_max_null(distance, (start_date, moving_time, elapsed_time,
+      total_elevation_gain, average_speed, max_speed, kudos_count, comment_count, name)) AS distance
+    FROM complete_rows WHERE sport_type IN ('Run', 'TrailRun', 'VirtualRun')
+    GROUP BY athlete_id, extract_id, id) GROUP BY ALL) l
 USING (athlete_id, extract_id)
 WHERE r.stat_key = 'all_run_totals'""")
 
@@ -411,8 +415,8 @@ SELECT coalesce(g.gear_id, u.gear_id) AS gear_id, coalesce(g.athlete_id, u.athle
   g.kind, g.name, g.retired, coalesce(u.n, 0) AS n_activities, coalesce(u.miles, 0) AS listed_miles,
   g.distance / 1609.34 AS profile_miles
 FROM (SELECT gear_id, arg_min(athlete_id, (athlete_id, kind)) AS athlete_id,
-        arg_min(kind, (athlete_id, kind)) AS kind, arg_min(name, (athlete_id, kind)) AS name,
-        arg_min(retired, (athlete_id, kind)) AS retired, arg_min(distance, (athlete_id, kind)) AS distance
+        arg_min(kind, (athlete_id, kind)) AS kind, arg_min_null(name, (athlete_id, kind)) AS name,
+        arg_min_null(retired, (athlete_id, kind)) AS retired, arg_min_null(distance, (athlete_id, kind)) AS distance
       FROM (SELECT athlete_id, 'shoe' AS kind, g.id AS gear_id, g.name AS name, g.retired AS retired,
                    g.distance AS distance FROM (SELECT athlete_id, unnest(shoes) AS g FROM athletes)
             UNION ALL
@@ -463,7 +467,7 @@ LATE_UPLOADS_SQL = _sql("""
 SELECT f.athlete_id, f.id, f.first_extract_id, f.start_date,
   (epoch_us(t.listed_at) - epoch_us(f.start_date)) / 86400e6 AS lag_days
 FROM (SELECT athlete_id, id, min(extract_id) AS first_extract_id,
-        arg_min(start_date, extract_id) AS start_date FROM activities GROUP BY 1, 2) f
+        arg_min(start_date, (extract_id, start_date)) AS start_date FROM activities GROUP BY 1, 2) f
 LEFT JOIN (SELECT athlete_id, extract_id, min(requested_at) AS listed_at FROM fetch_log
            WHERE endpoint = 'activities' GROUP BY 1, 2) t
   ON t.athlete_id = f.athlete_id AND t.extract_id = f.first_extract_id

@@ -77,12 +77,13 @@ def start_comment_counts(stream: DataFrame, out_dir: str, checkpoint: str,
                          available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Running count of distinct comments per activity, with first and last comment time.
 
-    A comment landed many times counts once: ids pass a deduplication state
-    first, then a per-activity aggregation state. The complete result is
-    rewritten to ``out_dir`` after each batch.
+    A comment landed many times counts once: the aggregation state of each
+    activity holds the set of its comment ids (bounded by the comments of one
+    activity), so the count is exact. The complete result is rewritten to
+    ``out_dir`` after each batch.
     """
-    counts = (stream.dropDuplicates(["id"]).groupBy("activity_id").agg(
-        F.count(F.lit(1)).alias("n_comments"),
+    counts = (stream.groupBy("activity_id").agg(
+        F.size(F.collect_set("id")).cast("bigint").alias("n_comments"),
         F.min("created_at").alias("first_comment_at"),
         F.max("created_at").alias("last_comment_at")))
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)

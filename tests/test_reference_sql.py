@@ -8,17 +8,19 @@ from paceline.plans import queries
 from paceline.plans.reference_sql import REFERENCE_SQL
 
 from .compare import diff
-from .conftest import duck
+from .conftest import data_root, duck
 
-# Queries whose float results are sums in data order; compared to 9 significant digits.
+# Float results are compared to 9 significant digits: sums depend on row order.
 NAMES = sorted(REFERENCE_SQL)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference(spark, sf01, name):
-    df = getattr(queries, name)(spark, sf01)
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_matches_reference(spark, tables, name):
+    folder = f"{data_root()}/{tables}"
+    df = getattr(queries, name)(spark, folder)
     got = df.collect()
-    con = duck(sf01)
+    con = duck(folder)
     rel = con.sql(REFERENCE_SQL[name])
     assert [c.lower() for c in rel.columns] == [c.lower() for c in df.columns], (rel.columns, df.columns)
     want = rel.fetchall()
