@@ -22,6 +22,7 @@ from paceline.operators import audit as aud
 from paceline.operators import comments as com
 from paceline.operators import graph
 from paceline.operators import listings as lst
+from paceline.operators import models as mdl
 from paceline.operators import overlaps as ovl
 from paceline.operators import reports as rep
 from paceline.operators import totals as tot
@@ -429,3 +430,30 @@ def incremental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "fetch_log"), f"{run}/reports", f"{run}/checkpoint"))
     return jobs.read_report(spark, f"{run}/reports", "extract_id BIGINT").select(
         "extract_id", *[n for n, _ in rep.REPORT_COLUMNS])
+
+
+# --- models ------------------------------------------------------------------------------
+
+def heartrate_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heart-rate model error on later runs against the training mean."""
+    return mdl.heartrate_model_quality(_current(spark, data_dir))
+
+
+def sport_type_classifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sport-type classifier accuracy on later activities against the commonest type."""
+    return mdl.sport_type_classifier_quality(_current(spark, data_dir))
+
+
+def predict_missing_heartrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted heart rate for current runs without a sensor."""
+    return mdl.predict_missing_heartrate(_current(spark, data_dir))
+
+
+def cluster_run_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current runs clustered into training types."""
+    return mdl.cluster_run_profiles(_current(spark, data_dir))
+
+
+def forecast_weekly_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's run miles per athlete from recent weekly volume."""
+    return mdl.forecast_weekly_distance(_current(spark, data_dir))
