@@ -33,8 +33,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _two_product_error(a: Column, b: float) -> tuple[Column, Column]:
-    """Return (p, e) with p = fl(a * b) and a * b = p + e exactly (Dekker 1971)."""
+def _product_error(a: Column, b: float) -> tuple[Column, Column]:
+    """Return (p, e) with p = fl(a * b) and a * b = p + e exactly (Dekker 1971).
+
+    ``b`` is a power of ten up to 10^15, which fits in 26 bits only up to 10^7;
+    for those the splitting of ``b`` is exact and its low part is zero, so the
+    error has two terms instead of four.
+    """
     p = a * F.lit(b)
     c = a * F.lit(_SPLITTER)
     a_hi = c - (c - a)
@@ -42,7 +47,9 @@ def _two_product_error(a: Column, b: float) -> tuple[Column, Column]:
     cb = b * _SPLITTER
     b_hi = cb - (cb - b)
     b_lo = b - b_hi
-    err = ((a_hi * F.lit(b_hi) - p) + a_hi * F.lit(b_lo) + a_lo * F.lit(b_hi)) + a_lo * F.lit(b_lo)
+    err = (a_hi * F.lit(b_hi) - p) + a_lo * F.lit(b_hi)
+    if b_lo != 0.0:
+        err = err + a_hi * F.lit(b_lo) + a_lo * F.lit(b_lo)
     return p, err
 
 
@@ -54,48 +61,105 @@ def round_exact(c: Column | str, places: int) -> Column:
     ``y = fl(x * 10^n)`` the two agree except when ``y`` lands exactly on a
     half; then the sign of the product's rounding error ``x * 10^n - y``
     (computed exactly with an error-free product) tells which side ``x``
-    really lies on, and a zero error is a true tie, broken to even. The rounded
-    integer is divided by ``10^n``, which gives the double nearest the decimal
-    result, as Python does. Null and NaN pass through; infinities stay.
+    really lies on, and a zero error is a true tie, broken to even by ``rint``.
+    The rounded integer is divided by ``10^n``, which gives the double nearest
+    the decimal result, as Python does. Null and NaN pass through; infinities
+    stay. Pass a column reference (not a long expression) for ``c``: the value
+    is referenced several times.
     """
     if places < 0 or places > 15:
         raise ValueError("places must be within 0..15")
     x = _col(c).cast("double")
     scale = float(10 ** places)
-    y, err = _two_product_error(x, scale)
+    y, err = _product_error(x, scale)
     nearest = F.rint(y)
-    tie = F.abs(y - nearest) == F.lit(0.5)
-    rounded = (
-        F.when(tie & (err > 0), y + F.lit(0.5))
-        .when(tie & (err < 0), y - F.lit(0.5))
-        .otherwise(nearest)
-    )
-    return F.when(F.abs(y) >= F.lit(_INTEGRAL_LIMIT), x).otherwise(rounded / F.lit(scale))
+    off_tie = F.when((F.abs(y - nearest) == F.lit(0.5)) & (err != 0), y + F.signum(err) * F.lit(0.5))
+    rounded = F.coalesce(off_tie, nearest) / F.lit(scale)
+    return F.when(F.abs(y) >= F.lit(_INTEGRAL_LIMIT), x).otherwise(rounded)
+
+
+def with_rounded_columns(df, specs: dict[str, tuple[Column, int]]):
+    """Add columns ``name = round_exact(value, places)`` for many values at once.
+
+    Same result as ``round_exact`` per column, evaluated in four projections:
+    the scaled values; each value's product with 10^n and its high split part;
+    the product's exact error and nearest integer; then the rounding. Every intermediate is computed once and each
+    generated method stays small, which keeps the code JIT-compiled; a single
+    large expression per column can be several times slower. Spark does not
+    merge the projections back because each one's outputs are referenced
+    several times by the next.
+    """
+    names = list(specs)
+    for n in names:
+        if not 0 <= specs[n][1] <= 7:
+            raise ValueError("places must be within 0..7 here")
+    tmp = {n: {k: f"__{k}_{n}" for k in ("v", "y", "h", "e", "r")} for n in names}
+    stage1 = {tmp[n]["v"]: specs[n][0].cast("double") for n in names}
+    stage2, stage3, final = {}, {}, {}
+    for n in names:
+        t = tmp[n]
+        scale = F.lit(float(10 ** specs[n][1]))
+        v = F.col(t["v"])
+        stage2[t["y"]] = v * scale
+        stage2[t["h"]] = (v * F.lit(_SPLITTER)) - ((v * F.lit(_SPLITTER)) - v)
+        y, hi = F.col(t["y"]), F.col(t["h"])
+        stage3[t["e"]] = (hi * scale - y) + (v - hi) * scale
+        stage3[t["r"]] = F.rint(y)
+        err, nearest = F.col(t["e"]), F.col(t["r"])
+        final[n] = (F.when(F.abs(y) >= F.lit(_INTEGRAL_LIMIT), v)
+                    .when((F.abs(y - nearest) == F.lit(0.5)) & (err != 0),
+                          (y + F.signum(err) * F.lit(0.5)) / scale)
+                    .otherwise(nearest / scale))
+    dropped = [c for n in names for c in tmp[n].values()]
+    out = df.withColumns(stage1).withColumns(stage2).withColumns(stage3).withColumns(final)
+    return out.drop(*dropped)
+
+
+def scaled(c: Column | str, factor: float, divide: bool = False) -> Column:
+    """``c`` as a double, divided or multiplied by ``factor`` (one operation)."""
+    x = _col(c).cast("double")
+    return x / F.lit(factor) if divide else x * F.lit(factor)
+
+
+# Unit conversions: name -> (scaling of the raw value, decimals kept).
+CONVERSIONS = {
+    "meters_to_miles": (lambda c: scaled(c, METERS_PER_MILE, divide=True), 2),
+    "meters_to_feet": (lambda c: scaled(c, FEET_PER_METER), 1),
+    "seconds_to_minutes": (lambda c: scaled(c, SECONDS_PER_MINUTE, divide=True), 2),
+    "mps_to_mph": (lambda c: scaled(c, MPH_PER_MPS), 1),
+    "cadence_to_steps": (lambda c: scaled(c, 2.0), 0),
+}
+
+
+def convert(kind: str, c: Column | str) -> Column:
+    """Apply the named conversion (scaling, then Python-style rounding)."""
+    scale_fn, places = CONVERSIONS[kind]
+    return round_exact(scale_fn(c), places)
 
 
 def meters_to_miles(c: Column | str) -> Column:
     """Metres to miles, 2 decimals."""
-    return round_exact(_col(c).cast("double") / F.lit(METERS_PER_MILE), 2)
+    return convert("meters_to_miles", c)
 
 
 def meters_to_feet(c: Column | str) -> Column:
     """Metres to feet, 1 decimal."""
-    return round_exact(_col(c).cast("double") * F.lit(FEET_PER_METER), 1)
+    return convert("meters_to_feet", c)
 
 
 def seconds_to_minutes(c: Column | str) -> Column:
     """Seconds to decimal minutes, 2 decimals."""
-    return round_exact(_col(c).cast("double") / F.lit(SECONDS_PER_MINUTE), 2)
+    return convert("seconds_to_minutes", c)
 
 
 def mps_to_mph(c: Column | str) -> Column:
     """Metres per second to miles per hour, 1 decimal."""
-    return round_exact(_col(c).cast("double") * F.lit(MPH_PER_MPS), 1)
+    return convert("mps_to_mph", c)
 
 
 def cadence_to_steps(c: Column | str) -> Column:
     """Per-leg cadence to steps per minute: doubled, 0 decimals."""
-    return round_exact(_col(c).cast("double") * F.lit(2.0), 0)
+    return convert("cadence_to_steps", c)
 
 
 def seconds_to_hms(c: Column | str) -> Column:

@@ -9,27 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.units import (
-    cadence_to_steps, meters_to_feet, meters_to_miles, mps_to_mph, seconds_to_minutes,
-)
+from paceline.functions.units import CONVERSIONS, with_rounded_columns
 from paceline.schemas import PROCESSED_ACTIVITY_COLUMNS
 
 EXCLUDED_TYPE = "WeightTraining"
 
 # Fields the transform always converts, and the conversion of each.
 REQUIRED_CONVERSIONS = {
-    "distance": meters_to_miles,
-    "total_elevation_gain": meters_to_feet,
-    "moving_time": seconds_to_minutes,
-    "elapsed_time": seconds_to_minutes,
-    "average_speed": mps_to_mph,
-    "max_speed": mps_to_mph,
+    "distance": "meters_to_miles",
+    "total_elevation_gain": "meters_to_feet",
+    "moving_time": "seconds_to_minutes",
+    "elapsed_time": "seconds_to_minutes",
+    "average_speed": "mps_to_mph",
+    "max_speed": "mps_to_mph",
 }
 
 # Optional fields converted where present.
 OPTIONAL_CONVERSIONS = {
-    "elev_high": meters_to_feet,
-    "elev_low": meters_to_feet,
+    "elev_high": "meters_to_feet",
+    "elev_low": "meters_to_feet",
 }
 
 
@@ -67,10 +65,23 @@ def convert_activities(activities: DataFrame, strict: bool = False,
             F.concat(F.lit(f"activity without {n}: id "), F.col("id").cast("string"))))
             for n in REQUIRED_CONVERSIONS]
         df = df.where(F.coalesce(*checks, F.lit(True)))
-    conversions: dict[str, Column] = {n: f(n) for n, f in REQUIRED_CONVERSIONS.items()}
-    conversions.update({n: f(n) for n, f in OPTIONAL_CONVERSIONS.items()})
-    conversions["steps_per_minute"] = cadence_to_steps("average_cadence")
-    return df.withColumns(conversions)
+    targets = [(n, kind, n) for n, kind in REQUIRED_CONVERSIONS.items()]
+    targets += [(n, kind, n) for n, kind in OPTIONAL_CONVERSIONS.items()]
+    targets.append(("steps_per_minute", "cadence_to_steps", "average_cadence"))
+    return with_conversions(df, targets)
+
+
+def with_conversions(df: DataFrame, targets: list[tuple[str, str, str]]) -> DataFrame:
+    """Add or replace columns ``(name, conversion, source)`` with converted values.
+
+    Uses ``units.with_rounded_columns``, which evaluates the exact rounding in
+    a few small projections so the generated code stays fast.
+    """
+    specs = {}
+    for name, kind, source in targets:
+        scale_fn, places = CONVERSIONS[kind]
+        specs[name] = (scale_fn(source), places)
+    return with_rounded_columns(df, specs)
 
 
 def processed_columns(converted: DataFrame) -> DataFrame:

@@ -1,35 +1,22 @@
 """Joins against a side that is usually small.
 
 A broadcast join avoids shuffling the large side, but a broadcast side must
-have a proven size. ``join_small`` counts the small side first and broadcasts
-it only under a row limit; beyond it the join falls back to a shuffle join,
-which adaptive execution can still split when one key is hot.
+have a proven size. ``join_small`` leaves that decision to Spark's planner,
+which broadcasts a side only when its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``. For the sides joined here (keys
+of listings or athletes produced by aggregations and filters) the estimate is
+an upper bound: without column statistics Spark sizes an aggregate or a filter
+by its input. Beyond the threshold the join is a shuffle join, which adaptive
+execution re-plans at runtime from actual sizes (converting it to a broadcast
+when the side proves small, or splitting skewed partitions when a key is hot).
+No extra job is run to count the small side.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows broadcast by default; a row of a few keys takes tens
-# of bytes in the broadcast hash relation, so this stays well under 100 MB.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-BROADCAST_ROWS_CONF = "paceline.broadcast.maxRows"
 
-
-def broadcast_limit(df: DataFrame) -> int:
-    """Row limit for broadcasting, from the session or the default."""
-    conf = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
-    return int(conf) if conf else DEFAULT_BROADCAST_ROWS
-
-
-def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-               max_rows: int | None = None) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small."""
-    limit = broadcast_limit(big) if max_rows is None else max_rows
-    if big.isStreaming or small.isStreaming:
-        return big.join(small, on, how)
-    # Count at most limit + 1 rows: enough to decide, without a full count of a large side.
-    if small.limit(limit + 1).count() <= limit:
-        return big.join(F.broadcast(small), on, how)
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small``; broadcast only when Spark's size bound allows it."""
     return big.join(small, on, how)

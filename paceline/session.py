@@ -27,6 +27,12 @@ BASE_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# JVM options for driver and executors: let the JIT compile large generated
+# methods. Whole-stage code generation for wide projections (such as the
+# unit conversions) can exceed HotSpot's 8000-byte limit for compilation and
+# would otherwise run interpreted.
+JVM_OPTIONS = "-XX:-DontCompileHugeMethods"
+
 
 def build_session(master: str | None = None, app_name: str = "paceline",
                   shuffle_partitions: int | None = None,
@@ -37,6 +43,8 @@ def build_session(master: str | None = None, app_name: str = "paceline",
         builder = builder.master(master)
     for key, value in BASE_CONF.items():
         builder = builder.config(key, value)
+    builder = builder.config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+    builder = builder.config("spark.executor.extraJavaOptions", JVM_OPTIONS)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():
