@@ -204,28 +204,73 @@ TRAINING_LOAD_SCHEMA = "athlete_id bigint, day date, load double, fitness double
 def training_load(current: DataFrame, fitness_days: int = 42, fatigue_days: int = 7) -> DataFrame:
     """Daily load, fitness (42-day) and fatigue (7-day) exponential means per athlete.
 
-    The recurrence runs per athlete over one row per calendar day from the
-    first to the last active day, so a group is bounded by the length of the
-    calendar history, never by the number of activities. Daily sums are
-    computed by Spark first; pandas runs the recurrence per athlete. The group
-    function is self-contained so that executors need only pandas.
+    For every day d from the athlete's first to last active day:
+    F_d = F_(d-1) + (L_d - F_(d-1)) / 42 and T_d likewise with 7, from 0.
+
+    Spark reduces the activities to one row per athlete and active day,
+    partitions those by athlete and sorts them by day. One ordered pandas pass
+    per partition then fills the calendar gaps with zero-load days and runs
+    the recurrence for all its athletes at once (grouped exponential means),
+    carrying each athlete's last day and state across Arrow batch boundaries.
+    Only the sparse daily rows are shuffled; a group is bounded by the
+    calendar, not by the number of activities.
     """
-    def per_athlete(pdf: pd.DataFrame) -> pd.DataFrame:
+    ordered = (daily_load(current).repartition("athlete_id")
+               .sortWithinPartitions("athlete_id", "day"))
+    fit_alpha, fat_alpha = 1.0 / fitness_days, 1.0 / fatigue_days
+
+    def recurrences(batches):
+        import numpy as np_
         import pandas as pd_
 
-        pdf = pdf.sort_values("day")
-        days = pd_.date_range(pdf["day"].iloc[0], pdf["day"].iloc[-1], freq="D")
-        load = pdf.set_index(pd_.to_datetime(pdf["day"]))["load"].reindex(days, fill_value=0.0)
-        # x_d = x_(d-1) + (L_d - x_(d-1)) / n with x = 0 before the first day is an
-        # exponential mean with alpha = 1/n over the series prefixed with a 0.
-        seeded = pd_.concat([pd_.Series([0.0]), load.reset_index(drop=True)], ignore_index=True)
-        fit = seeded.ewm(alpha=1.0 / fitness_days, adjust=False).mean().iloc[1:].to_numpy()
-        fat = seeded.ewm(alpha=1.0 / fatigue_days, adjust=False).mean().iloc[1:].to_numpy()
-        return pd_.DataFrame({
-            "athlete_id": pdf["athlete_id"].iloc[0], "day": days.date, "load": load.to_numpy(),
-            "fitness": fit, "fatigue": fat, "form": fit - fat})
-
-    return daily_load(current).groupBy("athlete_id").applyInPandas(per_athlete, TRAINING_LOAD_SCHEMA)
+        carry = None  # (athlete_id, last day number, fitness, fatigue) before this batch
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ath = pdf["athlete_id"].to_numpy(dtype="int64")
+            day = (pd_.to_datetime(pdf["day"]).to_numpy().astype("datetime64[D]")
+                   .astype("int64"))
+            load = pdf["load"].to_numpy(dtype="float64")
+            starts = np_.flatnonzero(np_.r_[True, ath[1:] != ath[:-1]])
+            ends = np_.r_[starts[1:], len(ath)] - 1
+            seg_ath = ath[starts]
+            first_day = day[starts].copy()
+            seed_fit = np_.zeros(len(starts))
+            seed_fat = np_.zeros(len(starts))
+            if carry is not None and seg_ath[0] == carry[0]:
+                first_day[0] = carry[1] + 1
+                seed_fit[0], seed_fat[0] = carry[2], carry[3]
+            lengths = day[ends] - first_day + 1
+            total = int(lengths.sum())
+            seg_index = np_.repeat(np_.arange(len(starts)), lengths)
+            seg_offset = np_.r_[0, np_.cumsum(lengths)[:-1]]
+            dense_day = first_day[seg_index] + (np_.arange(total) - seg_offset[seg_index])
+            dense_load = np_.zeros(total)
+            row_seg = np_.repeat(np_.arange(len(starts)), ends - starts + 1)
+            dense_load[seg_offset[row_seg] + (day - first_day[row_seg])] = load
+            # A seed row per athlete carries its state in; an exponential mean
+            # with alpha and no adjustment then follows the recurrence.
+            key = np_.concatenate([seg_ath, seg_ath[seg_index]])
+            order = np_.concatenate([np_.zeros(len(starts)), np_.arange(1, total + 1)])
+            frame = pd_.DataFrame({
+                "k": key, "o": order,
+                "fit": np_.concatenate([seed_fit, dense_load]),
+                "fat": np_.concatenate([seed_fat, dense_load])})
+            frame = frame.sort_values(["k", "o"], kind="stable")
+            grouped = frame.groupby("k", sort=False)
+            fit = grouped["fit"].ewm(alpha=fit_alpha, adjust=False).mean().reset_index(level=0, drop=True)
+            fat = grouped["fat"].ewm(alpha=fat_alpha, adjust=False).mean().reset_index(level=0, drop=True)
+            frame["fitness"], frame["fatigue"] = fit, fat
+            body = frame[frame["o"] > 0].sort_values("o")
+            fitness = body["fitness"].to_numpy()
+            fatigue = body["fatigue"].to_numpy()
+            carry = (int(seg_ath[-1]), int(dense_day[-1]), float(fitness[-1]), float(fatigue[-1]))
+            yield pd_.DataFrame({
+                "athlete_id": seg_ath[seg_index], "day": dense_day.astype("datetime64[D]"),
+                "load": dense_load, "fitness": fitness, "fatigue": fatigue,
+                "form": fitness - fatigue})
+
+    return ordered.mapInPandas(recurrences, TRAINING_LOAD_SCHEMA)
 
 
 def approx_pace_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFrame:
