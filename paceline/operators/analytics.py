@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.units import FEET_PER_METER, METERS_PER_MILE, miles, pace_min_per_mile
+from paceline.operators.ordered import prefix_scan
 
 ROAD_AND_TRAIL = ("Run", "TrailRun")
 ALL_RUNS = ("Run", "TrailRun", "VirtualRun")
@@ -170,19 +171,24 @@ def multisport_sessions(current: DataFrame, gap_minutes: int = 30) -> DataFrame:
     most ``gap_minutes`` after the latest end so far; otherwise it opens a new
     session. Sessions of at least two activities are returned with their
     sorted distinct sport types.
+
+    Two range-partitioned prefix scans replace per-athlete windows: the
+    latest end before each activity (running maximum), then the start of the
+    session each activity belongs to (the running maximum of opening starts;
+    openers have distinct starts). Sessions are then an ordinary aggregation.
     """
     gap = gap_minutes * 60 * MICROS_PER_SECOND
     acts = current.select(
-        "athlete_id", "id", "sport_type", "start_date",
+        "athlete_id", "id", "sport_type",
         F.unix_micros("start_date").alias("s"),
         (F.unix_micros("start_date") + F.col("elapsed_time") * F.lit(MICROS_PER_SECOND)).alias("e"))
-    ordered = Window.partitionBy("athlete_id").orderBy("s", "id")
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    flagged = acts.withColumn("prev_end", F.max("e").over(before)).withColumn(
-        "opens", F.when(F.col("prev_end").isNull() | (F.col("s") > F.col("prev_end") + F.lit(gap)), 1)
-        .otherwise(0))
-    sessions = flagged.withColumn("session", F.sum("opens").over(upto))
+    order = [F.col("s").asc(), F.col("id").asc()]
+    with_prev = prefix_scan(acts, ["athlete_id"], order, "max", value_col="e",
+                            out_col="prev_end", inclusive=False)
+    opens = F.col("prev_end").isNull() | (F.col("s") > F.col("prev_end") + F.lit(gap))
+    flagged = with_prev.withColumn("opener_s", F.when(opens, F.col("s")))
+    sessions = prefix_scan(flagged, ["athlete_id"], order, "max", value_col="opener_s",
+                           out_col="session")
     return (sessions.groupBy("athlete_id", "session").agg(
         F.min("s").alias("s0"), F.max("e").alias("e1"), F.count(F.lit(1)).alias("n_activities"),
         F.array_sort(F.collect_set("sport_type")).alias("sport_types"))
