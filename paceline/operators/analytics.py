@@ -188,7 +188,7 @@ def multisport_sessions(current: DataFrame, gap_minutes: int = 30) -> DataFrame:
     opens = F.col("prev_end").isNull() | (F.col("s") > F.col("prev_end") + F.lit(gap))
     flagged = with_prev.withColumn("opener_s", F.when(opens, F.col("s")))
     sessions = prefix_scan(flagged, ["athlete_id"], order, "max", value_col="opener_s",
-                           out_col="session")
+                           out_col="session", presorted=True)
     return (sessions.groupBy("athlete_id", "session").agg(
         F.min("s").alias("s0"), F.max("e").alias("e1"), F.count(F.lit(1)).alias("n_activities"),
         F.array_sort(F.collect_set("sport_type")).alias("sport_types"))

@@ -12,7 +12,8 @@ partitions: per-partition boundary summaries (one row per partition and
 boundary group) are combined with a window over at most a few rows per
 partition, and the resulting carries (at most one row per partition, a size
 bounded by the partition count) are broadcast back. No step holds a whole
-group in one task.
+group in one task. The scanned rows are checkpointed, which also cuts the
+lineage of long pipelines built from several scans.
 """
 
 from __future__ import annotations
@@ -21,13 +22,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paceline.session import work_root
+
 PID = "__pid"
 LOCAL = "__local"
 
 
 def prefix_scan(df: DataFrame, group_cols: list[str], order: list[Column], op: str,
                 value_col: str | None = None, out_col: str = "prefix",
-                inclusive: bool = True, partitions: int | None = None) -> DataFrame:
+                inclusive: bool = True, partitions: int | None = None,
+                presorted: bool = False) -> DataFrame:
     """Add ``out_col``: the prefix over each group's rows in ``order``.
 
     ``op='count'`` gives the 1-based position of the row (``inclusive``) or
@@ -36,7 +40,9 @@ def prefix_scan(df: DataFrame, group_cols: list[str], order: list[Column], op: s
     rows up to and including the row (``inclusive``) or over the earlier rows
     only (null for the first).
     Rows equal in every order key take consecutive positions in an
-    unspecified order.
+    unspecified order. ``presorted`` skips the range partitioning when ``df``
+    is the output of another ``prefix_scan`` with the same groups and order
+    (row-wise steps in between keep its partitions and row order).
     """
     if op not in ("count", "max"):
         raise ValueError("op must be 'count' or 'max'")
@@ -45,7 +51,8 @@ def prefix_scan(df: DataFrame, group_cols: list[str], order: list[Column], op: s
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols]
-    ranged = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+    ranged = df if presorted else (df.repartitionByRange(n, *keys, *order)
+                                   .sortWithinPartitions(*keys, *order))
     ranged = ranged.withColumn(PID, F.spark_partition_id())
     out_type = T.LongType()
     schema = T.StructType(list(ranged.schema.fields) + [T.StructField(LOCAL, out_type)])
@@ -94,7 +101,11 @@ def prefix_scan(df: DataFrame, group_cols: list[str], order: list[Column], op: s
                                              values).tolist(), dtype="Int64")
             yield out
 
-    local = ranged.mapInPandas(local_prefix, schema)
+    # The scanned rows are checkpointed once (shared checkpoint folder): the row
+    # branch and the summary branch below then read the same partitions, so
+    # partition ids agree whatever the plan, and the pandas pass runs once.
+    work_root(spark)
+    local = ranged.mapInPandas(local_prefix, schema).checkpoint(eager=True)
     # Boundary summaries: per partition, its first and last group with the
     # group's total (count) or maximum in that partition.
     if op == "count":
