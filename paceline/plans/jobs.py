@@ -71,20 +71,23 @@ def raw_to_processed(activities: DataFrame, fetch_log: DataFrame, totals_docs: D
     still known). Returns the written paths.
     """
     base = zone.rstrip("/")
-    listings = complete_listings(activities, fetch_log).where("complete").select(
-        *LISTING_KEYS, "landed_rows")
-    keys = listings.select(*LISTING_KEYS)
-    rows = join_small(activities, keys, LISTING_KEYS, "left_semi")
-    converted = convert_activities(rows)
-    stats = convert_stats(parse_totals_docs(totals_docs))
+    spark = activities.sparkSession
     paths = {
         "activities": f"{base}/activities",
         "stats": f"{base}/stats",
         "listings": f"{base}/listings",
     }
-    zones.write_json(converted, paths["activities"], keep_nulls=False)
-    zones.write_json(stats, paths["stats"], keep_nulls=False)
+    # The listing table is small and written first; the activity rows are then
+    # selected by reading it back, so completeness is computed once.
+    listings = complete_listings(activities, fetch_log).where("complete").select(
+        *LISTING_KEYS, "landed_rows")
     zones.write_json(listings, paths["listings"], keep_nulls=True)
+    extracts = activities.select("extract_id").distinct()
+    keys = join_small(read_processed_listings(spark, base), extracts, ["extract_id"],
+                      "left_semi").select(*LISTING_KEYS)
+    rows = join_small(activities, keys, LISTING_KEYS, "left_semi")
+    zones.write_json(convert_activities(rows), paths["activities"], keep_nulls=False)
+    zones.write_json(convert_stats(parse_totals_docs(totals_docs)), paths["stats"], keep_nulls=False)
     return paths
 
 

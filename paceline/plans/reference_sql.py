@@ -275,10 +275,9 @@ EXTRACT_LOAD_STATUS_SQL = _tsql("""
 SELECT e.extract_id, e.dataset, coalesce(c.rows, 0) AS rows, coalesce(c.bad_rows, 0) AS bad_rows,
   CASE WHEN coalesce(c.rows, 0) = 0 THEN 'missing' WHEN coalesce(c.bad_rows, 0) = 0 THEN 'ok'
        ELSE 'partial' END AS status
-FROM (SELECT x.extract_id, d.dataset FROM (
+FROM (SELECT extract_id, unnest(['activities', 'stats', 'comments']) AS dataset FROM (
         SELECT extract_id FROM activities UNION SELECT extract_id FROM totals_docs
-        UNION SELECT extract_id FROM comments) x,
-      (VALUES ('activities'), ('stats'), ('comments')) d(dataset)) e
+        UNION SELECT extract_id FROM comments)) e
 LEFT JOIN (
   SELECT extract_id, 'activities' AS dataset, count(*) AS rows,
     count(*) FILTER (WHERE distance IS NULL OR moving_time IS NULL OR elapsed_time IS NULL

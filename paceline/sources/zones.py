@@ -43,16 +43,15 @@ def write_json(df: DataFrame, path: str, partition_by: str | None = "extract_id"
     ``df`` (dynamic partition overwrite); ``replace='all'`` replaces the
     folder's contents. ``keep_nulls`` writes null fields explicitly.
 
-    A partitioned write first range-partitions the rows by the partition
-    column and ``cluster_by``: every task then writes one slice of one or two
-    folders (few, similar-sized files, even when one extract is much larger
-    than the others), rows are clustered by athlete within files, and the
-    writer needs no extra sort.
+    A partitioned write first hash-partitions the rows by the partition
+    column and ``cluster_by`` (athlete): a large extract is spread over many
+    tasks, adaptive execution sizes the partitions from the data (so a small
+    dataset is written by a few tasks, as a few files), rows are clustered by
+    athlete within files, and the writer needs no extra sort.
     """
     if partition_by:
         keys = [partition_by] + [c for c in cluster_by if c in df.columns]
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        df = df.repartition(*keys).sortWithinPartitions(*keys)
     writer = df.write.mode("overwrite").options(**JSON_OPTIONS)
     writer = writer.option("ignoreNullFields", str(not keep_nulls).lower())
     if partition_by:
