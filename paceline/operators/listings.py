@@ -84,10 +84,15 @@ def current_listing_rows(activities: DataFrame, fetch_log: DataFrame) -> DataFra
     return join_small(activities, latest_complete_keys(fetch_log), LISTING_KEYS, "left_semi")
 
 
-# Columns that decide which copy of a repeated id is kept, in order. All are
-# never null in landed activities, so the choice is total and repeatable.
+# Columns that decide which copy of a repeated id is kept, in order: the
+# greatest copy wins, a null counting below any value. The first nine are
+# never null in landed activities; the rest break the remaining ties, so the
+# choice is repeatable.
 COPY_ORDER = ["start_date", "moving_time", "elapsed_time", "total_elevation_gain",
-              "average_speed", "max_speed", "kudos_count", "comment_count", "name"]
+              "average_speed", "max_speed", "kudos_count", "comment_count", "name",
+              "distance", "sport_type", "type", "average_heartrate", "max_heartrate",
+              "average_watts", "average_cadence", "elev_high", "elev_low", "gear_id",
+              "timezone", "start_date_local", "trainer", "commute", "manual", "extracted_at"]
 
 
 def one_row_per_id(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -13,6 +13,11 @@ rounded means are computed on integers from micro-units, so they are exact.
 
 from __future__ import annotations
 
+from paceline.operators.listings import COPY_ORDER
+
+# The copy of a repeated id that is kept: greatest first, nulls lowest.
+COPY_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in COPY_ORDER)
+
 
 def _r(expr: str, places: int) -> str:
     return f"CAST(printf('%.{places}f', {expr}) AS DOUBLE)"
@@ -28,7 +33,7 @@ def _mean(col: str, places: int) -> str:
 
 
 # Per listing in the request log, and which listings are complete.
-LISTING_CTES = """
+LISTING_CTES = f"""
 listing_log AS (
   SELECT athlete_id, extract_id,
     count(*) FILTER (WHERE status = 200) AS pages_ok,
@@ -44,9 +49,8 @@ latest AS (SELECT athlete_id, max(extract_id) AS extract_id FROM complete GROUP
 cur_rows AS (SELECT a.* FROM activities a SEMI JOIN latest l USING (athlete_id, extract_id)),
 cur AS (
   SELECT * EXCLUDE (rn_) FROM (
-    SELECT *, row_number() OVER (PARTITION BY athlete_id, id ORDER BY start_date DESC,
-      moving_time DESC, elapsed_time DESC, total_elevation_gain DESC, average_speed DESC,
-      max_speed DESC, kudos_count DESC, comment_count DESC, name DESC) AS rn_ FROM cur_rows)
+    SELECT *, row_number() OVER (PARTITION BY athlete_id, id ORDER BY {COPY_ORDER_SQL}) AS rn_
+    FROM cur_rows)
   WHERE rn_ = 1)
 """
 
@@ -257,17 +261,17 @@ LEFT JOIN records r ON r.athlete_id = p.athlete_id AND r.extract_id = p.extract_
   AND r.fetched_at = p.fetched_at
 GROUP BY p.athlete_id, p.extract_id""")
 
-TOTALS_RECONCILIATION_SQL = _tsql("""
+TOTALS_RECONCILIATION_SQL = _tsql(f"""
 SELECT r.athlete_id, r.extract_id, r.count AS api_count, r.distance AS api_distance,
   coalesce(l.listed_count, 0) AS listed_count, coalesce(l.listed_distance, 0) AS listed_distance,
   r.count - coalesce(l.listed_count, 0) AS count_gap
 FROM records r SEMI JOIN complete k USING (athlete_id, extract_id)
 LEFT JOIN (
   SELECT athlete_id, extract_id, count(*) AS listed_count, sum(distance) AS listed_distance FROM (
-    SELECT athlete_id, extract_id, id, arg_max_null(distance, (start_date, moving_time, elapsed_time,
-      total_elevation_gain, average_speed, max_speed, kudos_count, comment_count, name)) AS distance
-    FROM complete_rows WHERE sport_type IN ('Run', 'TrailRun', 'VirtualRun')
-    GROUP BY athlete_id, extract_id, id) GROUP BY ALL) l
+    SELECT athlete_id, extract_id, id, distance FROM (
+      SELECT *, row_number() OVER (PARTITION BY athlete_id, extract_id, id ORDER BY {COPY_ORDER_SQL}) AS rn_
+      FROM complete_rows WHERE sport_type IN ('Run', 'TrailRun', 'VirtualRun')) WHERE rn_ = 1)
+  GROUP BY ALL) l
 USING (athlete_id, extract_id)
 WHERE r.stat_key = 'all_run_totals'""")
 
@@ -476,6 +480,42 @@ WHERE EXISTS (SELECT 1 FROM complete c JOIN (
   WHERE c.athlete_id = f.athlete_id AND c.extract_id < f.first_extract_id
     AND ct.listed_at > f.start_date)""")
 
+_CHANGE_COLS = sorted(['name', 'type', 'sport_type', 'start_date', 'start_date_local', 'timezone', 'distance', 'moving_time', 'elapsed_time', 'total_elevation_gain', 'average_speed', 'max_speed', 'average_cadence', 'elev_high', 'elev_low', 'average_heartrate', 'max_heartrate', 'average_watts', 'kudos_count', 'comment_count', 'gear_id', 'trainer', 'commute', 'manual'])
+_COPY_ORDER = COPY_ORDER_SQL
+
+ACTIVITY_CHANGES_SQL = _sql(f"""
+, pairs AS (
+  SELECT athlete_id, extract_id,
+    lag(extract_id) OVER (PARTITION BY athlete_id ORDER BY extract_id) AS prev FROM complete),
+one AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT *, row_number() OVER (PARTITION BY athlete_id, extract_id, id ORDER BY {_COPY_ORDER}) AS rn_
+    FROM complete_rows) WHERE rn_ = 1),
+new_rows AS (SELECT o.*, p.prev FROM one o JOIN pairs p USING (athlete_id, extract_id)
+             WHERE p.prev IS NOT NULL),
+old_rows AS (SELECT o.*, p.extract_id AS next FROM one o JOIN pairs p
+             ON o.athlete_id = p.athlete_id AND o.extract_id = p.prev),
+joined AS (
+  SELECT coalesce(n.athlete_id, o.athlete_id) AS athlete_id,
+    coalesce(n.extract_id, o.next) AS extract_id, coalesce(n.id, o.id) AS id,
+    CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END AS change,
+    CASE WHEN o.id IS NULL OR n.id IS NULL THEN CAST([] AS VARCHAR[]) ELSE list_filter([
+      {", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in _CHANGE_COLS)}
+    ], lambda x: x IS NOT NULL) END AS changed_columns
+  FROM new_rows n FULL OUTER JOIN old_rows o
+    ON n.athlete_id = o.athlete_id AND n.extract_id = o.next AND n.id = o.id)
+SELECT * FROM joined WHERE change <> 'update' OR len(changed_columns) > 0""".replace(
+    "WITH listing_log", "WITH listing_log", 1))
+
+STREAM_DAILY_RUN_DISTANCE_SQL = _sql(f"""
+SELECT athlete_id, CAST(start_date AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_runs,
+  sum(distance / 1609.34) AS miles FROM (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY extract_id, {COPY_ORDER_SQL}) AS rn_
+    FROM activities)
+  WHERE rn_ = 1)
+WHERE sport_type IN ('Run', 'TrailRun', 'VirtualRun') GROUP BY 1, 2""")
+
 STREAM_COMMENT_COUNTS_SQL = _sql("""
 SELECT activity_id, count(DISTINCT id) AS n_comments, min(created_at) AS first_comment_at,
   max(created_at) AS last_comment_at FROM comments GROUP BY 1""")
@@ -534,5 +574,7 @@ REFERENCE_SQL = {
     "deleted_activities": DELETED_ACTIVITIES_SQL,
     "late_uploads": LATE_UPLOADS_SQL,
     "stream_comment_counts": STREAM_COMMENT_COUNTS_SQL,
+    "activity_changes": ACTIVITY_CHANGES_SQL,
+    "stream_daily_run_distance": STREAM_DAILY_RUN_DISTANCE_SQL,
     "stream_fetch_errors": STREAM_FETCH_ERRORS_SQL,
 }

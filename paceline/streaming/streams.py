@@ -31,7 +31,7 @@ from paceline.functions.units import miles
 from paceline.operators.activities import convert_activities, processed_columns
 from paceline.operators.analytics import ALL_RUNS
 from paceline.operators.joins import join_small
-from paceline.operators.listings import LISTING_KEYS, complete_listing_keys
+from paceline.operators.listings import COPY_ORDER, LISTING_KEYS, complete_listing_keys
 from paceline.operators.reports import REPORT_COLUMNS, long_run_summary
 from paceline.schemas import struct_type
 from paceline.sources.zones import JSON_OPTIONS
@@ -118,7 +118,8 @@ def start_first_appearances(stream: DataFrame, out_dir: str, checkpoint: str,
                             available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Emit each activity id once, with the row of the first extract that lands it.
 
-    Within a batch the row with the smallest extract_id wins; ids emitted by an
+    Within a batch the row with the smallest extract_id wins (among copies in
+    that extract, the one first in ``listings.COPY_ORDER``); ids emitted by an
     earlier batch are dropped by an anti join with the emitted output, which is
     the query's state. Each batch writes ``first/batch_id=<n>`` and its run
     increments ``daily/batch_id=<n>`` (runs per athlete and UTC day), both
@@ -127,10 +128,13 @@ def start_first_appearances(stream: DataFrame, out_dir: str, checkpoint: str,
     spark = stream.sparkSession
     first_path, daily_path = f"{out_dir}/first", f"{out_dir}/daily"
 
+    order_cols = [c for c in COPY_ORDER if c in stream.columns]
+
     def process(batch: DataFrame, batch_id: int) -> None:
         cols = [c for c in FIRST_COLUMNS if c != "id"]
+        rank = F.struct((-F.col("extract_id")).alias("neg_extract"), *order_cols)
         firsts = batch.groupBy("id").agg(
-            F.min_by(F.struct(*cols), "extract_id").alias("r")).select("id", "r.*")
+            F.max_by(F.struct(*cols), rank).alias("r")).select("id", "r.*")
         seen = _read_batches(spark, first_path, batch_id)
         new = firsts if seen is None else firsts.join(seen.select("id"), "id", "left_anti")
         (new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -142,7 +146,8 @@ def start_first_appearances(stream: DataFrame, out_dir: str, checkpoint: str,
         (daily.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(daily_path))
 
-    writer = stream.select(*FIRST_COLUMNS).writeStream.option(
+    needed = list(dict.fromkeys(FIRST_COLUMNS + order_cols))
+    writer = stream.select(*needed).writeStream.option(
         "checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, available_now, interval).start()
 
