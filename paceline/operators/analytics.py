@@ -17,9 +17,11 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paceline.functions.units import FEET_PER_METER, METERS_PER_MILE, miles, pace_min_per_mile
 from paceline.operators.ordered import prefix_scan
+from paceline.session import work_root
 
 ROAD_AND_TRAIL = ("Run", "TrailRun")
 ALL_RUNS = ("Run", "TrailRun", "VirtualRun")
@@ -172,24 +174,82 @@ def multisport_sessions(current: DataFrame, gap_minutes: int = 30) -> DataFrame:
     session. Sessions of at least two activities are returned with their
     sorted distinct sport types.
 
-    Two range-partitioned prefix scans replace per-athlete windows: the
-    latest end before each activity (running maximum), then the start of the
-    session each activity belongs to (the running maximum of opening starts;
-    openers have distinct starts). Sessions are then an ordinary aggregation.
+    No per-athlete window: rows are range-partitioned by (athlete, start, id),
+    so a very active athlete spans several partitions, and one ordered pandas
+    pass per partition finds, within the partition, each activity's previous
+    latest end, the activities that open a session and the session start of
+    every row. An athlete continuing from earlier partitions is then fixed
+    with two carries: the latest end before the partition, and the last true
+    session start before it. An opener found locally is a true opener exactly
+    when it also starts more than the gap after the carried end, and starts
+    increase along the order, so the carries come from a running maximum over
+    a few summary rows per partition. Sessions are then an aggregation.
     """
     gap = gap_minutes * 60 * MICROS_PER_SECOND
     acts = current.select(
         "athlete_id", "id", "sport_type",
         F.unix_micros("start_date").alias("s"),
         (F.unix_micros("start_date") + F.col("elapsed_time") * F.lit(MICROS_PER_SECOND)).alias("e"))
-    order = [F.col("s").asc(), F.col("id").asc()]
-    with_prev = prefix_scan(acts, ["athlete_id"], order, "max", value_col="e",
-                            out_col="prev_end", inclusive=False)
-    opens = F.col("prev_end").isNull() | (F.col("s") > F.col("prev_end") + F.lit(gap))
-    flagged = with_prev.withColumn("opener_s", F.when(opens, F.col("s")))
-    sessions = prefix_scan(flagged, ["athlete_id"], order, "max", value_col="opener_s",
-                           out_col="session", presorted=True)
-    return (sessions.groupBy("athlete_id", "session").agg(
+    spark = current.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (acts.repartitionByRange(n, "athlete_id", "s", "id")
+              .sortWithinPartitions("athlete_id", "s", "id")
+              .withColumn("pid", F.spark_partition_id()))
+    schema = T.StructType(list(ranged.schema.fields) + [
+        T.StructField(name, T.LongType()) for name in ("prev_end", "opener_s", "local_session")])
+
+    def local_sessions(batches):
+        import numpy as np_
+        import pandas as pd_
+
+        carry = None  # (athlete, latest end so far, session start so far) across batches
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ath = pdf["athlete_id"].to_numpy()
+            s_ = pdf["s"].to_numpy(dtype="int64")
+            e_ = pdf["e"].to_numpy(dtype="int64")
+            prev = np_.empty(len(pdf), dtype="float64")
+            opener = np_.full(len(pdf), np_.nan)
+            sess = np_.empty(len(pdf), dtype="float64")
+            cur_a, cur_max, cur_sess = (carry if carry else (None, np_.nan, np_.nan))
+            for i in range(len(pdf)):
+                if ath[i] != cur_a:
+                    cur_a, cur_max, cur_sess = ath[i], np_.nan, np_.nan
+                prev[i] = cur_max
+                if np_.isnan(cur_max) or s_[i] > cur_max + gap:
+                    opener[i] = s_[i]
+                    cur_sess = s_[i]
+                sess[i] = cur_sess
+                cur_max = e_[i] if np_.isnan(cur_max) else max(cur_max, e_[i])
+            carry = (cur_a, cur_max, cur_sess)
+            out = pdf.copy()
+            for name, arr in (("prev_end", prev), ("opener_s", opener), ("local_session", sess)):
+                out[name] = pd_.array(np_.where(np_.isnan(arr), None, arr).tolist(), dtype="Int64")
+            yield out
+
+    work_root(spark)
+    local = ranged.mapInPandas(local_sessions, schema).checkpoint(eager=True)
+    per_part = local.groupBy("pid", "athlete_id").agg(
+        F.max("e").alias("part_end"), F.max("opener_s").alias("part_opener"))
+    ends = per_part.groupBy("pid").agg(F.min("athlete_id").alias("a0"), F.max("athlete_id").alias("a1"))
+    boundary = (per_part.join(F.broadcast(ends), "pid")
+                .where((F.col("athlete_id") == F.col("a0")) | (F.col("athlete_id") == F.col("a1"))))
+    before = Window.partitionBy("athlete_id").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    with_in = boundary.withColumn("end_in", F.max("part_end").over(before))
+    true_opener = F.when(F.col("end_in").isNull() | (F.col("part_opener") > F.col("end_in") + F.lit(gap)),
+                         F.col("part_opener"))
+    carries = (with_in.withColumn("eff", true_opener)
+               .withColumn("session_in", F.max("eff").over(before))
+               .where(F.col("end_in").isNotNull())
+               .select("pid", "athlete_id", "end_in", "session_in"))
+    # At most one continuing athlete per partition: bounded by the partition count.
+    fixed = local.join(F.broadcast(carries), ["pid", "athlete_id"], "left").withColumn(
+        "session",
+        F.when(F.col("end_in").isNull(), F.col("local_session"))
+        .when(F.col("local_session") > F.col("end_in") + F.lit(gap), F.col("local_session"))
+        .otherwise(F.col("session_in")))
+    return (fixed.groupBy("athlete_id", "session").agg(
         F.min("s").alias("s0"), F.max("e").alias("e1"), F.count(F.lit(1)).alias("n_activities"),
         F.array_sort(F.collect_set("sport_type")).alias("sport_types"))
         .where(F.col("n_activities") >= 2)

@@ -56,3 +56,45 @@ def test_max_matches_running_window(spark, skewed, inclusive):
             sorted(map(tuple, want.select("g", "i", "m").collect()), key=repr)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+def test_sessions_match_a_sequential_scan_under_skew(spark):
+    import datetime as dt
+
+    from paceline.operators.analytics import multisport_sessions
+
+    rng = random.Random(11)
+    rows, t = [], 1_600_000_000
+    # Made-up activities: one athlete with many, others with few; gaps around 30 minutes.
+    for athlete, n in [(1, 3000), (2, 40), (3, 5)]:
+        t = 1_600_000_000
+        for i in range(n):
+            t += rng.choice([60, 600, 1700, 1800, 1801, 3600, 86400])
+            rows.append((i + athlete * 100000, athlete, dt.datetime.fromtimestamp(t, dt.timezone.utc).replace(tzinfo=None),
+                         rng.choice([0, 60, 1200, 2400, 90000]), rng.choice(["Run", "Ride", None])))
+    df = spark.createDataFrame(rows, "id bigint, athlete_id bigint, start_date timestamp, "
+                                     "elapsed_time bigint, sport_type string")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        got = sorted((r.athlete_id, r.session_start, r.n_activities)
+                     for r in multisport_sessions(df).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    want = []
+    by = {}
+    for r in sorted(rows, key=lambda x: (x[1], x[2], x[0])):
+        by.setdefault(r[1], []).append(r)
+    for athlete, acts in by.items():
+        cur_max, start, count = None, None, 0
+        for _, _, sdt, el, _ in acts:
+            s = sdt.timestamp()
+            if cur_max is None or s > cur_max + 1800:
+                if count >= 2:
+                    want.append((athlete, dt.datetime.fromtimestamp(start, dt.timezone.utc).replace(tzinfo=None), count))
+                start, count = s, 0
+            count += 1
+            cur_max = s + el if cur_max is None else max(cur_max, s + el)
+        if count >= 2:
+            want.append((athlete, dt.datetime.fromtimestamp(start, dt.timezone.utc).replace(tzinfo=None), count))
+    assert got == sorted(want)
