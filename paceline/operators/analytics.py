@@ -207,21 +207,23 @@ def multisport_sessions(current: DataFrame, gap_minutes: int = 30) -> DataFrame:
             if pdf.empty:
                 continue
             ath = pdf["athlete_id"].to_numpy()
-            s_ = pdf["s"].to_numpy(dtype="int64")
-            e_ = pdf["e"].to_numpy(dtype="int64")
-            prev = np_.empty(len(pdf), dtype="float64")
-            opener = np_.full(len(pdf), np_.nan)
-            sess = np_.empty(len(pdf), dtype="float64")
-            cur_a, cur_max, cur_sess = (carry if carry else (None, np_.nan, np_.nan))
-            for i in range(len(pdf)):
-                if ath[i] != cur_a:
-                    cur_a, cur_max, cur_sess = ath[i], np_.nan, np_.nan
-                prev[i] = cur_max
-                if np_.isnan(cur_max) or s_[i] > cur_max + gap:
-                    opener[i] = s_[i]
-                    cur_sess = s_[i]
-                sess[i] = cur_sess
-                cur_max = e_[i] if np_.isnan(cur_max) else max(cur_max, e_[i])
+            s_ = pdf["s"].to_numpy(dtype="float64")
+            frame = pd_.DataFrame({
+                "seg": np_.cumsum(np_.r_[True, ath[1:] != ath[:-1]]),
+                "e": pdf["e"].to_numpy(dtype="float64")})
+            grouped = frame.groupby("seg")
+            running = grouped["e"].cummax().to_numpy()
+            prev = frame.assign(r=running).groupby("seg")["r"].shift(1).to_numpy()
+            first_seg = frame["seg"].to_numpy() == 1
+            continuing = carry is not None and ath[0] == carry[0]
+            if continuing:
+                prev[first_seg] = np_.fmax(prev[first_seg], carry[1])
+                running[first_seg] = np_.fmax(running[first_seg], carry[1])
+            opener = np_.where(np_.isnan(prev) | (s_ > prev + gap), s_, np_.nan)
+            sess = frame.assign(o=opener).groupby("seg")["o"].ffill().to_numpy()
+            if continuing:
+                sess[first_seg] = np_.where(np_.isnan(sess[first_seg]), carry[2], sess[first_seg])
+            cur_a, cur_max, cur_sess = ath[-1], running[-1], sess[-1]
             carry = (cur_a, cur_max, cur_sess)
             out = pdf.copy()
             for name, arr in (("prev_end", prev), ("opener_s", opener), ("local_session", sess)):

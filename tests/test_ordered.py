@@ -75,12 +75,14 @@ def test_sessions_match_a_sequential_scan_under_skew(spark):
     df = spark.createDataFrame(rows, "id bigint, athlete_id bigint, start_date timestamp, "
                                      "elapsed_time bigint, sport_type string")
     old = spark.conf.get("spark.sql.shuffle.partitions")
+    old_batch = _small_batches(spark)
     spark.conf.set("spark.sql.shuffle.partitions", "9")
     try:
         got = sorted((r.athlete_id, r.session_start, r.n_activities)
                      for r in multisport_sessions(df).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old_batch)
     want = []
     by = {}
     for r in sorted(rows, key=lambda x: (x[1], x[2], x[0])):
