@@ -71,22 +71,22 @@ def raw_to_processed(activities: DataFrame, fetch_log: DataFrame, totals_docs: D
     still known). Returns the written paths.
     """
     base = zone.rstrip("/")
-    spark = activities.sparkSession
     paths = {
         "activities": f"{base}/activities",
         "stats": f"{base}/stats",
         "listings": f"{base}/listings",
     }
-    # The listing table is small and written first; the activity rows are then
-    # selected by reading it back, so completeness is computed once.
+    # The complete-listings table (one row per listing) is kept in memory for
+    # the job: written as its own dataset, then used as the join keys that
+    # select the activity rows, so completeness is computed once.
     listings = complete_listings(activities, fetch_log).where("complete").select(
-        *LISTING_KEYS, "landed_rows")
-    zones.write_json(listings, paths["listings"], keep_nulls=True)
-    extracts = activities.select("extract_id").distinct()
-    keys = join_small(read_processed_listings(spark, base), extracts, ["extract_id"],
-                      "left_semi").select(*LISTING_KEYS)
-    rows = join_small(activities, keys, LISTING_KEYS, "left_semi")
-    zones.write_json(convert_activities(rows), paths["activities"], keep_nulls=False)
+        *LISTING_KEYS, "landed_rows").persist()
+    try:
+        zones.write_json(listings, paths["listings"], keep_nulls=True)
+        rows = join_small(activities, listings.select(*LISTING_KEYS), LISTING_KEYS, "left_semi")
+        zones.write_json(convert_activities(rows), paths["activities"], keep_nulls=False)
+    finally:
+        listings.unpersist()
     zones.write_json(convert_stats(parse_totals_docs(totals_docs)), paths["stats"], keep_nulls=False)
     return paths
 
