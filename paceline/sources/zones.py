@@ -78,6 +78,32 @@ def read_json(spark: SparkSession, path: str, schema: str | T.StructType,
     return reader.schema(s).json(path)
 
 
+def read_json_array(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """Rows of a JSON document holding one top-level array (compact or indented)."""
+    return read_json(spark, path, schema, multiline=True)
+
+
+def read_json_object(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
+    """One row per JSON document holding a single object, nested values as structs.
+
+    Without a schema the fields are inferred (one pass over the documents).
+    """
+    reader = spark.read.options(**JSON_OPTIONS).option("multiLine", "true").option("mode", "PERMISSIVE")
+    if schema is not None:
+        reader = reader.schema(_schema(schema))
+    return reader.json(path)
+
+
+def union_frames(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates; missing columns become null."""
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def write_snapshots(df: DataFrame, path: str, key: str = "extract_id",
                     keep_nulls: bool = True) -> DataFrame:
     """Land ``df`` as one snapshot folder per ``key`` value, manifests last.

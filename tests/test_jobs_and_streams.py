@@ -143,3 +143,20 @@ def test_fetch_error_stream_restart_keeps_counts(spark, sf001):
         return sorted(map(tuple, spark.read.parquet(out).collect()))
 
     assert run() == run()
+
+
+def test_json_array_object_and_union(spark):
+    folder = _fresh()
+    # Made-up documents: an indented array with an unknown field, and a totals object.
+    with open(os.path.join(folder, "acts.json"), "w") as fh:
+        json.dump([{"id": 2 ** 40, "name": "Morning Run 🏃 ", "distance": 1.5},
+                   {"id": 2, "name": None, "extra": [1]}], fh, indent=2)
+    with open(os.path.join(folder, "stats.json"), "w") as fh:
+        json.dump({"all_run_totals": {"count": 3, "distance": 12.0}, "biggest_ride_distance": None}, fh)
+    rows = zones.read_json_array(spark, f"{folder}/acts.json", "id BIGINT, name STRING, distance DOUBLE")
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted(
+        [(2 ** 40, "Morning Run 🏃 ", 1.5), (2, None, None)], key=repr)
+    stats = zones.read_json_object(spark, f"{folder}/stats.json").first()
+    assert stats.all_run_totals["count"] == 3
+    both = zones.union_frames([rows.select("id"), rows.select("id", "name")])
+    assert both.count() == 4 and both.columns == ["id", "name"]
