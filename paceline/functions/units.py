@@ -187,6 +187,11 @@ def seconds_to_hms(c: Column | str) -> Column:
     return F.when(s.isNull(), F.lit(None).cast("string")).otherwise(F.concat(prefix, clock))
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def miles(c: Column | str) -> Column:
     """Unrounded metres to miles, for sums and reports that do not round."""
     return _col(c).cast("double") / F.lit(METERS_PER_MILE)

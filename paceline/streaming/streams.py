@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paceline.functions.units import miles
+from paceline.functions.units import miles, utc_date
 from paceline.operators.activities import convert_activities, processed_columns
 from paceline.operators.analytics import ALL_RUNS
 from paceline.operators.joins import join_small
@@ -141,7 +141,7 @@ def start_first_appearances(stream: DataFrame, out_dir: str, checkpoint: str,
          .partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(first_path))
         emitted = spark.read.parquet(first_path).where(F.col("batch_id") == batch_id)
         daily = (emitted.where(F.col("sport_type").isin(*ALL_RUNS))
-                 .groupBy("athlete_id", F.to_date("start_date").alias("day"))
+                 .groupBy("athlete_id", utc_date("start_date").alias("day"))
                  .agg(F.count(F.lit(1)).alias("n_runs"), F.sum(miles("distance")).alias("miles")))
         (daily.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(daily_path))
