@@ -25,6 +25,9 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints (model inputs, ordered scans, iterative steps) are removed by
+    # Spark once nothing references them, so long sessions do not pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # JVM options for driver and executors: let the JIT compile large generated

@@ -40,3 +40,10 @@ def test_hot_group_operators_use_no_per_athlete_window(spark, sf001):
         plan = _plan(df)
         assert "Window [row_number()" not in plan and "RunningWindowFunction" not in plan
         assert "rangepartitioning" in plan.lower() or "Scan ExistingRDD" in plan or "checkpoint" in plan.lower()
+
+
+def test_first_n_limits_rows_before_the_shuffle(spark, sf001):
+    from paceline.operators.listings import first_n_activities
+
+    plan = _plan(first_n_activities(read_table(spark, sf001, "activities"), 100))
+    assert plan.count("WindowGroupLimit") >= 2
