@@ -14,13 +14,11 @@ that every window is complete within one group.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paceline.functions.units import FEET_PER_METER, METERS_PER_MILE, miles, pace_min_per_mile
-from paceline.operators.ordered import prefix_scan
 from paceline.session import work_root
 
 ROAD_AND_TRAIL = ("Run", "TrailRun")
