@@ -394,7 +394,7 @@ def stream_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "stream_comment_counts")
     _run(streams.start_comment_counts(_table_stream(spark, data_dir, "comments"),
                                       f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out")
+    return streams.read_comment_counts(spark, f"{run}/out")
 
 
 def stream_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ a checkpoint folder; restarting it with the same checkpoint processes only
 files it has not seen, so a restart adds no rows and changes no count.
 
 * ``start_raw_to_processed``  stateless conversion, file sink (exactly once).
-* ``start_comment_counts``    distinct comments per activity: dedup state + aggregate.
+* ``start_comment_counts``    distinct comments per activity: state per (activity, comment).
 * ``start_fetch_errors``      failures per extract and endpoint: aggregate state.
 * ``start_first_appearances`` each activity id once, from the first extract that lands it;
   also maintains per-batch daily run increments (``daily_run_distance``).
@@ -77,20 +77,38 @@ def start_comment_counts(stream: DataFrame, out_dir: str, checkpoint: str,
                          available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Running count of distinct comments per activity, with first and last comment time.
 
-    A comment landed many times counts once: the aggregation state of each
-    activity holds the set of its comment ids (bounded by the comments of one
-    activity), so the count is exact. The complete result is rewritten to
-    ``out_dir`` after each batch.
+    The streaming state holds one row per (activity, comment id) with the
+    least and greatest ``created_at`` seen over its landings, so a comment
+    landed many times counts once and the state of a heavily commented
+    activity is spread over many state rows, not held in one value. Each batch
+    writes the pairs it changed to ``out_dir/pairs/batch_id=<n>`` (replaced on
+    retry); ``read_comment_counts`` keeps the newest state of every pair and
+    aggregates per activity.
     """
-    counts = (stream.groupBy("activity_id").agg(
-        F.size(F.collect_set("id")).cast("bigint").alias("n_comments"),
-        F.min("created_at").alias("first_comment_at"),
-        F.max("created_at").alias("last_comment_at")))
-    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_overwrite_batch(out_dir)))
+    pairs = stream.groupBy("activity_id", "id").agg(
+        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .partitionBy("batch_id").option("partitionOverwriteMode", "dynamic")
+         .parquet(f"{out_dir}/pairs"))
+
+    writer = (pairs.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
     return _trigger(writer, available_now, interval).start()
 
 
+def read_comment_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Distinct comments and first/last comment time per activity, from emitted pair states."""
+    pairs = spark.read.parquet(f"{out_dir}/pairs")
+    latest = pairs.groupBy("activity_id", "id").agg(
+        F.max_by(F.struct("first_at", "last_at"), "batch_id").alias("p"))
+    return latest.groupBy("activity_id").agg(
+        F.count(F.lit(1)).alias("n_comments"),
+        F.min("p.first_at").alias("first_comment_at"),
+        F.max("p.last_at").alias("last_comment_at"))
+
+
 def start_fetch_errors(stream: DataFrame, out_dir: str, checkpoint: str,
                        available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Requests, failures and failure rate per extract and endpoint, as the log streams in."""

@@ -160,3 +160,24 @@ def test_json_array_object_and_union(spark):
     assert stats.all_run_totals["count"] == 3
     both = zones.union_frames([rows.select("id"), rows.select("id", "name")])
     assert both.count() == 4 and both.columns == ["id", "name"]
+
+
+def test_comment_counts_restart_and_second_landing(spark, sf001):
+    comments = read_table(spark, sf001, "comments")
+    land = _fresh()
+    comments.where("extract_id <= 5").write.parquet(f"{land}/batch=1")
+    out, ck = _fresh(), _fresh()
+    ddl = TABLE_DDL["comments"]
+
+    def run():
+        source = streams.file_stream(spark, land, ddl, fmt="parquet", glob="*.parquet")
+        _run(streams.start_comment_counts(source, out, ck))
+        return sorted(map(tuple, streams.read_comment_counts(spark, out).collect()))
+
+    first = run()
+    assert run() == first
+    comments.where("extract_id > 5").write.parquet(f"{land}/batch=2")
+    final = run()
+    want = sorted(map(tuple, comments.groupBy("activity_id").agg(
+        F.countDistinct("id"), F.min("created_at"), F.max("created_at")).collect()))
+    assert final == want
