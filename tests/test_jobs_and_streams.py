@@ -181,3 +181,20 @@ def test_comment_counts_restart_and_second_landing(spark, sf001):
     want = sorted(map(tuple, comments.groupBy("activity_id").agg(
         F.countDistinct("id"), F.min("created_at"), F.max("created_at")).collect()))
     assert final == want
+
+
+def test_load_status_reports_a_failed_dataset(spark, sf001):
+    from paceline.operators.audit import extract_load_status
+
+    missing = os.path.join(_fresh(), "comments.parquet")
+    comments, err = zones.try_read(lambda: spark.read.parquet(missing), "comments")
+    assert comments is None and err.startswith("comments:")
+    status = extract_load_status({
+        "activities": read_table(spark, sf001, "activities"),
+        "stats": read_table(spark, sf001, "totals_docs"),
+        "comments": comments,
+    }).collect()
+    by = {(r.extract_id, r.dataset): r for r in status}
+    extracts = {r.extract_id for r in status}
+    assert all(by[(e, "comments")].status == "missing" for e in extracts)
+    assert any(by[(e, "activities")].rows > 0 for e in extracts)
