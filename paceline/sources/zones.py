@@ -153,7 +153,7 @@ def try_read(load, name: str) -> tuple[DataFrame | None, str | None]:
         df.schema  # resolves the relation, which surfaces a missing path
         return df, None
     except AnalysisException as exc:
-        return None, f"{name}: {exc.getErrorClass() or 'error'}: {str(exc).splitlines()[0]}"
+        return None, f"{name}: {exc.getCondition() or 'error'}: {str(exc).splitlines()[0]}"
 
 
 def scan_zone(spark: SparkSession, folder: str, names: str | list[str],
