@@ -7,9 +7,9 @@ Scale notes. Per-athlete sequences are the hazard here: one account may hold
 a large share of all rows, and a window partitioned by athlete sends all of
 it to one task. Where the sequence can be reduced first, it is: streaks and
 training load work on one row per athlete and day (bounded by the calendar,
-not by the number of activities), and the 28-day rolling distance partitions
-by athlete and 28-day bucket, replicating each run into the next bucket so
-that every window is complete within one group.
+not by the number of activities), and the 28-day rolling distance works on
+athlete-days, combining a same-day window, a window over daily totals and a
+probe into the first day.
 """
 
 from __future__ import annotations
@@ -72,22 +72,51 @@ def monthly_totals(current: DataFrame) -> DataFrame:
 def rolling_run_distance(current: DataFrame, days: int = 28) -> DataFrame:
     """For every run, the athlete's run miles over the ``days`` days ending with it.
 
-    The window (start - days, start] is exact to the microsecond. Runs are
-    bucketed into fixed ``days``-long buckets; each run also goes into the
-    next bucket as context, so a window partitioned by (athlete, bucket) sees
-    every run that can fall in any of its runs' windows. A hot athlete is thus
-    split into one group per bucket instead of one group in all.
+    The window (start - days, start] is exact to the microsecond; runs at the
+    same instant are included; null distances are skipped (null when every
+    distance in the window is null).
+
+    No group is larger than one athlete's runs of one UTC day. The window of
+    a run on day d is split into three parts: runs of day d up to the run
+    (a range window within the athlete-day), the full days d - days + 1 ..
+    d - 1 (a window over one row per athlete and day, bounded by the
+    calendar), and the runs of day d - days after the window's start (a probe
+    row at that instant, merged into that athlete-day, sums the rows after
+    it). Only sums over rows are added, never differences of running totals.
     """
-    span = days * MICROS_PER_DAY
-    base = runs(current).select(
-        "athlete_id", "id", "start_date", miles("distance").alias("miles"),
-        F.unix_micros("start_date").alias("t"))
-    base = base.withColumn("bucket", F.floor(F.col("t") / F.lit(span)))
-    rows = base.withColumn("target", F.lit(True)).unionByName(
-        base.withColumn("bucket", F.col("bucket") + 1).withColumn("target", F.lit(False)))
-    w = Window.partitionBy("athlete_id", "bucket").orderBy("t").rangeBetween(-(span - 1), 0)
-    return (rows.withColumn("miles_28d", F.sum("miles").over(w))
-            .where("target").select("athlete_id", "id", "start_date", "miles_28d"))
+    day = MICROS_PER_DAY
+    base = (runs(current)
+            .select("athlete_id", "id", "start_date", miles("distance").alias("miles"),
+                    F.unix_micros("start_date").alias("t"))
+            .withColumn("d", F.floor(F.col("t") / F.lit(day))))
+    # Part 1: the run's own day, up to and including its instant.
+    upto = Window.partitionBy("athlete_id", "d").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
+    same_day = base.withColumns({"s1": F.sum("miles").over(upto), "c1": F.count("miles").over(upto)})
+    # Part 2: the full days between, from one row per athlete and day.
+    daily = base.groupBy("athlete_id", "d").agg(F.sum("miles").alias("ds"), F.count("miles").alias("dc"))
+    between = Window.partitionBy("athlete_id").orderBy("d").rangeBetween(-(days - 1), -1)
+    full_days = daily.select("athlete_id", "d", F.sum("ds").over(between).alias("s2"),
+                             F.sum("dc").over(between).alias("c2"))
+    # Part 3: the runs of the first day that start after the window's start.
+    probes = base.select("athlete_id", F.col("id").alias("probe_id"),
+                         (F.col("t") - F.lit(days * day)).alias("t"),
+                         (F.col("d") - F.lit(days)).alias("d"))
+    events = (base.select("athlete_id", "d", "t", "miles", F.lit(0).alias("kind"),
+                          F.lit(None).cast("bigint").alias("probe_id"))
+              .unionByName(probes.select("athlete_id", "d", "t", F.lit(None).cast("double").alias("miles"),
+                                         F.lit(1).alias("kind"), "probe_id")))
+    after = Window.partitionBy("athlete_id", "d").orderBy("t", "kind").rowsBetween(
+        1, Window.unboundedFollowing)
+    first_day = (events.withColumns({"s3": F.sum("miles").over(after), "c3": F.count("miles").over(after)})
+                 .where(F.col("kind") == 1)
+                 .select("athlete_id", F.col("probe_id").alias("id"), "s3", "c3"))
+    joined = (same_day.join(full_days, ["athlete_id", "d"], "left")
+              .join(first_day, ["athlete_id", "id"], "left"))
+    total_c = F.col("c1") + F.coalesce("c2", F.lit(0)) + F.coalesce("c3", F.lit(0))
+    total_s = (F.coalesce("s1", F.lit(0.0)) + F.coalesce("s2", F.lit(0.0))
+               + F.coalesce("s3", F.lit(0.0)))
+    return joined.select("athlete_id", "id", "start_date",
+                         F.when(total_c > 0, total_s).alias("miles_28d"))
 
 
 def personal_bests(current: DataFrame, fast_min_meters: float = 5000.0) -> DataFrame:

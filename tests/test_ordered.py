@@ -100,3 +100,28 @@ def test_sessions_match_a_sequential_scan_under_skew(spark):
         if count >= 2:
             want.append((athlete, dt.datetime.fromtimestamp(start, dt.timezone.utc).replace(tzinfo=None), count))
     assert got == sorted(want)
+
+
+def test_rolling_distance_boundaries_brute_force(spark):
+    import datetime as dt
+
+    from paceline.operators.analytics import rolling_run_distance
+
+    base = dt.datetime(2024, 1, 1, 23, 30)
+    day = dt.timedelta(days=1)
+    # Made-up runs: exact 28-day boundary, same instants, nulls, late-evening starts.
+    specs = [(0, 1000.0), (0, 2000.0), (28, 500.0), (28, None), (27.99, 300.0), (1.5, None),
+             (56, 100.0), (83.999, 50.0), (84, 25.0), (10.25, 1609.34)]
+    rows = [(i, 1, base + s * day, dist, "Run") for i, (s, dist) in enumerate(specs)]
+    rows += [(100 + i, 2, base + i * 0.37 * day, float(i), "TrailRun") for i in range(200)]
+    df = spark.createDataFrame(rows, "id bigint, athlete_id bigint, start_date timestamp, "
+                                     "distance double, sport_type string")
+    got = {r.id: r.miles_28d for r in rolling_run_distance(df).collect()}
+    for i, a, t, dist, _ in rows:
+        window = [d2 for _, a2, t2, d2, _ in rows
+                  if a2 == a and t - 28 * day < t2 <= t and d2 is not None]
+        want = sum(x / 1609.34 for x in window) if window else None
+        if want is None:
+            assert got[i] is None, i
+        else:
+            assert abs(got[i] - want) <= 1e-9 * max(1.0, abs(want)), (i, got[i], want)
