@@ -376,7 +376,8 @@ SELECT CAST(row_number() OVER (ORDER BY climb_feet DESC, athlete_id) AS INT) AS
 ORDER BY climb_feet DESC, athlete_id LIMIT 10""")
 
 MULTISPORT_SESSIONS_SQL = _sql("""
-SELECT athlete_id, make_timestamp(min(s)) AS session_start, make_timestamp(max(e)) AS session_end,
+SELECT athlete_id, make_timestamp(min(s)) AT TIME ZONE 'UTC' AS session_start,
+  make_timestamp(max(e)) AT TIME ZONE 'UTC' AS session_end,
   count(*) AS n_activities, list_sort(list_distinct(list(sport_type))) AS sport_types FROM (
   SELECT *, sum(opens) OVER (PARTITION BY athlete_id ORDER BY s, id ROWS UNBOUNDED PRECEDING) AS session FROM (
     SELECT *, CASE WHEN prev_end IS NULL OR s > prev_end + 1800000000 THEN 1 ELSE 0 END AS opens FROM (
