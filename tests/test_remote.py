@@ -67,3 +67,35 @@ def test_one_comment_request_per_target(spark):
     rows = remote.fetch_comment_pages(targets, lambda: service, clock_factory=_clock, partitions=3).collect()
     assert len(rows) == 101
     assert all(r.status == 200 and r.item_count == 1 for r in rows)
+
+
+def test_http_transport_builds_requests(monkeypatch):
+    seen = {}
+
+    class Response:
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+        def read(self):
+            return b"[]"
+
+    def fake_urlopen(req, timeout):
+        seen["url"] = req.full_url
+        seen["auth"] = req.get_header("Authorization")
+        return Response()
+
+    monkeypatch.setattr(remote.urllib.request, "urlopen", fake_urlopen)
+    # The token is made up for the test.
+    transport = remote.HttpTransport("https://service.example/api/v3/", lambda athlete: f"token-{athlete}")
+    assert transport("activities", 7, page=2, per_page=30) == (200, "[]")
+    assert seen["url"] == "https://service.example/api/v3/athlete/activities?page=2&per_page=30"
+    assert seen["auth"] == "Bearer token-7"
+    transport("comments", 7, activity_id=99)
+    assert seen["url"].endswith("/activities/99/comments")
+    transport("stats", 7)
+    assert seen["url"].endswith("/athletes/7/stats")
