@@ -39,12 +39,18 @@ def extract_snapshot(athletes: DataFrame, transport_factory, zone: str, extract_
     ids = athletes.select("athlete_id").where(F.col("athlete_id").isNotNull()).distinct()
     kwargs = dict(budget=budget, clock_factory=clock_factory, partitions=partitions)
 
+    # Each stage's responses are stored before the next starts; every worker's
+    # request count and last request time carry into the next stage, so the
+    # budget counts requests across endpoints.
     remote.fetch_documents(ids, "athlete", transport_factory, **kwargs).write.mode(
         "overwrite").parquet(f"{responses}/athlete")
-    remote.fetch_documents(ids, "stats", transport_factory, **kwargs).write.mode(
+    state = remote.worker_state(spark.read.parquet(f"{responses}/athlete"))
+    remote.fetch_documents(ids, "stats", transport_factory, state=state, **kwargs).write.mode(
         "overwrite").parquet(f"{responses}/stats")
-    remote.fetch_activity_pages(ids, transport_factory, **kwargs).write.mode(
+    state = {**state, **remote.worker_state(spark.read.parquet(f"{responses}/stats"))}
+    remote.fetch_activity_pages(ids, transport_factory, state=state, **kwargs).write.mode(
         "overwrite").parquet(f"{responses}/activities")
+    state = {**state, **remote.worker_state(spark.read.parquet(f"{responses}/activities"))}
 
     pages = spark.read.parquet(f"{responses}/activities")
     listed_at = pages.groupBy("athlete_id").agg(F.min("requested_at").alias("extracted_at"))
@@ -52,7 +58,7 @@ def extract_snapshot(athletes: DataFrame, transport_factory, zone: str, extract_
     # Comments are fetched for the first positions of each listing, repeats included.
     targets = (items.where(F.col("seq") <= first_n)
                .select("athlete_id", F.col("id").alias("activity_id")).distinct())
-    remote.fetch_comment_pages(targets, transport_factory, **kwargs).write.mode(
+    remote.fetch_comment_pages(targets, transport_factory, state=state, **kwargs).write.mode(
         "overwrite").parquet(f"{responses}/comments")
 
     activity_cols = struct_type(ACTIVITIES_DDL).fieldNames()

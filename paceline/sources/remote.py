@@ -88,12 +88,12 @@ class VirtualClock:
 
 
 class Pacer:
-    """Applies a budget to one worker's requests."""
+    """Applies a budget to one worker's requests (``sent`` carries over earlier stages)."""
 
-    def __init__(self, budget: Budget, clock):
+    def __init__(self, budget: Budget, clock, sent: int = 0):
         self.budget = budget
         self.clock = clock
-        self.sent = 0
+        self.sent = sent
 
     def request(self) -> float:
         """Wait as the budget requires; return the time the request is sent."""
@@ -154,13 +154,31 @@ def _worker_id() -> int:
     return ctx.partitionId() if ctx is not None else 0
 
 
+def worker_state(responses: DataFrame) -> dict[int, tuple[int, float]]:
+    """Per worker: requests sent so far and the time of its last request.
+
+    One row per worker (bounded by the partition count), so it is collected
+    and handed to the next fetch stage: the budget counts requests across
+    endpoints, not per stage.
+    """
+    rows = responses.groupBy("worker_id").agg(
+        F.max("request_seq").alias("sent"), F.max("requested_at").alias("last_at")).collect()
+    return {int(r.worker_id): (int(r.sent), r.last_at.timestamp()) for r in rows}
+
+
 def _run_requests(rows: DataFrame, plan, transport_factory, budget: Budget, clock_factory,
-                  partitions: int) -> DataFrame:
+                  partitions: int, state: dict[int, tuple[int, float]] | None = None) -> DataFrame:
     """Spread ``rows`` over ``partitions`` workers; ``plan`` sends each row's requests."""
+    carried = dict(state or {})
+
     def per_partition(batches):
         worker = _worker_id()
         transport = transport_factory()
-        pacer = Pacer(budget, clock_factory(worker))
+        sent, last_at = carried.get(worker, (0, None))
+        clock = clock_factory(worker)
+        if last_at is not None and isinstance(clock, VirtualClock):
+            clock.t = max(clock.t, last_at)
+        pacer = Pacer(budget, clock, sent)
         out: list[dict] = []
         for pdf in batches:
             for rec in pdf.to_dict("records"):
@@ -183,7 +201,8 @@ def _record(out, worker, pacer, pacer_time, athlete_id, endpoint, status, body,
 
 
 def fetch_documents(athletes: DataFrame, endpoint: str, transport_factory, budget: Budget = Budget(),
-                    clock_factory=lambda worker: SystemClock(), partitions: int = 8) -> DataFrame:
+                    clock_factory=lambda worker: SystemClock(), partitions: int = 8,
+                    state: dict[int, tuple[int, float]] | None = None) -> DataFrame:
     """One request per athlete to a single-document endpoint ('athlete' or 'stats').
 
     The status is kept next to the body; an error body is stored, not parsed.
@@ -194,12 +213,13 @@ def fetch_documents(athletes: DataFrame, endpoint: str, transport_factory, budge
         _record(out, worker, pacer, at, int(rec["athlete_id"]), endpoint, status, body)
 
     return _run_requests(athletes.select("athlete_id"), plan, transport_factory, budget,
-                         clock_factory, partitions)
+                         clock_factory, partitions, state)
 
 
 def fetch_activity_pages(athletes: DataFrame, transport_factory, budget: Budget = Budget(),
                          clock_factory=lambda worker: SystemClock(), partitions: int = 8,
-                         per_page: int = PER_PAGE) -> DataFrame:
+                         per_page: int = PER_PAGE,
+                         state: dict[int, tuple[int, float]] | None = None) -> DataFrame:
     """Page through each athlete's listing: pages 1, 2, ... until an empty page or an error.
 
     A failed page is recorded and ends that athlete's paging, keeping the
@@ -219,11 +239,12 @@ def fetch_activity_pages(athletes: DataFrame, transport_factory, budget: Budget
             page += 1
 
     return _run_requests(athletes.select("athlete_id"), plan, transport_factory, budget,
-                         clock_factory, partitions)
+                         clock_factory, partitions, state)
 
 
 def fetch_comment_pages(targets: DataFrame, transport_factory, budget: Budget = Budget(),
-                        clock_factory=lambda worker: SystemClock(), partitions: int = 8) -> DataFrame:
+                        clock_factory=lambda worker: SystemClock(), partitions: int = 8,
+                        state: dict[int, tuple[int, float]] | None = None) -> DataFrame:
     """One comments request per (athlete_id, activity_id) target; comments are not paged."""
     def plan(rec, transport, pacer, out, worker):
         at = pacer.request()
@@ -232,7 +253,7 @@ def fetch_comment_pages(targets: DataFrame, transport_factory, budget: Budget =
                 activity_id=int(rec["activity_id"]))
 
     return _run_requests(targets.select("athlete_id", "activity_id"), plan, transport_factory, budget,
-                         clock_factory, partitions)
+                         clock_factory, partitions, state)
 
 
 def parse_listing(pages: DataFrame, activity_ddl: str) -> DataFrame:

@@ -99,3 +99,17 @@ def test_http_transport_builds_requests(monkeypatch):
     assert seen["url"].endswith("/activities/99/comments")
     transport("stats", 7)
     assert seen["url"].endswith("/athletes/7/stats")
+
+
+def test_budget_counts_across_stages(spark):
+    service = FakeService({})
+    ids = spark.createDataFrame([(i,) for i in range(70)], "athlete_id bigint")
+    first = remote.fetch_documents(ids, "athlete", lambda: service, clock_factory=_clock, partitions=1)
+    rows1 = first.collect()
+    state = remote.worker_state(spark.createDataFrame(rows1, remote.RESPONSE_DDL))
+    rows2 = remote.fetch_documents(ids, "stats", lambda: service, clock_factory=_clock, partitions=1,
+                                   state=state).collect()
+    by_seq = {r.request_seq: r.requested_at.timestamp() for r in rows1 + rows2}
+    assert sorted(by_seq) == list(range(1, 141))
+    assert by_seq[101] - by_seq[100] >= 900
+    assert by_seq[100] - by_seq[1] < 900
