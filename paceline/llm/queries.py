@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.llm import bpe, secret_scan, token_counts
+from paceline.llm import bpe, decontamination, fingerprints, secret_scan, token_counts
 from paceline.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -43,3 +43,38 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"),
                     token_counts.token_count(F.col("text"), path).alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and the items concerned."""
+    found = decontamination.benchmark_overlap(read_table(spark, folder, "documents"),
+                                              read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def edited_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How well fingerprints tell an edited text from another one.
+
+    The last third of every document is replaced by the start of the next
+    document (by descending id). Returned are digests of both fingerprints and
+    the document's resemblance to its edited text and to the next document.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    following = fingerprints.in_ranges("doc_id", "text")
+    changed = F.floor(F.length("text") / 3).cast("int")
+    rows = (fingerprints.with_next(documents, "doc_id", "text")
+            .withColumn("next_text", F.lead("text").over(following))
+            .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - changed),
+                                           F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), changed)))
+            .withColumn("sketch", fingerprints.sketch(F.col("text")))
+            .withColumn("next_sketch", F.lead("sketch").over(following))
+            .where("guest = 0").withColumn("edited_sketch", fingerprints.sketch(F.col("edited"))))
+    digest = lambda sketch: F.sha2(F.array_join(F.col(sketch).cast("array<string>"), ","), 256)
+    return rows.select(
+        "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        digest("sketch").alias("fingerprint"), digest("edited_sketch").alias("edited_fingerprint"),
+        fingerprints.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        fingerprints.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+        fingerprints.distinct_shingles(F.col("sketch")).alias("n_shingles"))

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.arrays import running
+from paceline.llm.arrays import let, running
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Runs that are too short never match a longer count, and no match can start inside
@@ -62,8 +62,8 @@ def transition_ratios(samples: DataFrame) -> list[float]:
     has 16,384 numbers, however many samples there are.
     """
     codes = _codes(F.col("value"))
-    pairs = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
-                       lambda a, b: a * CODES + b)
+    pairs = let(codes, lambda c: F.zip_with(F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c) - 1),
+                                            lambda a, b: a * CODES + b))
     counted = (samples.where((F.length("value") > 1) & F.col("random").isNotNull())
                .select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect())
     counts = {flag: [0.5] * (CODES * CODES) for flag in (True, False)}
