@@ -8,7 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.llm import bpe, decontamination, fingerprints, secret_scan, token_counts
+from paceline.llm import (
+    bpe,
+    decontamination,
+    fingerprints,
+    language_id,
+    sampling,
+    secret_scan,
+    token_counts,
+)
 from paceline.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -78,3 +86,20 @@ def edited_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
         fingerprints.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
         fingerprints.distinct_shingles(F.col("sketch")).alias("n_shingles"))
+
+
+LANGUAGE_SAMPLE = 2000  # labelled documents per language
+
+
+def language_model(documents: DataFrame, sample: int = LANGUAGE_SAMPLE) -> language_id.LanguageModel:
+    """Model of the labelled documents outside the held-out quarter."""
+    labelled = documents.where(sampling.remainder(F.col("doc_id"), 4) != 2)
+    return language_id.train(sampling.sample_by(labelled, "lang", ["doc_id"], sample))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them."""
+    documents = read_table(spark, folder, "documents")
+    return (documents.withColumn("found", language_id.language(F.col("text"), language_model(documents)))
+            .select("doc_id", (sampling.remainder(F.col("doc_id"), 4) == 2).alias("held_out"),
+                    F.col("found.language").alias("lang_pred"), "found.score", "found.ambiguous"))
