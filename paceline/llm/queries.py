@@ -15,14 +15,23 @@ from paceline.llm import (
     language_id,
     sampling,
     secret_scan,
+    simhash,
     token_counts,
+    toxicity,
 )
+from paceline.session import work_root
 from paceline.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows, computed now and kept in the shared checkpoint folder."""
+    work_root(rows.sparkSession)  # names that folder where the session has none
+    return rows.checkpoint()
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts per pattern, a digest of the pattern spans, all spans."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -103,3 +112,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return (documents.withColumn("found", language_id.language(F.col("text"), language_model(documents)))
             .select("doc_id", (sampling.remainder(F.col("doc_id"), 4) == 2).alias("held_out"),
                     F.col("found.language").alias("lang_pred"), "found.score", "found.ambiguous"))
+
+
+TOXIC_FROM = 0.7
+TOXICITY_SAMPLE = 8000  # labelled documents per label
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(sampling.remainder(F.col("doc_id"), 3) != 1)
+    chosen = sampling.sample_by(labels.select("doc_id", "toxic"), "toxic", ["doc_id"], TOXICITY_SAMPLE)
+    # Read by three training steps: kept in the shared folder, with at most twice the sample's rows.
+    samples = checkpointed(documents.join(chosen, "doc_id").select("text", "toxic"))
+    score = toxicity.toxicity(F.col("text"), toxicity.train(samples))
+    return documents.select("doc_id", (sampling.remainder(F.col("doc_id"), 3) == 1).alias("held_out"),
+                            score.alias("score")).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, distance=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        F.col("component").alias("component_id"))
