@@ -13,6 +13,7 @@ from paceline.llm import (
     decontamination,
     fingerprints,
     language_id,
+    lm_scoring,
     sampling,
     secret_scan,
     simhash,
@@ -135,3 +136,15 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under models of nine tenths of them."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    training = documents.where(sampling.remainder(F.col("doc_id"), 10) != 0)
+    scored = lm_scoring.score_documents(documents, training, token_counts.tokenizer_file(PIECE_VOCABULARY))
+    return scored.select("doc_id", (sampling.remainder(F.col("doc_id"), 10) == 0).alias("held_out"),
+                         *scored.columns[1:])
