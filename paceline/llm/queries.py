@@ -17,6 +17,7 @@ from paceline.llm import (
     sampling,
     secret_scan,
     simhash,
+    suffix_dedup,
     token_counts,
     toxicity,
 )
@@ -148,3 +149,12 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     scored = lm_scoring.score_documents(documents, training, token_counts.tokenizer_file(PIECE_VOCABULARY))
     return scored.select("doc_id", (sampling.remainder(F.col("doc_id"), 10) == 0).alias("held_out"),
                          *scored.columns[1:])
+
+
+REPEATED_BYTES = 100
+
+
+def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes seen earlier are removed."""
+    kept = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"), length=REPEATED_BYTES)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
