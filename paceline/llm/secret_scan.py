@@ -133,7 +133,7 @@ def redact(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
 
     Overlapping spans get one mask. A text without spans is returned unchanged.
     """
-    ends = running(F.transform(secrets, lambda s: s["end"]), F.lit(0).cast("bigint"), F.greatest)
+    ends = running(F.transform(secrets, lambda s: s["end"]), F.lit(0).cast("bigint"), lambda a, b: F.greatest(a, b))
     before = F.concat(F.array(F.lit(0).cast("bigint")), ends)
     kept = F.zip_with(secrets, F.slice(before, F.lit(1), F.size(secrets)), lambda s, done: F.when(
         s["start"] >= done, F.concat(F.substring(text, (done + 1).cast("int"), (s["start"] - done).cast("int")),
