@@ -42,7 +42,7 @@ def byte_characters() -> dict[int, str]:
 class WordEncoder:
     """Encoder of a vocabulary with word ends, built from its JSON description."""
 
-    def __init__(self, description: str, remembered: int = 500_000) -> None:
+    def __init__(self, description: str, remembered: int = 250_000) -> None:
         import ahocorasick
         from tokenizers import Tokenizer
 
@@ -52,9 +52,7 @@ class WordEncoder:
         if model["type"] != "BPE" or model["end_of_word_suffix"] != WORD_END or spec["decoder"] is not None:
             raise ValueError("not a byte-pair vocabulary with word ends")
         vocabulary: dict[str, int] = model["vocab"]
-        self.text_of = {i: t for t, i in vocabulary.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.text_of |= {i: t for t, i in self.special.items()}
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -70,7 +68,7 @@ class WordEncoder:
             if whole not in self.halves:
                 self.halves[whole], self.rank[whole] = pair, rank
         self.compatible: dict[int, bool] = {}  # by left id * 2**32 + right id
-        self.id_bytes = {i: i.to_bytes(4, "little") for i in self.text_of}
+        self.id_bytes = {i: i.to_bytes(4, "little") for i in (*vocabulary.values(), *self.special.values())}
 
         self.automaton = ahocorasick.Automaton()
         for token, number in vocabulary.items():
@@ -83,7 +81,7 @@ class WordEncoder:
 
     def may_follow(self, left: int, right: int) -> bool:
         """True if the encoder leaves these two tokens side by side."""
-        if len(self.compatible) > 4 * self.remembered:
+        if len(self.compatible) > 2 * self.remembered:
             self.compatible.clear()
         answer = self.compatible[left << 32 | right] = self._stays_apart(left, right)
         return answer
@@ -159,10 +157,6 @@ class WordEncoder:
         # A chunk's ids are empty only where it is itself empty or odd white space.
         return b"".join([known(c) or self.chunk(c) for c in text.replace("\n", " ").split(" ") if c])
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of the ids: tokens joined by spaces, as the vocabulary names no other decoder."""
-        return " ".join(map(self.text_of.__getitem__, ids))
-
 
 @lru_cache(maxsize=1)
 def worker_encoder(description: str) -> WordEncoder:
@@ -170,6 +164,18 @@ def worker_encoder(description: str) -> WordEncoder:
     return WordEncoder(description)
 
 
+@lru_cache(maxsize=1)
+def token_texts(description: str) -> dict[int, str]:
+    """The text of every token id."""
+    spec = json.loads(description)
+    return {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
+def decode_ids(ids: list[int], texts: dict[int, str]) -> str:
+    """Text of the ids: tokens joined by spaces, as the vocabulary names no other decoder."""
+    return " ".join(map(texts.__getitem__, ids))
+
+
 def _read(tokenizer_path: str) -> str:
     with open(tokenizer_path, encoding="utf-8") as file:
         return file.read()
@@ -200,8 +206,8 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import numpy as np
 
-        encoder = worker_encoder(description)
+        texts = token_texts(description)  # no encoder: this may run beside one
         for batch in batches:
-            yield pa.array([encoder.decode(np.frombuffer(b.as_py() or b"", "<u4").tolist()) for b in batch], pa.string())
+            yield pa.array([decode_ids(np.frombuffer(b.as_py() or b"", "<u4").tolist(), texts) for b in batch], pa.string())
 
     return decoded(ids)

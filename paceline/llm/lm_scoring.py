@@ -218,7 +218,7 @@ def words_to_float(numbers: pa.ListScalar) -> np.ndarray:
 
 
 def score_documents(documents: DataFrame, training: DataFrame, model_path: str, identifier: str = "doc_id",
-                    text: str = "text", chunk_bytes: int = 16 << 20) -> DataFrame:
+                    text: str = "text", chunk_bytes: int = 8 << 20) -> DataFrame:
     """Score every row of documents with statistics of the training rows.
 
     A text's tokens are its words and one end. Returned per row: the identifier,

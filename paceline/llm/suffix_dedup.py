@@ -169,7 +169,7 @@ def earlier_windows(runs: np.ndarray, strings: np.ndarray, length: int) -> np.nd
 
 
 def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str = "text", length: int = 100,
-                   chunk_bytes: int = 16 << 20) -> DataFrame:
+                   chunk_bytes: int = 8 << 20) -> DataFrame:
     """Texts without the bytes of strings of ``length`` bytes that start earlier.
 
     Earlier means a smaller identifier, or the same document and an earlier start;
@@ -281,7 +281,7 @@ def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str =
             at = (chunk.offsets[document] + runs["start"] - (length - GRAM - runs["before"]))[row] + column
             np.add.at(change, at, 1)
             np.add.at(change, at + length, -1)
-        gone = np.cumsum(change[:-1]) > 0
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         results = []
         for begin, end in zip(chunk.offsets[:-1], chunk.offsets[1:]):
             mask = gone[begin:end]

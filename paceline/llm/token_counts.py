@@ -102,7 +102,7 @@ def worker_counts(kind: str, content: bytes, remembered: int) -> PieceCounts:
 
 
 def token_count(text: Column, tokenizer_path: str, portion_chars: int = 1_000_000,
-                remembered: int = 500_000) -> Column:
+                remembered: int = 300_000) -> Column:
     """Number of tokens of each text, as the file's library counts them.
 
     tokenizer_path: a ``.json`` (tokenizers) or ``.model`` (sentencepiece) file,
