@@ -1,21 +1,11 @@
-"""Connected groups of athletes linked by shared clubs.
-
-The membership graph is bipartite (athlete - club). Components are found by
-iterative minimum-label propagation: each club takes the smallest label of
-its members, each athlete the smallest label of its clubs, until no athlete
-label changes. Every step is a join of the edge list with the current labels
-and a min aggregation (map-side partial, so big clubs do not concentrate rows
-in one task). The labels are checkpointed to the shared checkpoint folder
-every iteration, so the plan does not grow with the number of iterations and
-a lost executor recomputes one step, not the whole history.
-"""
+"""Connected groups of athletes linked by shared clubs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.session import work_root
+from paceline.operators.components import connected_components
 
 
 def athlete_club_edges(athletes: DataFrame) -> DataFrame:
@@ -24,27 +14,17 @@ def athlete_club_edges(athletes: DataFrame) -> DataFrame:
             .where(F.col("club_id").isNotNull()).distinct())
 
 
-def club_components(athletes: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Per athlete: the smallest athlete_id of its component, and the component size."""
-    spark = athletes.sparkSession
-    work_root(spark)  # ensures a checkpoint folder is configured
-    edges = athlete_club_edges(athletes).checkpoint()
-    labels = athletes.select("athlete_id", F.col("athlete_id").alias("label")).distinct().checkpoint()
-    for _ in range(max_iterations):
-        club_label = (edges.join(labels, "athlete_id").groupBy("club_id")
-                      .agg(F.min("label").alias("club_label")))
-        proposed = (edges.join(club_label, "club_id").groupBy("athlete_id")
-                    .agg(F.min("club_label").alias("proposed")))
-        updated = (labels.join(proposed, "athlete_id", "left")
-                   .select("athlete_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        labels = updated.select("athlete_id", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("club components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "athlete_id", F.col("label").alias("component"),
-        F.col("component_size").cast("bigint"))
+def club_components(athletes: DataFrame) -> DataFrame:
+    """Per athlete: the smallest athlete_id of its component, and the component size.
+
+    All members of a club are linked to its member with the smallest id, which
+    connects them with as many links as there are memberships.
+    """
+    edges = athlete_club_edges(athletes)
+    first = edges.groupBy("club_id").agg(F.min("athlete_id").alias("first"))
+    found = connected_components(edges.join(first, "club_id").select("athlete_id", "first"))
+    labels = athletes.select("athlete_id").distinct().join(
+        found.withColumnRenamed("node", "athlete_id"), "athlete_id", "left").withColumn(
+        "component", F.coalesce("component", "athlete_id"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("athlete_id", "component", "component_size")

@@ -40,8 +40,14 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lst.current_activities(_t(spark, data_dir, "activities"), _t(spark, data_dir, "fetch_log"))
+def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current activities with their ids and the named columns.
+
+    Only these are read, and the times that usually decide between copies of an id.
+    """
+    wanted = dict.fromkeys(("athlete_id", "extract_id", "id", *lst.COPY_ORDER[:3], *columns))
+    rows = _t(spark, data_dir, "activities").select(*wanted)
+    return lst.current_activities(rows, _t(spark, data_dir, "fetch_log"))
 
 
 def _converted_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +98,12 @@ def count_non_null_sport_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_suspect_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows breaking plausibility rules, one row per rule; written apart."""
     flagged = act.flag_suspect_activities(_t(spark, data_dir, "activities"))
-    out = job_dir(spark, "quarantine_suspect_activities", table_path(data_dir, "activities"))
+    out = run_dir(spark, "quarantine_suspect_activities")
     flagged.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/quarantine")
     act.clean_activities(_t(spark, data_dir, "activities")).write.mode("overwrite").parquet(
         f"{out}/clean")
-    return spark.read.parquet(f"{out}/quarantine").select("id", "athlete_id", "extract_id", "reason")
+    # Declared, as there may be no suspect row and so no file.
+    return spark.read.schema("id BIGINT, athlete_id BIGINT, extract_id BIGINT, reason STRING").parquet(f"{out}/quarantine")
 
 
 def dedupe_listing_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,23 +166,27 @@ def rounded_averages(spark: SparkSession, data_dir: str) -> DataFrame:
         "sport_type", "n_rows", *[f"avg_{c}" for c in rep.AVERAGED_COLUMNS])
 
 
-def raw_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the landing job into the processed zone; return processed activities."""
+def _processed_zone(spark: SparkSession, data_dir: str) -> str:
+    """Run the landing job into a zone of its own, so that no earlier run's rows are read with it."""
     loaded = jobs.require_inputs({
         "activities": lambda: _t(spark, data_dir, "activities"),
         "totals_docs": lambda: _t(spark, data_dir, "totals_docs"),
         "fetch_log": lambda: _t(spark, data_dir, "fetch_log"),
     })
-    zone = job_dir(spark, "processed", data_dir)
+    zone = run_dir(spark, "processed")
     jobs.raw_to_processed(loaded["activities"], loaded["fetch_log"], loaded["totals_docs"], zone)
+    return zone
+
+
+def raw_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the landing job into the processed zone; return processed activities."""
+    zone = _processed_zone(spark, data_dir)
     return jobs.read_processed_activities(spark, zone).select(*act.PROCESSED_ACTIVITY_COLUMNS)
 
 
 def processed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land processed rows, then report on current listings; return the written report."""
-    raw_to_processed(spark, data_dir)
-    zone = job_dir(spark, "processed", data_dir)
-    return jobs.processed_to_report(spark, zone, job_dir(spark, "report_json", data_dir))
+    return jobs.processed_to_report(spark, _processed_zone(spark, data_dir), job_dir(spark, "report_json", data_dir))
 
 
 def export_report_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +197,7 @@ def export_report_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land activities per extract as JSON Lines and read them back unchanged."""
-    zone = job_dir(spark, "raw_zone", data_dir)
+    zone = run_dir(spark, "raw_zone")
     return jobs.land_raw_zone(_t(spark, data_dir, "activities"), zone)
 
 
@@ -229,67 +240,67 @@ def merge_current_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_distance_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly volume per athlete and sport type from current activities."""
-    return ana.weekly_distance(_current(spark, data_dir))
+    return ana.weekly_distance(_current(spark, data_dir, "sport_type", "start_date_local", "distance", "moving_time", "total_elevation_gain"))
 
 
 def monthly_totals_by_sport_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per sport type across athletes."""
-    return ana.monthly_totals(_current(spark, data_dir))
+    return ana.monthly_totals(_current(spark, data_dir, "sport_type", "start_date_local", "distance", "moving_time"))
 
 
 def rolling_28_day_run_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every current run, the athlete's run miles over the preceding 28 days."""
-    return ana.rolling_run_distance(_current(spark, data_dir), 28)
+    return ana.rolling_run_distance(_current(spark, data_dir, "sport_type", "start_date", "distance"), 28)
 
 
 def personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest run and fastest 5 km+ pace per athlete."""
-    return ana.personal_bests(_current(spark, data_dir))
+    return ana.personal_bests(_current(spark, data_dir, "sport_type", "distance", "moving_time"))
 
 
 def run_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest streak of consecutive local run days per athlete."""
-    return ana.run_streaks(_current(spark, data_dir))
+    return ana.run_streaks(_current(spark, data_dir, "sport_type", "start_date_local"))
 
 
 def heart_rate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current runs per athlete and heart-rate band."""
-    return ana.heart_rate_bands(_current(spark, data_dir))
+    return ana.heart_rate_bands(_current(spark, data_dir, "sport_type", "moving_time", "average_heartrate"))
 
 
 def pace_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs per half-minute pace bucket."""
-    return ana.pace_histogram(_current(spark, data_dir))
+    return ana.pace_histogram(_current(spark, data_dir, "sport_type", "distance", "moving_time"))
 
 
 def elevation_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten athletes who climbed most."""
-    return ana.elevation_top(_current(spark, data_dir), 10)
+    return ana.elevation_top(_current(spark, data_dir, "total_elevation_gain"), 10)
 
 
 def multisport_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-to-back activities grouped into sessions with a 30-minute gap."""
-    return ana.multisport_sessions(_current(spark, data_dir), 30)
+    return ana.multisport_sessions(_current(spark, data_dir, "sport_type", "start_date", "elapsed_time"), 30)
 
 
 def training_load_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily load, fitness and fatigue per athlete."""
-    return ana.training_load(_current(spark, data_dir))
+    return ana.training_load(_current(spark, data_dir, "start_date_local", "moving_time"))
 
 
 def approx_pace_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile pace per athlete."""
-    return ana.approx_pace_quantiles(_current(spark, data_dir))
+    return ana.approx_pace_quantiles(_current(spark, data_dir, "sport_type", "distance", "moving_time"))
 
 
 def approx_weekly_active_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct active athletes per week."""
-    return ana.approx_weekly_active_athletes(_current(spark, data_dir))
+    return ana.approx_weekly_active_athletes(_current(spark, data_dir, "start_date_local"))
 
 
 def overlapping_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of an athlete's current activities whose time spans overlap."""
-    return ovl.overlapping_activities(_current(spark, data_dir))
+    return ovl.overlapping_activities(_current(spark, data_dir, "start_date", "elapsed_time"))
 
 
 # --- athletes, clubs, gear ----------------------------------------------------------------
@@ -301,17 +312,20 @@ def athlete_profile_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def athlete_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile fields beside current activity counts and distance."""
-    return ath.athlete_summary(_t(spark, data_dir, "athletes"), _current(spark, data_dir))
+    return ath.athlete_summary(_t(spark, data_dir, "athletes"),
+        _current(spark, data_dir, "sport_type", "start_date", "distance"))
 
 
 def gear_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance per shoe and bike beside the profile's own figure."""
-    return ath.gear_mileage(_t(spark, data_dir, "athletes"), _current(spark, data_dir))
+    return ath.gear_mileage(_t(spark, data_dir, "athletes"),
+        _current(spark, data_dir, "gear_id", "distance"))
 
 
 def club_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members and their current activities per club."""
-    return ath.club_activity_summary(_t(spark, data_dir, "athletes"), _current(spark, data_dir))
+    return ath.club_activity_summary(_t(spark, data_dir, "athletes"),
+        _current(spark, data_dir, "sport_type", "distance"))
 
 
 def club_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,7 +385,8 @@ def totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams -----------------------------------------------------------------------------
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return streams.file_stream(spark, data_dir, TABLE_DDL[name], fmt="parquet", glob=f"{name}.parquet")
+    # As a pattern that fits only the table's own name, the path may be a file or a folder of part files.
+    return streams.file_stream(spark, f"{table_path(data_dir, name)[:-1]}[t]", TABLE_DDL[name], fmt="parquet", glob=None)
 
 
 def _run(query) -> None:
@@ -425,9 +440,10 @@ def stream_daily_run_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-run report per extract, computed as listings arrive."""
     run = run_dir(spark, "incremental_summary")
+    landed = [_table_stream(spark, data_dir, name).select("extract_id") for name in ("activities", "fetch_log")]
     _run(streams.start_incremental_summary(
-        _table_stream(spark, data_dir, "activities"), _t(spark, data_dir, "activities"),
-        _t(spark, data_dir, "fetch_log"), f"{run}/reports", f"{run}/checkpoint"))
+        landed[0].unionByName(landed[1]), lambda: _t(spark, data_dir, "activities"),
+        lambda: _t(spark, data_dir, "fetch_log"), f"{run}/reports", f"{run}/checkpoint"))
     return jobs.read_report(spark, f"{run}/reports", "extract_id BIGINT").select(
         "extract_id", *[n for n, _ in rep.REPORT_COLUMNS])
 
@@ -436,24 +452,24 @@ def incremental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heartrate_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart-rate model error on later runs against the training mean."""
-    return mdl.heartrate_model_quality(_current(spark, data_dir))
+    return mdl.heartrate_model_quality(_current(spark, data_dir, *mdl.ACTIVITY_COLUMNS))
 
 
 def sport_type_classifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sport-type classifier accuracy on later activities against the commonest type."""
-    return mdl.sport_type_classifier_quality(_current(spark, data_dir))
+    return mdl.sport_type_classifier_quality(_current(spark, data_dir, *mdl.ACTIVITY_COLUMNS))
 
 
 def predict_missing_heartrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted heart rate for current runs without a sensor."""
-    return mdl.predict_missing_heartrate(_current(spark, data_dir))
+    return mdl.predict_missing_heartrate(_current(spark, data_dir, *mdl.ACTIVITY_COLUMNS))
 
 
 def cluster_run_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current runs clustered into training types."""
-    return mdl.cluster_run_profiles(_current(spark, data_dir))
+    return mdl.cluster_run_profiles(_current(spark, data_dir, *mdl.ACTIVITY_COLUMNS))
 
 
 def forecast_weekly_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's run miles per athlete from recent weekly volume."""
-    return mdl.forecast_weekly_distance(_current(spark, data_dir))
+    return mdl.forecast_weekly_distance(_current(spark, data_dir, "sport_type", "start_date_local", "distance", "extracted_at"))

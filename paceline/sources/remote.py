@@ -70,21 +70,8 @@ class SystemClock:
         if seconds > 0:
             time.sleep(seconds)
 
-
-class VirtualClock:
-    """A clock that advances instead of sleeping (for replays and tests)."""
-
-    def __init__(self, start: float, step: float = 0.0):
-        self.t = start
-        self.step = step
-
-    def now(self) -> float:
-        self.t += self.step
-        return self.t
-
-    def sleep(self, seconds: float) -> None:
-        if seconds > 0:
-            self.t += seconds
+    def not_before(self, instant: float) -> None:
+        """Real time has passed the requests of earlier stages already."""
 
 
 class Pacer:
@@ -176,8 +163,8 @@ def _run_requests(rows: DataFrame, plan, transport_factory, budget: Budget, cloc
         transport = transport_factory()
         sent, last_at = carried.get(worker, (0, None))
         clock = clock_factory(worker)
-        if last_at is not None and isinstance(clock, VirtualClock):
-            clock.t = max(clock.t, last_at)
+        if last_at is not None:
+            clock.not_before(last_at)
         pacer = Pacer(budget, clock, sent)
         out: list[dict] = []
         for pdf in batches:

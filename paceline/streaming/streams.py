@@ -22,6 +22,8 @@ disk rather than the executor heap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +40,11 @@ from paceline.sources.zones import JSON_OPTIONS
 
 
 def file_stream(spark: SparkSession, folder: str, ddl: str, fmt: str = "json",
-                glob: str = "*.json", max_files: int | None = None) -> DataFrame:
-    """A streaming DataFrame over files landing in ``folder``, matching ``glob``."""
-    reader = (spark.readStream.schema(struct_type(ddl)).format(fmt)
-              .option("pathGlobFilter", glob))
+                glob: str | None = "*.json", max_files: int | None = None) -> DataFrame:
+    """A streaming DataFrame over files landing in ``folder``, matching ``glob`` (all files without one)."""
+    reader = spark.readStream.schema(struct_type(ddl)).format(fmt)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if fmt == "json":
         reader = reader.options(**JSON_OPTIONS)
     if max_files:
@@ -179,27 +182,30 @@ def read_first_appearances(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_daily_run_distance(spark: SparkSession, out_dir: str) -> DataFrame:
     """Runs and miles per athlete and UTC day, summed over all emitted batches."""
-    return (spark.read.parquet(f"{out_dir}/daily").groupBy("athlete_id", "day")
+    declared = "athlete_id BIGINT, day DATE, n_runs BIGINT, miles DOUBLE"  # a stream without runs writes no file
+    return (spark.read.schema(declared).parquet(f"{out_dir}/daily").groupBy("athlete_id", "day")
             .agg(F.sum("n_runs").cast("bigint").alias("n_runs"), F.sum("miles").alias("miles")))
 
 
-def start_incremental_summary(stream: DataFrame, activities: DataFrame, fetch_log: DataFrame,
+def start_incremental_summary(stream: DataFrame, activities: Callable[[], DataFrame],
+                              fetch_log: Callable[[], DataFrame],
                               report_dir: str, checkpoint: str, available_now: bool = True,
                               interval: str = "1 minute") -> StreamingQuery:
     """The long-run report once per extract, as that extract's listings land.
 
-    Each micro-batch names the extracts it touched; for those extracts the
-    report is computed over every landed row of their complete listings
-    (``activities`` and ``fetch_log`` are the landed datasets, read when the
-    batch runs) and written to ``report_dir/extract_id=<n>``, replacing only
+    The stream carries the ``extract_id`` of every landed activity and logged
+    request, so a log that lands late and a listing without activities count
+    too. For the extracts a micro-batch touched the report is computed over every
+    landed row of their complete listings (``activities`` and ``fetch_log`` open
+    the landed datasets anew for each batch, with the files landed since) and written to ``report_dir/extract_id=<n>``, replacing only
     those folders. Reprocessing an extract therefore recomputes it instead of
     counting it twice, and later extracts never touch earlier folders.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("extract_id").distinct()
-        log = join_small(fetch_log, touched, ["extract_id"], "left_semi")
+        log = join_small(fetch_log(), touched, ["extract_id"], "left_semi")
         complete = complete_listing_keys(log)
-        rows = join_small(join_small(activities, touched, ["extract_id"], "left_semi"),
+        rows = join_small(join_small(activities(), touched, ["extract_id"], "left_semi"),
                           complete, LISTING_KEYS, "left_semi")
         report = long_run_summary(convert_activities(rows), by=("extract_id",))
         extracts = complete.select("extract_id").distinct()

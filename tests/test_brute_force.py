@@ -148,8 +148,7 @@ def test_forecast_weekly_distance_brute_force(spark, sf01):
         WHERE sport_type IN ('Run', 'TrailRun', 'VirtualRun')""").fetchall()
     assert set(got) == set(ext)
     for a, at in ext.items():
-        d = at.astimezone(dt.timezone.utc).date()
-        target = d - dt.timedelta(days=d.weekday()) + dt.timedelta(days=7)
+        target = at.astimezone(dt.timezone.utc).date()
         lo = target - dt.timedelta(days=28)
         total = sum((dist or 0.0) / 1609.34 for b, day, dist in runs if b == a and lo <= day < target)
         assert got[a].week_start == target

@@ -9,8 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from paceline.operators import activities as act
 from paceline.operators.listings import current_activities
-from paceline.plans import current_table, jobs
+from paceline.plans import current_table, jobs, queries
 from paceline.schemas import ACTIVITIES_DDL, FETCH_LOG_DDL, TABLE_DDL
 from paceline.sources import zones
 from paceline.sources.tables import read_table
@@ -120,8 +121,8 @@ def test_incremental_summary_second_extract_leaves_first(spark, sf001):
 
     def run():
         source = streams.file_stream(spark, land, ddl, fmt="parquet", glob="*.parquet")
-        landed = spark.read.parquet(land).drop("batch")
-        _run(streams.start_incremental_summary(source, landed, log, reports, ck))
+        _run(streams.start_incremental_summary(
+            source.select("extract_id"), lambda: spark.read.parquet(land).drop("batch"), lambda: log, reports, ck))
         return {r.extract_id: tuple(r) for r in jobs.read_report(spark, reports, "extract_id BIGINT").collect()}
 
     early = run()
@@ -198,3 +199,23 @@ def test_load_status_reports_a_failed_dataset(spark, sf001):
     extracts = {r.extract_id for r in status}
     assert all(by[(e, "comments")].status == "missing" for e in extracts)
     assert any(by[(e, "activities")].rows > 0 for e in extracts)
+
+
+def test_streams_read_tables_of_part_files(spark, sf001):
+    land = _fresh()
+    for name in ("activities", "comments", "fetch_log"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(f"{land}/{name}.parquet")
+    for query in (queries.stream_fetch_errors, queries.stream_comment_counts, queries.stream_dedupe_activities,
+                  queries.incremental_summary):
+        whole, parts = (sorted(map(str, query(spark, folder).collect())) for folder in (sf001, land))
+        assert len(parts) == len(whole) > 0
+    assert sorted(queries.stream_fetch_errors(spark, land).collect()) == sorted(queries.stream_fetch_errors(spark, sf001).collect())
+
+
+def test_stream_without_runs_and_clean_activities(spark, sf001):
+    land = _fresh()
+    clean = act.clean_activities(read_table(spark, sf001, "activities")).where("sport_type not like '%Run%'")
+    clean.write.parquet(f"{land}/activities.parquet")
+    read_table(spark, sf001, "fetch_log").write.parquet(f"{land}/fetch_log.parquet")
+    assert queries.stream_daily_run_distance(spark, land).count() == 0
+    assert queries.quarantine_suspect_activities(spark, land).count() == 0

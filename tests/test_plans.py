@@ -6,6 +6,7 @@ from paceline.operators.activities import convert_activities
 from paceline.operators.analytics import multisport_sessions
 from paceline.operators.listings import current_activities, listing_positions
 from paceline.operators.reports import long_run_summary
+from paceline.plans import queries
 from paceline.sources.tables import read_table
 
 
@@ -47,3 +48,9 @@ def test_first_n_limits_rows_before_the_shuffle(spark, sf001):
 
     plan = _plan(first_n_activities(read_table(spark, sf001, "activities"), 100))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_pace_histogram_reads_its_own_columns_only(spark, sf001):
+    plan = queries.pace_histogram(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    read = next(line for line in plan.splitlines() if "FileScan" in line and "moving_time" in line)
+    assert "average_speed" not in read and "name" not in read.split("ReadSchema")[1]

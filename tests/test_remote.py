@@ -7,6 +7,25 @@ import json
 from paceline.sources import remote
 
 
+class VirtualClock:
+    """A clock that advances instead of sleeping (made up for the tests)."""
+
+    def __init__(self, start: float, step: float = 0.0):
+        self.t = start
+        self.step = step
+
+    def now(self) -> float:
+        self.t += self.step
+        return self.t
+
+    def sleep(self, seconds: float) -> None:
+        if seconds > 0:
+            self.t += seconds
+
+    def not_before(self, instant: float) -> None:
+        self.t = max(self.t, instant)
+
+
 class FakeService:
     """A made-up service for the test: listings of given sizes, optional failing pages."""
 
@@ -29,7 +48,7 @@ class FakeService:
 
 
 def _clock(worker):
-    return remote.VirtualClock(start=1000.0, step=0.0)
+    return VirtualClock(start=1000.0, step=0.0)
 
 
 def test_paging_stops_on_empty_page_and_keeps_pages_before_an_error(spark):
