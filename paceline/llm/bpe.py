@@ -42,7 +42,7 @@ def byte_characters() -> dict[int, str]:
 class WordEncoder:
     """Encoder of a vocabulary with word ends, built from its JSON description."""
 
-    def __init__(self, description: str, remembered: int = 250_000) -> None:
+    def __init__(self, description: str, remembered: int = 200_000) -> None:
         import ahocorasick
         from tokenizers import Tokenizer
 
@@ -78,10 +78,11 @@ class WordEncoder:
         self.automaton.make_automaton()
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # what was known before it got too much
 
     def may_follow(self, left: int, right: int) -> bool:
         """True if the encoder leaves these two tokens side by side."""
-        if len(self.compatible) > 2 * self.remembered:
+        if len(self.compatible) > 3 * self.remembered:
             self.compatible.clear()
         answer = self.compatible[left << 32 | right] = self._stays_apart(left, right)
         return answer
@@ -140,6 +141,12 @@ class WordEncoder:
 
     def chunk(self, text: str) -> bytes:
         """Ids of one chunk (little-endian, 32 bits each), remembered for its next use."""
+        if len(self.known) >= self.remembered:
+            self.older, self.known = self.known, {}
+        found = self.older.get(text)
+        if found is not None:
+            self.known[text] = found
+            return found
         ids: list[int] = []
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.special:
@@ -147,8 +154,6 @@ class WordEncoder:
             else:
                 for word in self._words(part):
                     ids += self.encode_word(word)
-        if len(self.known) >= self.remembered:
-            self.known.clear()
         found = self.known[text] = b"".join(map(self.id_bytes.__getitem__, ids))
         return found
 
