@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.operators.joins import join_small
-from paceline.operators.ordered import prefix_scan
+from paceline.operators.ordered import number_rows
 
 LISTING_KEYS = ["athlete_id", "extract_id"]
 
@@ -131,12 +131,10 @@ def listing_positions(activities: DataFrame) -> DataFrame:
     """Number the rows of every listing in listing order, 1-based.
 
     Repeated rows take consecutive positions. Columns: athlete_id, extract_id,
-    seq, id, start_date. Uses the range-partitioned prefix scan, so one very
-    long listing is numbered by several tasks rather than one.
+    seq, id, start_date. One very long listing is numbered by several tasks.
     """
     rows = activities.select(*LISTING_KEYS, "id", "start_date")
-    numbered = prefix_scan(rows, LISTING_KEYS, listing_order(), "count", out_col="seq")
-    return numbered.select(*LISTING_KEYS, "seq", "id", "start_date")
+    return number_rows(rows, LISTING_KEYS, listing_order(), "seq").select(*LISTING_KEYS, "seq", "id", "start_date")
 
 
 def first_n_activities(activities: DataFrame, n: int = 100) -> DataFrame:

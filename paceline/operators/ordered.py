@@ -1,136 +1,45 @@
-"""Prefix computations over ordered groups that stay balanced when one group is huge.
+"""Row numbers in ordered groups that stay balanced when one group is huge.
 
 A window partitioned by a key sends each key's rows to one task, so a key
 holding a large share of the data (one very active account, one busy worker)
-becomes one oversized task. ``prefix_scan`` instead range-partitions the rows
-by (group keys, order keys): a hot group is split into consecutive slices over
-several partitions, each partition is sorted, and one ordered pandas pass per
-partition computes the prefix within the partition (row count or running
-maximum), carrying state across Arrow batches. The only cross-partition fix
-concerns the first group of each partition, which may continue from earlier
-partitions: per-partition boundary summaries (one row per partition and
-boundary group) are combined with a window over at most a few rows per
-partition, and the resulting carries (at most one row per partition, a size
-bounded by the partition count) are broadcast back. No step holds a whole
-group in one task. The scanned rows are checkpointed, which also cuts the
-lineage of long pipelines built from several scans.
+becomes one oversized task. ``number_rows`` range-partitions the rows by
+(group keys, order keys) first: a huge group falls into consecutive slices, each
+slice is numbered by an ordinary window, and every slice adds the number of the
+group's rows in the slices before it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paceline.session import work_root
 
-PID = "__pid"
-LOCAL = "__local"
+SLICE = "__slice"
 
 
-def prefix_scan(df: DataFrame, group_cols: list[str], order: list[Column], op: str,
-                value_col: str | None = None, out_col: str = "prefix",
-                inclusive: bool = True, partitions: int | None = None,
-                presorted: bool = False) -> DataFrame:
-    """Add ``out_col``: the prefix over each group's rows in ``order``.
+def number_rows(df: DataFrame, group_cols: list[str], order: list[Column], out_col: str = "n",
+                slices: int | None = None) -> DataFrame:
+    """Add ``out_col``: the 1-based position of each row in its group, in ``order``.
 
-    ``op='count'`` gives the 1-based position of the row (``inclusive``) or
-    the number of earlier rows; ``op='max'`` gives the maximum of
-    ``value_col`` (a bigint within +-2^53, such as microsecond times) over the
-    rows up to and including the row (``inclusive``) or over the earlier rows
-    only (null for the first).
-    Rows equal in every order key take consecutive positions in an
-    unspecified order. ``presorted`` skips the range partitioning when ``df``
-    is the output of another ``prefix_scan`` with the same groups and order
-    (row-wise steps in between keep its partitions and row order).
+    Rows equal in every order key take consecutive positions in an unspecified
+    order. ``slices`` defaults to the session's shuffle partitions.
     """
-    if op not in ("count", "max"):
-        raise ValueError("op must be 'count' or 'max'")
-    if op == "max" and not value_col:
-        raise ValueError("op 'max' needs value_col")
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in group_cols]
-    ranged = df if presorted else (df.repartitionByRange(n, *keys, *order)
-                                   .sortWithinPartitions(*keys, *order))
-    ranged = ranged.withColumn(PID, F.spark_partition_id())
-    out_type = T.LongType()
-    schema = T.StructType(list(ranged.schema.fields) + [T.StructField(LOCAL, out_type)])
-    gcols = list(group_cols)
-
-    def local_prefix(batches):
-        import numpy as np_
-        import pandas as pd_
-
-        carry_key, carry_val = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            key = pd_.MultiIndex.from_frame(pdf[gcols]) if len(gcols) > 1 else pd_.Index(pdf[gcols[0]])
-            new_group = np_.r_[True, ~(key[1:] == key[:-1])] if len(pdf) > 1 else np_.array([True])
-            seg = np_.cumsum(new_group) - 1
-            frame = pd_.DataFrame({"seg": seg})
-            if op == "count":
-                local = frame.groupby("seg").cumcount().to_numpy().astype("int64") + 1
-                if carry_key is not None and key[0] == carry_key:
-                    local[seg == 0] += carry_val
-                values = local if inclusive else local - 1
-                last_val = int(local[-1])
-            else:
-                v = pdf[value_col].astype("float64")
-                frame["v"] = v.to_numpy()
-                # cummax leaves nulls in place; carry the running maximum over them.
-                frame["r"] = frame.groupby("seg")["v"].cummax()
-                running = frame.groupby("seg")["r"].ffill().to_numpy()
-                if carry_key is not None and key[0] == carry_key and carry_val is not None:
-                    first = seg == 0
-                    running[first] = np_.fmax(running[first], carry_val)
-                if inclusive:
-                    values = running
-                else:
-                    shifted = np_.r_[np_.nan, running[:-1]]
-                    shifted[new_group] = np_.nan
-                    if carry_key is not None and key[0] == carry_key and carry_val is not None:
-                        shifted[0] = carry_val
-                    values = shifted
-                last_val = running[-1]
-            carry_key = key[-1]
-            carry_val = last_val
-            out = pdf.copy()
-            out[LOCAL] = pd_.array(np_.where(np_.isnan(values.astype("float64")), None,
-                                             values).tolist(), dtype="Int64")
-            yield out
-
-    # The scanned rows are checkpointed once (shared checkpoint folder): the row
-    # branch and the summary branch below then read the same partitions, so
-    # partition ids agree whatever the plan, and the pandas pass runs once.
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The slices are checkpointed (shared folder): the numbering and the counts
+    # below must see the same ones, also after an executor is lost.
     work_root(spark)
-    local = ranged.mapInPandas(local_prefix, schema).checkpoint(eager=True)
-    # Boundary summaries: per partition, its first and last group with the
-    # group's total (count) or maximum in that partition.
-    if op == "count":
-        part_val = F.count(F.lit(1))
-    else:
-        part_val = F.max(F.col(value_col))
-    per_part = local.groupBy(PID, *group_cols).agg(part_val.alias("__part_val"))
-    ends = per_part.groupBy(PID).agg(
-        F.min(F.struct(*group_cols)).alias("__first"), F.max(F.struct(*group_cols)).alias("__last"))
-    # Only the first and last group of a partition can meet another partition.
-    boundary = per_part.join(F.broadcast(ends), PID).where(
-        (F.struct(*group_cols) == F.col("__first")) | (F.struct(*group_cols) == F.col("__last"))
-    ).select(PID, *group_cols, "__part_val")
-    w = Window.partitionBy(*group_cols).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
-    agg_prev = F.sum("__part_val") if op == "count" else F.max("__part_val")
-    carries = (boundary.withColumn("__carry", agg_prev.over(w))
-               .where(F.col("__carry").isNotNull()).select(PID, *group_cols, "__carry"))
-    # At most one carry per partition (its first group): bounded by the partition count.
-    joined = local.join(F.broadcast(carries), [PID, *group_cols], "left")
-    if op == "count":
-        value = F.col(LOCAL) + F.coalesce(F.col("__carry"), F.lit(0))
-    elif inclusive:
-        value = F.greatest(F.col(LOCAL), F.col("__carry"))
-    else:
-        # Exclusive maximum: the first row of a continuing group sees only the carry;
-        # later rows of it already include the carry-free local maximum, so merge both.
-        value = F.greatest(F.col(LOCAL), F.col("__carry"))
-    return joined.withColumn(out_col, value.cast("bigint")).drop(PID, LOCAL, "__carry")
+    sliced = (df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order)
+              .withColumn(SLICE, F.spark_partition_id()).checkpoint())
+    within = Window.partitionBy(SLICE, *group_cols).orderBy(*order)
+    before = Window.partitionBy(*group_cols).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sliced.groupBy(SLICE, *group_cols).agg(F.count(F.lit(1)).alias("__rows"))
+               .select(SLICE, *group_cols, F.sum("__rows").over(before).alias("__before"))
+               .where(F.col("__before").isNotNull()))
+    # Only the first group of a slice can continue an earlier one, so there are
+    # fewer offsets than slices and they are safe to broadcast.
+    return (sliced.withColumn(out_col, F.row_number().over(within))
+            .join(F.broadcast(offsets), [SLICE, *group_cols], "left")
+            .withColumn(out_col, (F.col(out_col) + F.coalesce("__before", F.lit(0))).cast("bigint"))
+            .drop(SLICE, "__before"))

@@ -1,20 +1,16 @@
-"""A persistent current-activities table maintained by upserting complete listings.
+"""A persistent current-activities table maintained by applying complete listings.
 
 Each complete listing replaces its athlete's set of activities: new ids are
-inserted, changed ids updated, ids the listing lacks deleted. Listings older
-than the athlete's current one, and incomplete listings, change nothing, so
-applying the same listings again is a no-op.
-
-Storage: every apply writes a new version folder ``v=<n>`` holding ``rows``
-(one row per id, Parquet) and ``athletes`` (the extract_id each athlete's
-rows come from, so an empty listing is remembered), then appends a commit
-record to ``_commits``. Readers take the newest committed version, so a
-failed apply is never visible, and a version being read is never rewritten.
-Old versions stay until removed by retention outside this job.
-
-An apply is one join of the incoming rows with the per-athlete extract table
-(one row per athlete) and one anti join of the previous rows with the
-replaced athletes; it shuffles the table once, by athlete.
+inserted, changed ids updated, ids the listing lacks deleted. Incomplete
+listings, and listings no newer than the one an athlete has, change nothing.
+
+Storage: an apply writes one version folder ``v=<n>`` with ``rows`` (only the
+listings it applied) and ``athletes`` (for every athlete, the extract and the version
+its rows come from, so an empty listing is remembered too), then appends a
+commit record to ``_commits``. Readers take the newest committed version and join
+the rows with ``athletes``, which hides replaced listings; a failed apply is never
+visible, and no committed file is rewritten. ``compact`` gathers the visible
+rows in one version, so that readers need the earlier folders no more.
 """
 
 from __future__ import annotations
@@ -24,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.operators.joins import join_small
-from paceline.operators.listings import LISTING_KEYS, complete_listing_keys, one_row_per_id
+from paceline.operators.listings import LISTING_KEYS, latest_complete_keys, one_row_per_id
 
 COMMITS = "_commits"
 COMMIT_SCHEMA = "version BIGINT, committed_at TIMESTAMP"
@@ -33,57 +29,67 @@ COMMIT_SCHEMA = "version BIGINT, committed_at TIMESTAMP"
 def latest_version(spark: SparkSession, table: str) -> int | None:
     """The newest committed version number, or None for a new table."""
     try:
-        row = spark.read.schema(COMMIT_SCHEMA).json(f"{table}/{COMMITS}").agg(
-            F.max("version")).first()
-    except AnalysisException:
-        return None
-    return None if row is None or row[0] is None else int(row[0])
+        return spark.read.schema(COMMIT_SCHEMA).json(f"{table}/{COMMITS}").agg(F.max("version")).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _athletes(spark: SparkSession, table: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{table}/v={version}/athletes")
 
 
 def read_current(spark: SparkSession, table: str, version: int | None = None) -> DataFrame | None:
-    """Rows of the newest (or the given) committed version."""
-    v = latest_version(spark, table) if version is None else version
-    if v is None:
+    """Rows of the newest (or the given) committed version; None for a new table."""
+    version = latest_version(spark, table) if version is None else version
+    if version is None:
         return None
-    return spark.read.parquet(f"{table}/v={v}/rows")
+    athletes = _athletes(spark, table, version)
+    live = [r.version for r in athletes.select("version").distinct().collect()]  # at most one per apply
+    rows = spark.read.parquet(*[f"{table}/v={v}/rows" for v in sorted(live) or [version]])
+    return join_small(rows, athletes.select(*LISTING_KEYS), LISTING_KEYS, "left_semi")
 
 
-def _read_athletes(spark: SparkSession, table: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{table}/v={version}/athletes")
+def _commit(rows: DataFrame, athletes: DataFrame, table: str, version: int) -> int:
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").parquet(f"{table}/v={version}/rows")
+    athletes.write.mode("overwrite").parquet(f"{table}/v={version}/athletes")
+    (spark.range(version, version + 1).select(F.col("id").alias("version"), F.current_timestamp().alias("committed_at"))
+     .write.mode("append").json(f"{table}/{COMMITS}"))
+    return version
 
 
-def apply_listings(activities: DataFrame, fetch_log: DataFrame, table: str) -> int:
-    """Upsert the complete listings found in ``activities`` into the table.
+def apply_listings(activities: DataFrame, fetch_log: DataFrame, table: str) -> int | None:
+    """Apply the complete listings found in ``activities``; return the table's version.
 
-    Returns the version written. For each athlete only its newest complete
-    listing in the batch matters; it replaces the athlete's rows when its
-    extract_id is not older than the one the table holds.
+    For each athlete only its newest complete listing matters, and only if it is
+    newer than the one the table holds. When there is none, nothing is written.
     """
     spark = activities.sparkSession
-    incoming = (complete_listing_keys(fetch_log).groupBy("athlete_id")
-                .agg(F.max("extract_id").alias("extract_id")))
+    newest = latest_complete_keys(fetch_log)
     previous = latest_version(spark, table)
+    version = (previous or 0) + 1
     if previous is None:
-        replaced = incoming
-        kept_rows = None
-        kept_athletes = None
+        applied = newest
+        athletes = applied.withColumn("version", F.lit(version))
     else:
-        held = _read_athletes(spark, table, previous).withColumnRenamed("extract_id", "held_extract_id")
-        replaced = incoming.join(held, "athlete_id", "left").where(
-            F.col("held_extract_id").isNull() | (F.col("extract_id") >= F.col("held_extract_id"))
-        ).select(*LISTING_KEYS)
-        kept_athletes = held.join(replaced, "athlete_id", "left_anti").select(
-            "athlete_id", F.col("held_extract_id").alias("extract_id"))
-        kept_rows = spark.read.parquet(f"{table}/v={previous}/rows").join(
-            replaced.select("athlete_id"), "athlete_id", "left_anti")
-    new_rows = one_row_per_id(join_small(activities, replaced, LISTING_KEYS, "left_semi"))
-    rows = new_rows if kept_rows is None else kept_rows.unionByName(new_rows)
-    athletes = replaced if kept_athletes is None else kept_athletes.unionByName(replaced)
-    version = 1 if previous is None else previous + 1
-    rows.write.mode("overwrite").parquet(f"{table}/v={version}/rows")
-    athletes.write.mode("overwrite").parquet(f"{table}/v={version}/athletes")
-    commit = spark.createDataFrame(
-        [(version,)], "version BIGINT").select(
-        "version", F.current_timestamp().alias("committed_at"))
-    commit.write.mode("append").json(f"{table}/{COMMITS}")
-    return version
+        held = _athletes(spark, table, previous)
+        applied = (newest.join(held.select("athlete_id", F.col("extract_id").alias("held")), "athlete_id", "left")
+                   .where("held IS NULL OR extract_id > held").select(*LISTING_KEYS))
+        if applied.isEmpty():
+            return previous
+        athletes = held.join(applied, "athlete_id", "left_anti").unionByName(
+            applied.withColumn("version", F.lit(version)))
+    rows = one_row_per_id(join_small(activities, applied, LISTING_KEYS, "left_semi"))
+    return _commit(rows, athletes, table, version)
+
+
+def compact(spark: SparkSession, table: str) -> int | None:
+    """Write the visible rows as one new version and return it; None for a new table."""
+    previous = latest_version(spark, table)
+    if previous is None:
+        return None
+    version = previous + 1
+    athletes = _athletes(spark, table, previous).withColumn("version", F.lit(version))
+    return _commit(read_current(spark, table, previous), athletes, table, version)

@@ -231,7 +231,7 @@ def athlete_ytd_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_current_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert complete listings into the persistent current table; return its rows."""
-    table = job_dir(spark, "current_activities", data_dir)
+    table = run_dir(spark, "current_activities")
     current_table.apply_listings(_t(spark, data_dir, "activities"), _t(spark, data_dir, "fetch_log"), table)
     return current_table.read_current(spark, table).select(
         "id", "athlete_id", "extract_id", "name", "type", "sport_type", "start_date", "distance",

@@ -43,15 +43,14 @@ def write_json(df: DataFrame, path: str, partition_by: str | None = "extract_id"
     ``df`` (dynamic partition overwrite); ``replace='all'`` replaces the
     folder's contents. ``keep_nulls`` writes null fields explicitly.
 
-    A partitioned write first hash-partitions the rows by the partition
-    column and ``cluster_by`` (athlete): a large extract is spread over many
-    tasks, adaptive execution sizes the partitions from the data (so a small
-    dataset is written by a few tasks, as a few files), rows are clustered by
-    athlete within files, and the writer needs no extra sort.
+    A partitioned write first gathers the rows by the partition column and
+    ``cluster_by`` (athlete). Adaptive execution evens the partitions out from
+    their real sizes: small ones are written together, as a few files, and one
+    that a very long listing fills is split over several tasks.
     """
     if partition_by:
         keys = [partition_by] + [c for c in cluster_by if c in df.columns]
-        df = df.repartition(*keys).sortWithinPartitions(*keys)
+        df = df.hint("rebalance", *keys).sortWithinPartitions(*keys)
     writer = df.write.mode("overwrite").options(**JSON_OPTIONS)
     writer = writer.option("ignoreNullFields", str(not keep_nulls).lower())
     if partition_by:

@@ -24,7 +24,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +32,7 @@ from paceline.functions.units import miles, utc_date
 from paceline.operators.activities import convert_activities, processed_columns
 from paceline.operators.analytics import ALL_RUNS
 from paceline.operators.joins import join_small
-from paceline.operators.listings import COPY_ORDER, LISTING_KEYS, complete_listing_keys
+from paceline.operators.listings import LISTING_KEYS, complete_listing_keys
 from paceline.operators.reports import REPORT_COLUMNS, long_run_summary
 from paceline.schemas import struct_type
 from paceline.sources.zones import JSON_OPTIONS
@@ -124,58 +123,52 @@ def start_fetch_errors(stream: DataFrame, out_dir: str, checkpoint: str,
     return _trigger(writer, available_now, interval).start()
 
 
-FIRST_COLUMNS = ["id", "athlete_id", "extract_id", "start_date", "sport_type", "name", "distance"]
-
-
-def _read_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.where(F.col("batch_id") < before)
+FIRST_COLUMNS = ["start_date", "athlete_id", "sport_type", "name", "distance"]
 
 
 def start_first_appearances(stream: DataFrame, out_dir: str, checkpoint: str,
                             available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Emit each activity id once, with the row of the first extract that lands it.
-
-    Within a batch the row with the smallest extract_id wins (among copies in
-    that extract, the one first in ``listings.COPY_ORDER``); ids emitted by an
-    earlier batch are dropped by an anti join with the emitted output, which is
-    the query's state. Each batch writes ``first/batch_id=<n>`` and its run
-    increments ``daily/batch_id=<n>`` (runs per athlete and UTC day), both
-    replaced when a batch is retried, so output is exactly once.
+    """Emit each activity id once, with a row of the first extract that lands it.
+
+    The state store holds every id seen, with the time of the batch that saw it
+    first; a batch emits only the ids first seen at its own time. That time is part
+    of the checkpoint, so a retried batch emits the same ids again and replaces
+    what it had written. Of the rows a batch has for an id, the one with the
+    smallest extract_id counts. Each batch writes ``first/batch_id=<n>`` and its runs per
+    athlete and UTC day, ``daily/batch_id=<n>``.
     """
     spark = stream.sparkSession
-    first_path, daily_path = f"{out_dir}/first", f"{out_dir}/daily"
+    first = F.min(F.struct("extract_id", *FIRST_COLUMNS)).alias("first")
+    seen = (stream.withColumn("batch_at", F.current_timestamp()).groupBy("id")
+            .agg(first, F.min("batch_at").alias("seen_at")))
+    new = seen.where(F.col("seen_at") == F.current_timestamp()).select("id", "first.*")
 
-    order_cols = [c for c in COPY_ORDER if c in stream.columns]
+    def write(rows: DataFrame, batch_id: int, path: str) -> None:
+        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(path))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cols = [c for c in FIRST_COLUMNS if c != "id"]
-        rank = F.struct((-F.col("extract_id")).alias("neg_extract"), *order_cols)
-        firsts = batch.groupBy("id").agg(
-            F.max_by(F.struct(*cols), rank).alias("r")).select("id", "r.*")
-        seen = _read_batches(spark, first_path, batch_id)
-        new = firsts if seen is None else firsts.join(seen.select("id"), "id", "left_anti")
-        (new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(first_path))
-        emitted = spark.read.parquet(first_path).where(F.col("batch_id") == batch_id)
+        write(batch, batch_id, f"{out_dir}/first")
+        emitted = _first_appearances(spark, out_dir).where(F.col("batch_id") == batch_id)
         daily = (emitted.where(F.col("sport_type").isin(*ALL_RUNS))
                  .groupBy("athlete_id", utc_date("start_date").alias("day"))
                  .agg(F.count(F.lit(1)).alias("n_runs"), F.sum(miles("distance")).alias("miles")))
-        (daily.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(daily_path))
+        write(daily, batch_id, f"{out_dir}/daily")
 
-    needed = list(dict.fromkeys(FIRST_COLUMNS + order_cols))
-    writer = stream.select(*needed).writeStream.option(
-        "checkpointLocation", checkpoint).foreachBatch(process)
+    writer = new.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, available_now, interval).start()
 
 
+def _first_appearances(spark: SparkSession, out_dir: str) -> DataFrame:
+    # Declared, as a batch that brings no new id writes no file.
+    declared = ("id BIGINT, extract_id BIGINT, start_date TIMESTAMP, athlete_id BIGINT, sport_type STRING, "
+                "name STRING, distance DOUBLE, batch_id BIGINT")
+    return spark.read.schema(declared).parquet(f"{out_dir}/first")
+
+
 def read_first_appearances(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every emitted first appearance."""
-    return spark.read.parquet(f"{out_dir}/first").select(
+    return _first_appearances(spark, out_dir).select(
         "id", "athlete_id", F.col("extract_id").alias("first_extract_id"),
         "start_date", "sport_type", "name")
 

@@ -219,3 +219,57 @@ def test_stream_without_runs_and_clean_activities(spark, sf001):
     read_table(spark, sf001, "fetch_log").write.parquet(f"{land}/fetch_log.parquet")
     assert queries.stream_daily_run_distance(spark, land).count() == 0
     assert queries.quarantine_suspect_activities(spark, land).count() == 0
+
+
+def test_current_table_writes_nothing_twice_and_compacts(spark, sf001):
+    acts, log = (read_table(spark, sf001, name) for name in ("activities", "fetch_log"))
+    table = _fresh()
+    first = current_table.apply_listings(acts.where("extract_id <= 5"), log.where("extract_id <= 5"), table)
+    assert current_table.apply_listings(acts.where("extract_id <= 5"), log.where("extract_id <= 5"), table) == first
+    assert sorted(os.listdir(table)) == ["_commits", "v=1"]
+    second = current_table.apply_listings(acts, log, table)
+    # The second version holds the newer listings alone.
+    assert spark.read.parquet(f"{table}/v={second}/rows").where("extract_id <= 5").isEmpty()
+    before = sorted(map(str, current_table.read_current(spark, table).collect()))
+    third = current_table.compact(spark, table)
+    after = current_table.read_current(spark, table)
+    assert sorted(map(str, after.collect())) == before
+    assert all(f"v={third}/" in path for path in after.inputFiles() if "/rows/" in path)
+
+
+def test_long_listing_is_written_by_several_tasks(spark, sf001):
+    one = read_table(spark, sf001, "activities").withColumns(
+        {"athlete_id": F.lit(7).cast("bigint"), "extract_id": F.lit(1).cast("bigint")})
+    land, path = f"{_fresh()}/landed", _fresh()
+    one.repartition(8).write.parquet(land)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "20k")
+    try:
+        zones.write_json(spark.read.parquet(land), path)
+    finally:
+        spark.conf.unset(size)
+    files = [f for f in os.listdir(f"{path}/extract_id=1") if f.endswith(".json")]
+    assert len(files) > 1
+    assert spark.read.json(path).count() == one.count()
+
+
+def test_first_appearances_survive_restart_and_second_landing(spark, sf001):
+    acts = read_table(spark, sf001, "activities")
+    land, out, ck = _fresh(), _fresh(), _fresh()
+
+    def run():
+        source = streams.file_stream(spark, land, ACTIVITIES_DDL, fmt="parquet", glob="*.parquet")
+        _run(streams.start_first_appearances(source, out, ck))
+        return (sorted(map(str, streams.read_first_appearances(spark, out).collect())),
+                {(r.athlete_id, r.day): (r.n_runs, round(r.miles or 0, 6))
+                 for r in streams.read_daily_run_distance(spark, out).collect()})
+
+    acts.where("extract_id <= 5").write.parquet(f"{land}/batch=1")
+    early = run()
+    assert run() == early
+    acts.where("extract_id > 5").write.parquet(f"{land}/batch=2")
+    ids, days = run()
+    assert set(early[0]) < set(ids) and len(ids) == acts.select("id").distinct().count()
+    want = {(r.athlete_id, r.day): (r.n_runs, round(r.miles or 0, 6))
+            for r in queries.stream_daily_run_distance(spark, sf001).collect()}
+    assert days == want

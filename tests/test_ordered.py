@@ -1,4 +1,4 @@
-"""The range-partitioned prefix scan equals window functions, including for a hot group."""
+"""Numbering by slices, sessions and rolling sums equal plain versions, also for a hot group."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paceline.operators.ordered import prefix_scan
+from paceline.operators.ordered import number_rows
 
 
 @pytest.fixture()
@@ -29,33 +29,12 @@ def _small_batches(spark):
     return old
 
 
-def test_count_matches_row_number(spark, skewed):
-    old = _small_batches(spark)
-    try:
-        order = [F.col("t").asc(), F.col("i").asc()]
-        got = prefix_scan(skewed, ["g"], order, "count", out_col="n", partitions=13)
-        w = Window.partitionBy("g").orderBy("t", "i")
-        want = skewed.withColumn("n", F.row_number().over(w))
-        assert sorted(map(tuple, got.select("g", "i", "n").collect())) == \
-            sorted(map(tuple, want.select("g", "i", "n").collect()))
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
-
-
-@pytest.mark.parametrize("inclusive", [True, False])
-def test_max_matches_running_window(spark, skewed, inclusive):
-    old = _small_batches(spark)
-    try:
-        order = [F.col("t").asc(), F.col("i").asc()]
-        got = prefix_scan(skewed, ["g"], order, "max", value_col="v", out_col="m",
-                          inclusive=inclusive, partitions=11)
-        end = 0 if inclusive else -1
-        w = Window.partitionBy("g").orderBy("t", "i").rowsBetween(Window.unboundedPreceding, end)
-        want = skewed.withColumn("m", F.max("v").over(w))
-        assert sorted(map(tuple, got.select("g", "i", "m").collect()), key=repr) == \
-            sorted(map(tuple, want.select("g", "i", "m").collect()), key=repr)
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+def test_numbers_match_row_number(skewed):
+    order = [F.col("t").asc(), F.col("i").asc()]
+    got = number_rows(skewed, ["g"], order, slices=13)
+    want = skewed.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(map(tuple, got.select("g", "i", "n").collect())) == \
+        sorted(map(tuple, want.select("g", "i", "n").collect()))
 
 
 def test_sessions_match_a_sequential_scan_under_skew(spark):
