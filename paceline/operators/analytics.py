@@ -386,3 +386,28 @@ def approx_weekly_active_athletes(current: DataFrame, rsd: float = 0.01) -> Data
     return (current.withColumn("week_start", week_start(local_date()))
             .groupBy("week_start").agg(
                 F.approx_count_distinct("athlete_id", rsd).alias("active_athletes")))
+
+
+def weekly_load_ratio(current: DataFrame) -> DataFrame:
+    """Each week's load against the mean of the four weeks ending with it.
+
+    Weeks without activities count, from the athlete's first week to the last.
+    A ratio needs four weeks; a spike, above 1.5, is decided on whole seconds.
+    """
+    weeks = current.groupBy("athlete_id", week_start(local_date()).alias("week_start")).agg(
+        F.sum("moving_time").alias("seconds"))
+    calendar = weeks.groupBy("athlete_id").agg(F.explode(F.sequence(
+        F.min("week_start"), F.max("week_start"), F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    # One row per athlete and week: the groups are bounded by the calendar.
+    by_athlete = Window.partitionBy("athlete_id").orderBy("week_start")
+    seconds = F.coalesce("seconds", F.lit(0))
+    rows = calendar.join(weeks, ["athlete_id", "week_start"], "left").select(
+        "athlete_id", "week_start", seconds.alias("acute"),
+        F.sum(seconds).over(by_athlete.rowsBetween(-3, 0)).alias("month"),
+        F.row_number().over(by_athlete).alias("week"))
+    known = (F.col("week") > 3) & (F.col("month") > 0)
+    return rows.select(
+        "athlete_id", "week_start", (F.col("acute") / 60.0).alias("acute_load"),
+        (F.col("month") / 240.0).alias("chronic_load"),
+        F.when(known, F.col("acute") * 4 / F.col("month")).alias("ratio"),
+        (known & (F.col("acute") * 8 > F.col("month") * 3)).alias("spike"))

@@ -118,3 +118,17 @@ def club_activity_summary(athletes: DataFrame, current: DataFrame) -> DataFrame:
     return names.join(sums, "club_id").select(
         "club_id", "club_name", F.col("members").cast("bigint"), "member_activities",
         "member_run_miles")
+
+
+def worn_shoes(athletes: DataFrame, current: DataFrame, threshold: float = 400.0) -> DataFrame:
+    """Shoes whose listed and profile miles together pass ``threshold``, retired ones included."""
+    shoes = (athletes.select("athlete_id", F.inline("shoes")).where("id IS NOT NULL")
+             .groupBy("athlete_id", F.col("id").alias("gear_id"))
+             .agg(F.min("name").alias("name"), F.max("retired").alias("retired"),
+                  F.coalesce(miles(F.max("distance")), F.lit(0.0)).alias("profile_miles")))
+    listed = current.groupBy("athlete_id", "gear_id").agg(F.sum(miles("distance")).alias("listed_miles"))
+    return (shoes.join(listed, ["athlete_id", "gear_id"], "left").select(
+        "athlete_id", "gear_id", "name", "retired",
+        F.coalesce("listed_miles", F.lit(0.0)).alias("listed_miles"), "profile_miles")
+        .withColumn("total_miles", F.col("listed_miles") + F.col("profile_miles"))
+        .where(F.col("total_miles") > threshold))

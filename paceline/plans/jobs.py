@@ -13,9 +13,9 @@ output untouched.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paceline.operators.activities import convert_activities
 from paceline.operators.joins import join_small
@@ -84,7 +84,7 @@ def raw_to_processed(activities: DataFrame, fetch_log: DataFrame, totals_docs: D
     try:
         zones.write_json(listings, paths["listings"], keep_nulls=True)
         rows = join_small(activities, listings.select(*LISTING_KEYS), LISTING_KEYS, "left_semi")
-        zones.write_json(convert_activities(rows), paths["activities"], keep_nulls=False)
+        zones.write_json(convert_activities(rows), paths["activities"], keep_nulls=True)
     finally:
         listings.unpersist()
     zones.write_json(convert_stats(parse_totals_docs(totals_docs)), paths["stats"], keep_nulls=False)
@@ -96,6 +96,21 @@ def read_processed_activities(spark: SparkSession, zone: str) -> DataFrame:
     return zones.read_json(spark, f"{zone.rstrip('/')}/activities", PROCESSED_ACTIVITIES_DDL)
 
 
+def read_all_processed_fields(spark: SparkSession, zone: str) -> DataFrame:
+    """Processed activities with every field their records hold.
+
+    Known fields have their declared types; the types of others are found in
+    the files, which costs one more pass over them.
+    """
+    path = f"{zone.rstrip('/')}/activities"
+    declared = struct_type(PROCESSED_ACTIVITIES_DDL).fields
+    names = {f.name for f in declared}
+    declared += [f for f in struct_type(ACTIVITIES_DDL).fields if f.name not in names]
+    names = {f.name for f in declared}
+    found = spark.read.json(path).schema.fields
+    return zones.read_json(spark, path, T.StructType(declared + [f for f in found if f.name not in names]))
+
+
 def read_processed_stats(spark: SparkSession, zone: str) -> DataFrame:
     """Processed totals records (times as text) with the declared schema."""
     ddl = TOTALS_RECORD_DDL.replace("moving_time BIGINT", "moving_time STRING").replace(
@@ -139,16 +154,18 @@ def processed_to_report(spark: SparkSession, zone: str, report_dir: str,
     return read_report(spark, report_dir, by_ddl).select(*report.columns)
 
 
+def report_on_path(spark: SparkSession, path: str, report_dir: str) -> DataFrame:
+    """The long-run report over the processed activities at any JSON ``path``.
+
+    The path may be a file or a folder, of one array or one record per line. The
+    report is written as JSON to ``report_dir`` and returned as read back.
+    """
+    rows = zones.read_json(spark, path, PROCESSED_ACTIVITIES_DDL, zones.has_multiline_documents(spark, path))
+    zones.write_json(long_run_summary(rows).coalesce(1), report_dir, partition_by=None)
+    return read_report(spark, report_dir)
+
+
 def export_report_parquet(report: DataFrame, path: str) -> DataFrame:
     """Write the report as Parquet, replacing the previous version; read it back."""
     report.coalesce(1).write.mode("overwrite").parquet(path)
     return report.sparkSession.read.parquet(path)
-
-
-def input_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet dataset can be opened at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False

@@ -20,14 +20,14 @@ from paceline.operators import analytics as ana
 from paceline.operators import athletes as ath
 from paceline.operators import audit as aud
 from paceline.operators import comments as com
-from paceline.operators import graph
+from paceline.operators import graph, history, splits
 from paceline.operators import listings as lst
 from paceline.operators import models as mdl
 from paceline.operators import overlaps as ovl
 from paceline.operators import reports as rep
 from paceline.operators import totals as tot
 from paceline.plans import current_table, jobs
-from paceline.schemas import ACTIVITIES_DDL, TABLE_DDL
+from paceline.schemas import ACTIVITIES_DDL, TABLE_DDL, struct_type
 from paceline.session import job_dir, run_dir
 from paceline.sources import zones
 from paceline.sources.tables import read_table, table_path
@@ -143,6 +143,19 @@ def late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return lst.late_uploads(_t(spark, data_dir, "activities"), _t(spark, data_dir, "fetch_log"))
 
 
+def listing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract and field: activities edited since the athlete's previous complete listing."""
+    return history.listing_drift(_t(spark, data_dir, "activities"), _t(spark, data_dir, "fetch_log"))
+
+
+def activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each activity, from a stored history of complete listings."""
+    table = run_dir(spark, "activity_history")
+    history.record_listings(_t(spark, data_dir, "activities"), _t(spark, data_dir, "fetch_log"), table)
+    return history.read_history(spark, table).select(
+        "athlete_id", "id", "valid_from", "valid_to", *history.TRACKED)
+
+
 # --- reports -----------------------------------------------------------------------------
 
 def long_run_summary_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,6 +197,14 @@ def raw_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_processed_activities(spark, zone).select(*act.PROCESSED_ACTIVITY_COLUMNS)
 
 
+def processed_with_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the landing job and read back every field of the processed activities."""
+    rows = jobs.read_all_processed_fields(spark, _processed_zone(spark, data_dir))
+    names = [f.name for f in struct_type(ACTIVITIES_DDL)]
+    names.insert(names.index("average_cadence") + 1, "steps_per_minute")
+    return rows.select(*names, *[c for c in rows.columns if c not in names])
+
+
 def processed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land processed rows, then report on current listings; return the written report."""
     return jobs.processed_to_report(spark, _processed_zone(spark, data_dir), job_dir(spark, "report_json", data_dir))
@@ -288,6 +309,21 @@ def training_load_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     return ana.training_load(_current(spark, data_dir, "start_date_local", "moving_time"))
 
 
+def weekly_load_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's training load against the athlete's last four weeks."""
+    return ana.weekly_load_ratio(_current(spark, data_dir, "start_date_local", "moving_time"))
+
+
+def pace_by_kilometre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pace and heart rate per athlete and kilometre of their current runs."""
+    return splits.pace_by_kilometre(_t(spark, data_dir, "activity_splits"), _current(spark, data_dir, "sport_type"))
+
+
+def negative_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the second half of each current run was faster than the first."""
+    return splits.negative_splits(_t(spark, data_dir, "activity_splits"), _current(spark, data_dir, "sport_type"))
+
+
 def approx_pace_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile pace per athlete."""
     return ana.approx_pace_quantiles(_current(spark, data_dir, "sport_type", "distance", "moving_time"))
@@ -322,6 +358,11 @@ def gear_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
         _current(spark, data_dir, "gear_id", "distance"))
 
 
+def gear_retirement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoes with more than 400 miles, listed and profile miles together."""
+    return ath.worn_shoes(_t(spark, data_dir, "athletes"), _current(spark, data_dir, "gear_id", "distance"))
+
+
 def club_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members and their current activities per club."""
     return ath.club_activity_summary(_t(spark, data_dir, "athletes"),
@@ -363,16 +404,35 @@ def extract_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.extract_run_summary(_t(spark, data_dir, "activities"), _t(spark, data_dir, "fetch_log"))
 
 
+def credential_budget_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials whose workers together sent more requests than the budget allows."""
+    return aud.credential_budget_audit(_t(spark, data_dir, "fetch_log"), _t(spark, data_dir, "worker_credentials"))
+
+
+def athlete_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per athlete: shares of implausible rows and of incomplete listings."""
+    return aud.athlete_data_quality(_t(spark, data_dir, "activities"), _t(spark, data_dir, "fetch_log"))
+
+
+def _load(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """A table, or None with a warning that names it if it cannot be read."""
+    df, error = zones.try_read(lambda: _t(spark, data_dir, name), name)
+    if error:
+        LOG.warning("dataset failed to load: %s", error)
+    return df
+
+
 def extract_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract and dataset: rows, bad rows and load status."""
-    loaded = {}
-    for dataset, table in (("activities", "activities"), ("stats", "totals_docs"),
-                           ("comments", "comments")):
-        df, err = zones.try_read(lambda table=table: _t(spark, data_dir, table), dataset)
-        if err:
-            LOG.warning("dataset failed to load: %s", err)
-        loaded[dataset] = df
-    return aud.extract_load_status(loaded)
+    return aud.extract_load_status({dataset: _load(spark, data_dir, name) for dataset, name in (
+        ("activities", "activities"), ("stats", "totals_docs"), ("comments", "comments"))})
+
+
+def snapshot_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per athlete and extract: whether the transform has what it needs, and what fails."""
+    loaded = [_load(spark, data_dir, name) for name in ("totals_docs", "activities", "fetch_log")]
+    empty = [spark.createDataFrame([], TABLE_DDL[name]) for name in ("totals_docs", "activities", "fetch_log")]
+    return aud.snapshot_load_check(*[e if df is None else df for df, e in zip(loaded, empty)])
 
 
 def totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,8 +95,8 @@ def _report(places: int) -> str:
     return ", ".join(parts)
 
 
-def _sql(body: str) -> str:
-    return PRELUDE + body.strip() + "\n"
+def _sql(body: str, more_ctes: str = "") -> str:
+    return PRELUDE.rstrip() + more_ctes + "\n" + body.strip() + "\n"
 
 
 CONVERT_ACTIVITIES_SQL = _sql("SELECT * FROM conv_all")
@@ -525,6 +525,112 @@ STREAM_FETCH_ERRORS_SQL = _sql("""
 SELECT extract_id, endpoint, count(*) AS n_requests, count(*) FILTER (WHERE status <> 200) AS n_failed,
   (count(*) FILTER (WHERE status <> 200)) / count(*) AS failure_rate FROM fetch_log GROUP BY 1, 2""")
 
+# --- changes between listings, splits, credentials ---------------------------------------
+
+_TRACKED = ("name", "type", "sport_type", "distance", "moving_time", "elapsed_time", "gear_id")
+
+HISTORY_CTES = f""",
+runs AS (
+  SELECT *, lag(extract_id) OVER w AS prev_id, lead(extract_id) OVER w AS next_id
+  FROM complete WINDOW w AS (PARTITION BY athlete_id ORDER BY extract_id)),
+seen AS (
+  SELECT athlete_id, extract_id, id, {", ".join(f"min({c}) AS {c}" for c in _TRACKED)}
+  FROM activities SEMI JOIN complete USING (athlete_id, extract_id) GROUP BY ALL)
+"""
+
+LISTING_DRIFT_SQL = _sql(" UNION ALL ".join(f"""
+SELECT r.extract_id, '{f}' AS field, count(*) AS n_compared,
+  count(*) FILTER (WHERE a.{f} IS DISTINCT FROM b.{f}) AS n_changed,
+  count(*) FILTER (WHERE a.{f} IS NULL AND b.{f} IS NOT NULL) AS n_to_null
+FROM runs r JOIN seen a USING (athlete_id, extract_id)
+JOIN seen b ON b.athlete_id = r.athlete_id AND b.extract_id = r.prev_id AND b.id = a.id
+GROUP BY r.extract_id""" for f in ("sport_type", "distance")), HISTORY_CTES)
+
+ACTIVITY_HISTORY_SQL = _sql(f"""
+SELECT athlete_id, id, min(extract_id) AS valid_from, arg_max(coalesce(next_id, -1), extract_id) AS valid_to,
+  {", ".join(f"any_value({c}) AS {c}" for c in _TRACKED)}
+FROM (
+  SELECT *, sum(starts) OVER (PARTITION BY athlete_id, id ORDER BY extract_id) AS version FROM (
+    SELECT a.*, r.next_id,
+      CASE WHEN b.id IS NOT NULL AND {" AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _TRACKED)}
+      THEN 0 ELSE 1 END AS starts
+    FROM seen a JOIN runs r USING (athlete_id, extract_id)
+    LEFT JOIN seen b ON b.athlete_id = a.athlete_id AND b.extract_id = r.prev_id AND b.id = a.id))
+GROUP BY athlete_id, id, version""", HISTORY_CTES).replace(
+    "arg_max(coalesce(next_id, -1), extract_id)", "nullif(arg_max(coalesce(next_id, -1), extract_id), -1)")
+
+ATHLETE_DATA_QUALITY_SQL = _sql(f"""
+SELECT athlete_id, coalesce(n, 0) AS landed_rows, coalesce(bad, 0) AS suspect_rows, bad / n AS suspect_share,
+  n_listings, incomplete_listings, incomplete_listings / n_listings AS incomplete_share
+FROM (SELECT athlete_id, count(*) AS n_listings, count(*) FILTER (WHERE NOT complete) AS incomplete_listings
+      FROM ({COMPLETE_LISTINGS_SQL}) GROUP BY 1)
+LEFT JOIN (SELECT athlete_id, count(*) AS n, count(*) FILTER (WHERE max_speed > 50 OR moving_time > elapsed_time
+             OR elapsed_time >= 86400 OR distance IS NULL OR type IS NULL OR sport_type IS NULL) AS bad
+           FROM activities GROUP BY 1) USING (athlete_id)""")
+
+SNAPSHOT_LOAD_CHECK_SQL = _tsql(f"""
+SELECT athlete_id, extract_id, s AS stats_status, a AS activities_status, s = 'ok' AND a = 'ok' AS ready,
+  list_filter([CASE WHEN a <> 'ok' THEN 'activities' END, CASE WHEN s <> 'ok' THEN 'stats' END],
+              lambda x: x IS NOT NULL) AS failed
+FROM (SELECT athlete_id, extract_id, coalesce(d.s, 'missing') AS s,
+        CASE WHEN l.complete THEN 'ok' WHEN l.complete IS NULL THEN 'missing' ELSE 'incomplete' END AS a
+      FROM (SELECT athlete_id, extract_id, CASE WHEN bool_or(reason IS NULL) THEN 'ok'
+              WHEN bool_or(status = 200) THEN 'unparsable' ELSE 'error' END AS s FROM docs GROUP BY 1, 2) d
+      FULL JOIN ({COMPLETE_LISTINGS_SQL}) l USING (athlete_id, extract_id))""")
+
+CREDENTIAL_BUDGET_AUDIT_SQL = """
+SELECT credential_id, extract_id, count(DISTINCT worker_id) AS n_workers, count(*) AS n_requests,
+  count(*) FILTER (WHERE status = 429) AS n_rejected, max(n) AS peak_requests, max(n) > 100 AS over_budget
+FROM (SELECT *, count(*) OVER (PARTITION BY credential_id, extract_id ORDER BY epoch_us(requested_at)
+        RANGE BETWEEN 899999999 PRECEDING AND CURRENT ROW) AS n
+      FROM fetch_log LEFT JOIN (SELECT DISTINCT * FROM worker_credentials) USING (worker_id, extract_id))
+GROUP BY credential_id, extract_id"""
+
+WEEKLY_LOAD_RATIO_SQL = _sql("""
+SELECT athlete_id, week_start, acute / 60.0 AS acute_load, month / 240.0 AS chronic_load,
+  CASE WHEN month > 0 AND week > 3 THEN 4 * acute / month END AS ratio,
+  month > 0 AND week > 3 AND 8 * acute > 3 * month AS spike
+FROM (SELECT athlete_id, week_start, coalesce(s, 0) AS acute, row_number() OVER w AS week,
+        sum(coalesce(s, 0)) OVER (w ROWS 3 PRECEDING) AS month
+      FROM (SELECT athlete_id, CAST(unnest(generate_series(min(d), max(d), INTERVAL 7 DAYS)) AS DATE) AS week_start
+            FROM (SELECT athlete_id, CAST(date_trunc('week', start_date_local) AS DATE) AS d FROM cur) GROUP BY 1)
+      LEFT JOIN (SELECT athlete_id, CAST(date_trunc('week', start_date_local) AS DATE) AS week_start,
+                   sum(moving_time) AS s FROM cur GROUP BY 1, 2) USING (athlete_id, week_start)
+      WINDOW w AS (PARTITION BY athlete_id ORDER BY week_start))""")
+
+GEAR_RETIREMENT_ALERTS_SQL = _sql("""
+SELECT *, listed_miles + profile_miles AS total_miles FROM (
+  SELECT athlete_id, gear_id, name, retired, coalesce(m, 0) / 1609.34 AS listed_miles,
+    coalesce(distance, 0) / 1609.34 AS profile_miles
+  FROM (SELECT athlete_id, s.id AS gear_id, min(s.name) AS name, bool_or(s.retired) AS retired,
+          max(s.distance) AS distance
+        FROM (SELECT athlete_id, unnest(shoes) AS s FROM athletes) WHERE s.id IS NOT NULL GROUP BY 1, 2)
+  LEFT JOIN (SELECT athlete_id, gear_id, sum(distance) AS m FROM cur GROUP BY 1, 2) USING (athlete_id, gear_id))
+WHERE listed_miles + profile_miles > 400""")
+
+SPLITS_CTES = """,
+split_rows AS (
+  SELECT c.id, c.athlete_id, s.split, s.distance, s.moving_time, s.average_heartrate, i
+  FROM (SELECT activity_id, unnest(splits) AS s, generate_subscripts(splits, 1) AS i FROM activity_splits) p
+  JOIN cur c ON c.id = p.activity_id
+  WHERE c.sport_type IN ('Run', 'TrailRun') AND s.split IS NOT NULL AND s.distance > 0 AND s.moving_time > 0)
+"""
+
+PACE_BY_KILOMETRE_SQL = _sql("""
+SELECT athlete_id, split, count(DISTINCT id) AS n_runs,
+  (sum(moving_time) / 60) / (sum(distance) / 1609.34) AS pace, avg(average_heartrate) AS avg_heartrate
+FROM split_rows GROUP BY athlete_id, split""", SPLITS_CTES)
+
+NEGATIVE_SPLITS_SQL = _sql("""
+SELECT id, athlete_id, first_pace, second_pace, second_pace < first_pace * (1 - 1e-9) AS negative FROM (
+  SELECT id, athlete_id, sum(moving_time * part) / 60 / (any_value(half) / 1609.34) AS first_pace,
+    sum(moving_time * (1 - part)) / 60 / (any_value(half) / 1609.34) AS second_pace
+  FROM (SELECT *, greatest(0, least(1, (half - (upto - distance)) / distance)) AS part FROM (
+    SELECT *, sum(distance) OVER (PARTITION BY athlete_id, id) / 2 AS half,
+      sum(distance) OVER (PARTITION BY athlete_id, id ORDER BY split, i) AS upto FROM split_rows))
+  GROUP BY id, athlete_id HAVING count(*) >= 2)""", SPLITS_CTES)
+
+
 REFERENCE_SQL = {
     "convert_activities": CONVERT_ACTIVITIES_SQL,
     "stream_raw_to_processed": CONVERT_ACTIVITIES_SQL,
@@ -578,4 +684,13 @@ REFERENCE_SQL = {
     "activity_changes": ACTIVITY_CHANGES_SQL,
     "stream_daily_run_distance": STREAM_DAILY_RUN_DISTANCE_SQL,
     "stream_fetch_errors": STREAM_FETCH_ERRORS_SQL,
+    "listing_drift": LISTING_DRIFT_SQL,
+    "activity_history": ACTIVITY_HISTORY_SQL,
+    "athlete_data_quality": ATHLETE_DATA_QUALITY_SQL,
+    "snapshot_load_check": SNAPSHOT_LOAD_CHECK_SQL,
+    "credential_budget_audit": CREDENTIAL_BUDGET_AUDIT_SQL,
+    "weekly_load_ratio": WEEKLY_LOAD_RATIO_SQL,
+    "gear_retirement_alerts": GEAR_RETIREMENT_ALERTS_SQL,
+    "pace_by_kilometre": PACE_BY_KILOMETRE_SQL,
+    "negative_splits": NEGATIVE_SPLITS_SQL,
 }

@@ -55,6 +55,13 @@ FETCH_LOG_DDL = (
     "item_count INT, error STRING"
 )
 
+ACTIVITY_SPLITS_DDL = (
+    "activity_id BIGINT, athlete_id BIGINT, splits ARRAY<STRUCT<split: BIGINT, distance: DOUBLE, "
+    "moving_time: BIGINT, elapsed_time: BIGINT, elevation_difference: DOUBLE, average_heartrate: DOUBLE>>"
+)
+
+WORKER_CREDENTIALS_DDL = "worker_id BIGINT, extract_id BIGINT, credential_id BIGINT"
+
 # One totals record of a parsed totals document.
 TOTALS_RECORD_DDL = (
     "athlete_id BIGINT, extract_id BIGINT, stat_key STRING, count BIGINT, distance DOUBLE, "
@@ -89,6 +96,8 @@ TABLE_DDL = {
     "comments": COMMENTS_DDL,
     "totals_docs": TOTALS_DOCS_DDL,
     "fetch_log": FETCH_LOG_DDL,
+    "activity_splits": ACTIVITY_SPLITS_DDL,
+    "worker_credentials": WORKER_CREDENTIALS_DDL,
 }
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("activities", "athletes", "comments", "totals_docs", "fetch_log")
+TABLES = ("activities", "athletes", "comments", "totals_docs", "fetch_log", "activity_splits",
+          "worker_credentials")
 
 
 def table_path(data_dir: str, name: str) -> str:

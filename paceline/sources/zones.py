@@ -13,7 +13,10 @@ only trust extracts with a manifest.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +32,8 @@ JSON_OPTIONS = {
 
 MANIFESTS = "_manifests"
 
+LOG = logging.getLogger(__name__)
+
 
 def _schema(schema: str | T.StructType) -> T.StructType:
     return struct_type(schema) if isinstance(schema, str) else schema
@@ -93,6 +98,13 @@ def read_json_object(spark: SparkSession, path: str, schema: str | T.StructType
     return reader.json(path)
 
 
+def has_multiline_documents(spark: SparkSession, path: str) -> bool:
+    """Whether JSON documents at ``path`` run over several lines, rather than one record per line."""
+    line = F.trim("value")
+    inner = ~line.rlike(r"^[\[{]") | (line.startswith("[") & ~line.endswith("]"))
+    return not spark.read.text(path).where((line != "") & inner).isEmpty()
+
+
 def union_frames(frames: list[DataFrame]) -> DataFrame:
     """Concatenate frames by column name, keeping duplicates; missing columns become null."""
     if not frames:
@@ -144,15 +156,16 @@ def read_snapshots(spark: SparkSession, path: str, schema: str | T.StructType,
 def try_read(load, name: str) -> tuple[DataFrame | None, str | None]:
     """Run a loader; return (frame, None) or (None, error text naming ``name``).
 
-    A missing path or an unreadable dataset is reported, not raised, so that
-    one bad dataset does not stop the others from loading.
+    A missing path or an unreadable file is reported, not raised, so that one
+    bad dataset does not stop the others from loading. Counting the rows opens
+    every file; Parquet answers it from the footers.
     """
     try:
         df = load()
-        df.schema  # resolves the relation, which surfaces a missing path
+        df.count()
         return df, None
-    except AnalysisException as exc:
-        return None, f"{name}: {exc.getCondition() or 'error'}: {str(exc).splitlines()[0]}"
+    except (PySparkException, Py4JJavaError) as exc:
+        return None, f"{name}: {str(exc).strip()}"
 
 
 def scan_zone(spark: SparkSession, folder: str, names: str | list[str],
@@ -161,8 +174,9 @@ def scan_zone(spark: SparkSession, folder: str, names: str | list[str],
     """Load the listed JSON datasets of a zone folder, each by its name.
 
     ``names`` may be a list or one text of names separated by ``", "``; a
-    trailing ``.json`` is dropped from the key. A dataset that cannot be read
-    maps to None and the others still load.
+    trailing ``.json`` is dropped from the key. A dataset that is missing or is
+    not valid JSON throughout maps to None, with a warning that names it, and the
+    others still load.
     """
     if isinstance(names, str):
         names = names.split(", ")
@@ -173,12 +187,16 @@ def scan_zone(spark: SparkSession, folder: str, names: str | list[str],
         schema = (schemas or {}).get(key)
 
         def load(path=path, schema=schema):
-            reader = spark.read.option("multiLine", str(multiline).lower()).option("mode", "PERMISSIVE")
-            if schema is not None:
-                reader = reader.schema(_schema(schema))
-            return reader.json(path)
-
-        out[key], _ = try_read(load, key)
+            reader = spark.read.option("multiLine", str(multiline).lower()).option("mode", "FAILFAST")
+            if schema is None:
+                return reader.json(path)  # finding the fields parses every record
+            df = reader.schema(_schema(schema)).json(path)
+            df.write.format("noop").mode("overwrite").save()
+            return df
+
+        out[key], error = try_read(load, key)
+        if error:
+            LOG.warning("dataset failed to load: %s", error)
     return out
 
 

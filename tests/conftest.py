@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from paceline.session import BASE_CONF
 
-TABLES = ("activities", "athletes", "comments", "totals_docs", "fetch_log")
+TABLES = ("activities", "athletes", "comments", "totals_docs", "fetch_log", "activity_splits", "worker_credentials")
 
 
 def data_root() -> str:

@@ -273,3 +273,67 @@ def test_first_appearances_survive_restart_and_second_landing(spark, sf001):
     want = {(r.athlete_id, r.day): (r.n_runs, round(r.miles or 0, 6))
             for r in queries.stream_daily_run_distance(spark, sf001).collect()}
     assert days == want
+
+
+def test_all_processed_fields_come_back(spark, sf001):
+    acts = read_table(spark, sf001, "activities")
+    got = queries.processed_with_all_fields(spark, sf001)
+    passed = ["id", "extract_id", "extracted_at", "name", "start_date", "start_date_local", "kudos_count", "gear_id", "manual"]
+    kept = queries.raw_to_processed(spark, sf001).select("id", "extract_id").distinct()
+    want = acts.where("type IS NULL OR type <> 'WeightTraining'").join(kept, ["id", "extract_id"], "left_semi")
+    assert sorted(map(str, got.select(*passed).collect())) == sorted(map(str, want.select(*passed).collect()))
+    # A field that no schema names, and one that is always null.
+    zone = _fresh()
+    extra = acts.withColumns({"mood": F.lit("calm"), "weather": F.lit(None).cast("string")})
+    jobs.raw_to_processed(extra, read_table(spark, sf001, "fetch_log"), read_table(spark, sf001, "totals_docs"), zone)
+    row = jobs.read_all_processed_fields(spark, zone).select("mood", "weather").distinct().collect()
+    assert [tuple(r) for r in row] == [("calm", None)]
+
+
+def test_report_is_the_same_for_every_json_layout(spark):
+    # Made-up processed activities: one long run, one short run, one ride.
+    rows = [{"id": 1, "sport_type": "Run", "distance": 12.5, "elapsed_time": 130.0, "average_watts": None},
+            {"id": 2, "sport_type": "Run", "distance": 2.0, "elapsed_time": 20.0},
+            {"elapsed_time": 300.0, "distance": 60.0, "sport_type": "Ride", "id": 3}]
+    lines = "\n".join(map(json.dumps, rows))
+    layouts = [lines, json.dumps(rows), json.dumps(rows, indent=2), "[" + ",\n".join(map(json.dumps, rows)) + "]"]
+    reports = []
+    for text in layouts:
+        folder = _fresh()
+        with open(os.path.join(folder, "rows.json"), "w") as fh:
+            fh.write(text)
+        reports += [jobs.report_on_path(spark, path, _fresh()).collect() for path in (folder, f"{folder}/rows.json")]
+    assert reports[0][0].number_of_long_runs == 1 and reports[0][0].avg_distance == 12.5
+    assert all(r == reports[0] for r in reports)
+    assert jobs.report_on_path(spark, _fresh(), _fresh()).first().number_of_long_runs == 0
+
+
+def test_unreadable_files_do_not_stop_the_others(spark, sf001):
+    land = _fresh()
+    for name in ("activities", "totals_docs", "fetch_log"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{land}/{name}.parquet")
+    with open(f"{land}/comments.parquet", "w") as fh:
+        fh.write("made-up text that is no Parquet file")
+    status = {r.status for r in queries.extract_load_status(spark, land).where("dataset = 'comments'").collect()}
+    assert status == {"missing"}
+    with open(f"{land}/stats.json", "w") as fh:
+        fh.write('{"all_run_totals": {"count": 1, "dist')  # cut short for the test
+    with open(f"{land}/acts.json", "w") as fh:
+        fh.write('[{"id": 1}]')
+    for schemas in (None, {"stats": "all_run_totals STRUCT<count: BIGINT>", "acts": "id BIGINT"}):
+        loaded = zones.scan_zone(spark, land, ["stats.json", "acts.json"], schemas)
+        assert loaded["stats"] is None and loaded["acts"].count() == 1
+
+
+def test_history_table_takes_each_listing_once(spark, sf001):
+    from paceline.operators import history
+
+    acts, log = (read_table(spark, sf001, name) for name in ("activities", "fetch_log"))
+    table = _fresh()
+    for part in ("extract_id > 4", "extract_id <= 4", "true", "true"):  # late listings too
+        history.record_listings(acts.where(part), log.where(part), table)
+    got = history.read_history(spark, table)
+    assert sorted(map(str, got.select(sorted(got.columns)).collect())) == sorted(
+        map(str, queries.activity_history(spark, sf001).select(sorted(got.columns)).collect()))
+    current = {(r.athlete_id, r.id) for r in current_activities(acts, log).collect()}
+    assert {(r.athlete_id, r.id) for r in got.where("valid_to IS NULL").collect()} == current
