@@ -9,18 +9,21 @@ Every hit is counted by term, number of edits and context. The context is a
 window of characters around the word: quotation marks on both sides mean that it is reported, not said.
 How much each combination speaks for a toxic text is learned from the same
 labels, so a term that clean texts merely quote, or a near miss that is an
-ordinary word, weighs little or nothing.
+ordinary word, weighs little or nothing. A last regression on the same labels sets
+the sum of a text's hits against its length: in a long text a lone hit may be chance.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,11 +134,16 @@ def hits(texts: list[str | None], automaton: TermAutomaton, window: int = 40) ->
 
 @dataclass
 class ToxicityModel:
-    """The lexicon, the log-odds of a toxic text before reading it, and those each kind of hit adds."""
+    """The lexicon, the evidence that each kind of hit adds, and how the log-odds of a text follow.
+
+    They are ``prior`` plus the evidence and the logarithm of the text's length, each times its weight.
+    """
 
     lexicon: tuple[str, ...] = ()
     prior: float = -3.0
     evidence: dict[tuple[int, int, int], float] = field(default_factory=dict)
+    evidence_weight: float = 1.0
+    length_weight: float = 0.0
 
 
 def learn_lexicon(samples: DataFrame, max_terms: int = 300, min_ratio: float = 3.0) -> tuple[str, ...]:
@@ -178,19 +186,38 @@ def train(samples: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxic
                .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).collect()) if lexicon else []
     # Two chance hits, spread over both sides alike, so that rare kinds add little.
     share = lambda count, total: math.log((count + 2 * total / (bad + good)) / (total + 1))
-    return ToxicityModel(lexicon, math.log((bad + 0.5) / (good + 0.5)), {
+    model = ToxicityModel(lexicon, math.log((bad + 0.5) / (good + 0.5)), {
         (r["term"], r["edits"], r["quoted"]): share(r["bad"], bad) - share(r["good"], good) for r in counted})
+    if not (lexicon and good):
+        return model
+    features = array_to_vector(F.array(evidence(F.col("text"), model), log_length(F.col("text"))))
+    # Both labels weigh the same in all, so that the score doesn't depend on how rare toxic texts are.
+    weight = F.when(F.col("toxic") == 1, good / bad).otherwise(1.0)
+    fitted = LogisticRegression(labelCol="toxic", weightCol="weight", regParam=0.001).fit(
+        samples.select("toxic", weight.alias("weight"), features.alias("features")))
+    weights = fitted.coefficients.toArray().tolist()
+    return replace(model, prior=fitted.intercept, evidence_weight=weights[0], length_weight=weights[1])
 
 
-def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """Probability (0 to 1) that a text is toxic; null and empty texts get the model's prior."""
+def log_length(text: Column) -> Column:
+    return F.log1p(F.coalesce(F.length(text), F.lit(0)).cast("double"))
+
+
+def evidence(text: Column, model: ToxicityModel) -> Column:
+    """Sum of what the different kinds of hits in a text add; 0 for null and empty texts."""
     @F.arrow_udf("double")
-    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def summed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = build_automaton(model.lexicon)
         for batch in batches:
-            odds = np.full(len(batch), model.prior)
+            sums = np.zeros(len(batch))
             for row, *kind in set(hits(batch.to_pylist(), automaton)):
-                odds[row] += model.evidence.get(tuple(kind), 0.0)
-            yield pa.array(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
+                sums[row] += model.evidence.get(tuple(kind), 0.0)
+            yield pa.array(sums)
+
+    return summed(text)
 
-    return scored(text)
+
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """Probability (0 to 1) that a text is toxic; null and empty texts have no hits and no length."""
+    odds = model.prior + model.evidence_weight * evidence(text, model) + model.length_weight * log_length(text)
+    return 1 / (1 + F.exp(-odds))
