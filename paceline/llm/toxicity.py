@@ -190,7 +190,7 @@ def train(samples: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxic
         (r["term"], r["edits"], r["quoted"]): share(r["bad"], bad) - share(r["good"], good) for r in counted})
     if not (lexicon and good):
         return model
-    features = array_to_vector(F.array(evidence(F.col("text"), model), log_length(F.col("text"))))
+    features = array_to_vector(F.array(*signals(F.col("text"), model)))
     # Both labels weigh the same in all, so that the score doesn't depend on how rare toxic texts are.
     weight = F.when(F.col("toxic") == 1, good / bad).otherwise(1.0)
     fitted = LogisticRegression(labelCol="toxic", weightCol="weight", regParam=0.001).fit(
@@ -199,10 +199,6 @@ def train(samples: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxic
     return replace(model, prior=fitted.intercept, evidence_weight=weights[0], length_weight=weights[1])
 
 
-def log_length(text: Column) -> Column:
-    return F.log1p(F.coalesce(F.length(text), F.lit(0)).cast("double"))
-
-
 def evidence(text: Column, model: ToxicityModel) -> Column:
     """Sum of what the different kinds of hits in a text add; 0 for null and empty texts."""
     @F.arrow_udf("double")
@@ -217,7 +213,13 @@ def evidence(text: Column, model: ToxicityModel) -> Column:
     return summed(text)
 
 
+def signals(text: Column, model: ToxicityModel) -> tuple[Column, Column]:
+    """Evidence of a text, and the logarithm of its length if it has any evidence, else 0."""
+    total = evidence(text, model)
+    return total, F.when(total != 0, F.log1p(F.length(text).cast("double"))).otherwise(0.0)
+
+
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """Probability (0 to 1) that a text is toxic; null and empty texts have no hits and no length."""
-    odds = model.prior + model.evidence_weight * evidence(text, model) + model.length_weight * log_length(text)
-    return 1 / (1 + F.exp(-odds))
+    """Probability (0 to 1) that a text is toxic; null, empty and all other texts without hits get the prior."""
+    total, length = signals(text, model)
+    return 1 / (1 + F.exp(-(model.prior + model.evidence_weight * total + model.length_weight * length)))
