@@ -39,8 +39,12 @@ def test_hot_group_operators_use_no_per_athlete_window(spark, sf001):
     log = read_table(spark, sf001, "fetch_log")
     for df in (listing_positions(acts), multisport_sessions(current_activities(acts, log))):
         plan = _plan(df)
-        assert "Window [row_number()" not in plan and "RunningWindowFunction" not in plan
+        # Rows may be numbered within a slice of a group, never within a whole group.
+        numbering = plan.count("Window [row_number() windowspecdefinition(")
+        assert numbering == plan.count("Window [row_number() windowspecdefinition(__slice#")
+        assert "RunningWindowFunction" not in plan
         assert "rangepartitioning" in plan.lower() or "Scan ExistingRDD" in plan or "checkpoint" in plan.lower()
+    assert "InPandas" not in _plan(listing_positions(acts)) and "Python" not in _plan(listing_positions(acts))
 
 
 def test_first_n_limits_rows_before_the_shuffle(spark, sf001):
