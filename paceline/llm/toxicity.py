@@ -9,14 +9,15 @@ Every hit is counted by term, number of edits and context. The context is a
 window of characters around the word: quotation marks on both sides mean that it is reported, not said.
 How much each combination speaks for a toxic text is learned from the same
 labels, so a term that clean texts merely quote, or a near miss that is an
-ordinary word, weighs little or nothing. A last regression on the same labels sets
+ordinary word, weighs little or nothing. Combinations that the labelled texts lack
+take the evidence of the exact term, less a share for the edits. A last regression on the same labels sets
 the sum of a text's hits against its length: in a long text a lone hit may be chance.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
@@ -165,6 +166,26 @@ def learn_lexicon(samples: DataFrame, max_terms: int = 300, min_ratio: float = 3
     return tuple(sorted(r["word"] for r in chosen))
 
 
+def with_unseen(known: dict[tuple[int, int, int], float], seen: dict[tuple[int, int, int], tuple[int, int]],
+                speaks: Callable[[tuple[int, int]], float]) -> dict[tuple[int, int, int], float]:
+    """Add the kinds of hits that no labelled text has, from what all terms have in common.
+
+    seen holds the toxic and the clean texts with each kind. A misspelled term counts
+    like the exact one, times the share of terms among all words read as terms: the more
+    ordinary words lie near terms, the less an unknown near miss says.
+    """
+    said = sum(bad for (_, edits, _), (bad, _) in seen.items() if not edits)
+    ordinary = sum(good for (_, edits, _), (_, good) in seen.items() if edits)
+    quotations = [hit for (_, edits, quoted), hit in seen.items() if quoted and not edits]
+    result = dict(known)
+    for term in {term for term, edits, _ in seen if not edits}:
+        plain = result.setdefault((term, 0, 0), known.get((term, 0, 1), 0.0))
+        result.setdefault((term, 0, 1), min(plain, speaks(tuple(map(sum, zip(*quotations))))) if quotations else plain)
+        for quoted in (0, 1):
+            result.setdefault((term, 1, quoted), result[term, 0, quoted] * said / (said + ordinary + 1))
+    return result
+
+
 def train(samples: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """Learn the lexicon and what its hits mean from labelled rows (toxic 0 or 1)."""
     samples = samples.select(F.coalesce(text, F.lit("")).alias("text"), F.col(toxic).cast("int").alias("toxic")).where(
@@ -186,8 +207,10 @@ def train(samples: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxic
                .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).collect()) if lexicon else []
     # Two chance hits, spread over both sides alike, so that rare kinds add little.
     share = lambda count, total: math.log((count + 2 * total / (bad + good)) / (total + 1))
-    model = ToxicityModel(lexicon, math.log((bad + 0.5) / (good + 0.5)), {
-        (r["term"], r["edits"], r["quoted"]): share(r["bad"], bad) - share(r["good"], good) for r in counted})
+    seen = {(r["term"], r["edits"], r["quoted"]): (r["bad"], r["good"]) for r in counted}
+    speaks = lambda hit: share(hit[0], bad) - share(hit[1], good)
+    model = ToxicityModel(lexicon, math.log((bad + 0.5) / (good + 0.5)), with_unseen(
+        {kind: speaks(hit) for kind, hit in seen.items()}, seen, speaks))
     if not (lexicon and good):
         return model
     features = array_to_vector(F.array(*signals(F.col("text"), model)))
