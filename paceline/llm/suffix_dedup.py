@@ -14,10 +14,13 @@ sorted one bucket at a time:
   side, aligned at the anchor. Ranks made for each string in advance (rolling hashes from its
   start) settle ties of any depth without comparing byte by byte; equal neighbours are
   then checked on their bytes.
+* An anchor inside a very common line has a different string in every document around
+  it. The windows of such an anchor travel one by one, as hashes of 128 bits, to the
+  bucket of their own hash: equal windows still meet, but no bucket gets the whole anchor.
 
 Documents are handled in chunks of bounded size. Within a chunk only the earliest
 of equal strings is sent on, so a passage copied everywhere reaches its bucket
-once per chunk.
+once per chunk; so does each window of a common anchor.
 """
 
 from __future__ import annotations
@@ -33,18 +36,22 @@ GRAM = 32
 PLACE = np.uint64((1 << 24) - 1)  # low bits of a packed hash: the position
 SEGMENT = 1 << 20  # windows handled at once
 BASE = 0x9E3779B97F4A7C15
+SECOND_BASE = 0xC2B2AE3D27D4EB4F
+COMMON = 5000  # strings of one anchor that still go to one bucket
 RUN = np.dtype([("key", "<u8"), ("id", "<i8"), ("copy", "<i4"), ("start", "<i4"), ("count", "<i4"), ("before", "<i4")])
+WINDOW = np.dtype([("first", "<u8"), ("second", "<u8"), ("id", "<i8"), ("copy", "<i4"), ("start", "<i4")])
+SPAN = np.dtype([("id", "<i8"), ("copy", "<i4"), ("start", "<i4"), ("count", "<i4")])  # windows that start side by side
 
 
-def _power(n: int) -> np.uint64:
-    return np.uint64(pow(BASE, n, 2 ** 64))
+def _power(n: int, base: int = BASE) -> np.uint64:
+    return np.uint64(pow(base, n, 2 ** 64))
 
 
-def _grams(data: np.ndarray, length: int) -> np.ndarray:
+def _grams(data: np.ndarray, length: int, base: int = BASE) -> np.ndarray:
     """Hash of the ``length`` bytes (a power of two) from every position."""
     hashes, size = data.astype(np.uint64) + np.uint64(1), 1
     while size < length:
-        hashes = hashes[:-size] * _power(size) + hashes[size:]
+        hashes = hashes[:-size] * _power(size, base) + hashes[size:]
         size *= 2
     return hashes
 
@@ -101,17 +108,40 @@ class Chunk:
         self.runs["id"], self.runs["copy"] = self.ids[document], self.copies[document]
         self.runs["start"] = starts - self.offsets[document]
 
-    def repeats(self) -> np.ndarray:
-        """True for each run whose whole string also occurs earlier in the chunk."""
+    def _hashes(self, places: list[np.ndarray], base: int = BASE) -> list[np.ndarray]:
+        """Hashes of the windows at each of the ascending lists of places."""
         half = 1 << (self.length.bit_length() - 1)
-        ends = self.at + self.runs["count"] - 1
-        first, last = (np.zeros(len(self.at), np.uint64) for _ in range(2))
+        results = [np.zeros(len(at), np.uint64) for at in places]
         for segment in range(0, len(self.data), SEGMENT):
-            hashes = _grams(self.data[segment:segment + SEGMENT + 2 * self.length], half)
-            for at, into in ((self.at, first), (ends, last)):
-                low, high = np.searchsorted(at, (segment, segment + SEGMENT))
+            bounds = [np.searchsorted(at, (segment, segment + SEGMENT)) for at in places]
+            if all(low == high for low, high in bounds):
+                continue
+            hashes = _grams(self.data[segment:segment + SEGMENT + 2 * self.length], half, base)
+            for at, into, (low, high) in zip(places, results, bounds):
                 here = at[low:high] - segment
-                into[low:high] = hashes[here] * np.uint64(BASE) + hashes[here + self.length - half]
+                into[low:high] = hashes[here] * np.uint64(base) + hashes[here + self.length - half]
+        return results
+
+    def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows of the chosen runs (ascending): the earliest of equal ones, and the spans of all others."""
+        counts = self.runs["count"][chosen].astype(np.int64)
+        run = np.repeat(chosen, counts)
+        inside = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
+        windows = np.zeros(len(run), WINDOW)
+        for name, base in (("first", BASE), ("second", SECOND_BASE)):
+            windows[name], = self._hashes([self.at[run] + inside], base)
+        windows["id"], windows["copy"] = self.runs["id"][run], self.runs["copy"][run]
+        windows["start"] = self.runs["start"][run] + inside
+        later = later_windows(windows)
+        again = np.sort(windows[later], order=["id", "copy", "start"])
+        joined = ((again["id"][1:] == again["id"][:-1]) & (again["copy"][1:] == again["copy"][:-1])
+                  & (again["start"][1:] == again["start"][:-1] + 1))
+        begins = np.flatnonzero(np.concatenate(([True], ~joined))) if len(again) else np.zeros(0, np.int64)
+        return windows[~later], spans(again[begins], np.diff(np.append(begins, len(again))))
+
+    def repeats(self) -> np.ndarray:
+        """True for each run whose whole string also occurs earlier in the chunk."""
+        first, last = self._hashes([self.at, self.at + self.runs["count"] - 1])
         # The first and the last window cover the string.
         digest = (first * np.uint64(0xD6E8FEB86659FD93) + last) ^ self.runs["key"]
         order = np.lexsort((self.runs["start"], self.runs["copy"], self.runs["id"], self.runs["count"], digest))
@@ -121,6 +151,23 @@ class Chunk:
         return result
 
 
+def later_windows(windows: np.ndarray) -> np.ndarray:
+    """True for each window that has an equal one earlier in the corpus."""
+    order = np.lexsort((windows["start"], windows["copy"], windows["id"], windows["second"], windows["first"]))
+    result = np.zeros(len(windows), bool)
+    result[order[1:]] = ((windows["first"][order[1:]] == windows["first"][order[:-1]])
+                         & (windows["second"][order[1:]] == windows["second"][order[:-1]]))
+    return result
+
+
+def spans(windows: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
+    result = np.zeros(len(windows), SPAN)
+    for name in ("id", "copy", "start"):
+        result[name] = windows[name]
+    result["count"] = counts
+    return result
+
+
 def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     """Order that brings the keys of a bucket together, and (bucket, begin, end) of each."""
     place = (keys >> np.uint64(24)) % np.uint64(buckets)
@@ -169,14 +216,15 @@ def earlier_windows(runs: np.ndarray, strings: np.ndarray, length: int) -> np.nd
 
 
 def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str = "text", length: int = 100,
-                   chunk_bytes: int = 8 << 20) -> DataFrame:
+                   chunk_bytes: int = 8 << 20, common: int = COMMON) -> DataFrame:
     """Texts without the bytes of strings of ``length`` bytes that start earlier.
 
     Earlier means a smaller identifier, or the same document and an earlier start;
     strings are judged on the original texts. Returned per row: the identifier,
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (binary). A null
     text is empty; a null identifier comes first; rows that repeat an identifier are
-    separate documents in the order of their texts.
+    separate documents in the order of their texts. Anchors with more than ``common``
+    strings are spread over many tasks.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
@@ -195,29 +243,32 @@ def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str =
     def anchors(table: pa.Table) -> pa.Table:
         keys, counts = np.unique(Chunk(table, length).runs["key"], return_counts=True)
         order, buckets = _by_bucket(keys, parts)
-        keys, twice = keys[order], (counts[order] > 1).astype(np.uint8)
+        keys, counts = keys[order], counts[order].astype(np.uint32)
         return pa.table({
             "chunk": pa.array([table["chunk"][0].as_py()] * len(buckets), pa.int32()),
             "bucket": pa.array([b for b, _, _ in buckets], pa.int32()),
             "keys": pa.array([keys[i:j].tobytes() for _, i, j in buckets], pa.binary()),
-            "twice": pa.array([twice[i:j].tobytes() for _, i, j in buckets], pa.binary())})
+            "counts": pa.array([counts[i:j].tobytes() for _, i, j in buckets], pa.binary())})
 
     def repeated(table: pa.Table) -> pa.Table:
         lists = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
-        twice = np.frombuffer(b"".join(table["twice"].to_pylist()), np.uint8)
-        _, inverse, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-        again = np.split((counts[inverse] > 1) | (twice > 0), np.cumsum([len(k) for k in lists])[:-1])
-        return pa.table({"chunk": table["chunk"], "keys": pa.array(
-            [k[a].tobytes() for k, a in zip(lists, again)], pa.binary())})
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
+        _, inverse = np.unique(np.concatenate(lists), return_inverse=True)
+        totals = np.split(np.bincount(inverse, counts)[inverse], np.cumsum([len(k) for k in lists])[:-1])
+        return pa.table({
+            "chunk": table["chunk"],
+            "keys": pa.array([k[(t > 1) & (t <= common)].tobytes() for k, t in zip(lists, totals)], pa.binary()),
+            "common": pa.array([k[t > common].tobytes() for k, t in zip(lists, totals)], pa.binary())})
 
     def strings(table: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = Chunk(table, length) if len(table) else None
-        keys = np.sort(np.frombuffer(b"".join(answers["keys"].to_pylist()), np.uint64))
-        if chunk is None or not len(keys):
-            return pa.table({n: pa.array([], t) for n, t in (("chunk", pa.int32()), ("bucket", pa.int32()),
-                                                              ("runs", pa.binary()), ("strings", pa.binary()))})
-        place = np.minimum(np.searchsorted(keys, chunk.runs["key"]), len(keys) - 1)
-        sent = np.flatnonzero((keys[place] == chunk.runs["key"]) & ~chunk.repeats())
+        keys, hot = (np.frombuffer(b"".join(answers[c].to_pylist()), np.uint64) for c in ("keys", "common"))
+        if chunk is None or not len(keys) + len(hot):
+            return pa.table({n: pa.array([], t) for n, t in (
+                ("chunk", pa.int32()), ("bucket", pa.int32()), *((n, pa.binary()) for n in ("runs", "strings", "windows", "spans")))})
+        number = table["chunk"][0].as_py()
+        earliest = ~chunk.repeats()
+        sent = np.flatnonzero(np.isin(chunk.runs["key"], keys) & earliest)
         sent = sent[np.argsort(chunk.runs["key"][sent], kind="stable")]  # like strings side by side compress well
         order, buckets = _by_bucket(chunk.runs["key"][sent], parts)
         sent = sent[order]
@@ -226,11 +277,16 @@ def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str =
             sizes = chunk.runs["count"][sent[i:j]].astype(np.int64) + length - 1
             steps = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             bodies.append(chunk.data[np.repeat(chunk.at[sent[i:j]], sizes) + steps].tobytes())
-        return pa.table({
-            "chunk": pa.array([table["chunk"][0].as_py()] * len(buckets), pa.int32()),
-            "bucket": pa.array([b for b, _, _ in buckets], pa.int32()),
-            "runs": pa.array([chunk.runs[sent[i:j]].tobytes() for _, i, j in buckets], pa.binary()),
-            "strings": pa.array(bodies, pa.binary())})
+        rows = [(b, chunk.runs[sent[i:j]].tobytes(), body, b"", b"") for (b, i, j), body in zip(buckets, bodies)]
+        if len(hot):
+            windows, settled = chunk.windows(np.flatnonzero(np.isin(chunk.runs["key"], hot) & earliest))
+            order, buckets = _by_bucket(windows["first"], parts)
+            windows = windows[order]
+            rows += [(b, b"", b"", windows[i:j].tobytes(), b"") for b, i, j in buckets]
+            rows.append((number % parts, b"", b"", b"", settled.tobytes()))  # passed on as it is
+        columns = list(zip(*rows)) or [()] * 5
+        return pa.table({"chunk": pa.array([number] * len(rows), pa.int32()), "bucket": pa.array(columns[0], pa.int32()), **{
+            n: pa.array(c, pa.binary()) for n, c in zip(("runs", "strings", "windows", "spans"), columns[1:])}})
 
     def sorted_bucket(table: pa.Table) -> pa.Table:
         lists = [np.frombuffer(r.as_py(), RUN) for r in table["runs"]]
@@ -255,8 +311,12 @@ def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str =
             mine = slice(at, at + len(part))
             answers.append((part[any_found[mine]].tobytes(), bits[mine][any_found[mine]].tobytes()))
             at += len(part)
+        lists = [np.frombuffer(w.as_py(), WINDOW) for w in table["windows"]]
+        later = np.split(later_windows(np.concatenate(lists)), np.cumsum([len(w) for w in lists])[:-1])
         return pa.table({"chunk": table["chunk"], "runs": pa.array([a for a, _ in answers], pa.binary()),
-                         "found": pa.array([b for _, b in answers], pa.binary())})
+                         "found": pa.array([b for _, b in answers], pa.binary()),
+                         "spans": pa.array([settled.as_py() + spans(w[again]).tobytes()
+                                            for settled, w, again in zip(table["spans"], lists, later)], pa.binary())})
 
     def removed(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
@@ -267,20 +327,28 @@ def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str =
         whole = chunk.repeats()
         np.add.at(change, chunk.at[whole], 1)
         np.add.at(change, chunk.at[whole] + chunk.runs["count"][whole] + length - 1, -1)
+        # Places of documents in this chunk.
+        order = np.lexsort((chunk.copies, chunk.ids))
+        names = np.array(list(zip(chunk.ids[order], chunk.copies[order])), [("id", "<i8"), ("copy", "<i4")])
+
+        def begins(found: np.ndarray) -> np.ndarray:
+            wanted = np.zeros(len(found), names.dtype)
+            wanted["id"], wanted["copy"] = found["id"], found["copy"]
+            return chunk.offsets[order[np.searchsorted(names, wanted)]] + found["start"]
+
         runs = np.frombuffer(b"".join(answers["runs"].to_pylist()), RUN)
         if len(runs):
             found = np.unpackbits(np.frombuffer(b"".join(answers["found"].to_pylist()), np.uint8).reshape(len(runs), -1),
                                   axis=1)[:, :length - GRAM + 1]
-            # Places of the runs in this chunk: by document, then start.
-            order = np.lexsort((chunk.copies, chunk.ids))
-            names = np.array(list(zip(chunk.ids[order], chunk.copies[order])), [("id", "<i8"), ("copy", "<i4")])
-            wanted = np.zeros(len(runs), names.dtype)
-            wanted["id"], wanted["copy"] = runs["id"], runs["copy"]
-            document = order[np.searchsorted(names, wanted)]
             row, column = np.nonzero(found)
-            at = (chunk.offsets[document] + runs["start"] - (length - GRAM - runs["before"]))[row] + column
+            at = (begins(runs) - (length - GRAM - runs["before"]))[row] + column
             np.add.at(change, at, 1)
             np.add.at(change, at + length, -1)
+        found = np.frombuffer(b"".join(answers["spans"].to_pylist()), SPAN)
+        if len(found):
+            at = begins(found)
+            np.add.at(change, at, 1)
+            np.add.at(change, at + found["count"] + length - 1, -1)
         gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         results = []
         for begin, end in zip(chunk.offsets[:-1], chunk.offsets[1:]):
@@ -291,11 +359,11 @@ def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str =
         return pa.table({"name": table["name"], "n_bytes": pa.array(columns[0], pa.int64()), "n_removed": pa.array(columns[1], pa.int64()),
                          "n_spans": pa.array(columns[2], pa.int64()), "kept": pa.array(columns[3], pa.binary())})
 
-    again = dealt.groupBy("chunk").applyInArrow(anchors, "chunk int, bucket int, keys binary, twice binary").groupBy(
-        "bucket").applyInArrow(repeated, "chunk int, keys binary")
+    again = dealt.groupBy("chunk").applyInArrow(anchors, "chunk int, bucket int, keys binary, counts binary").groupBy(
+        "bucket").applyInArrow(repeated, "chunk int, keys binary, common binary")
     sent = dealt.groupBy("chunk").cogroup(again.groupBy("chunk")).applyInArrow(
-        strings, "chunk int, bucket int, runs binary, strings binary")
-    found = sent.groupBy("bucket").applyInArrow(sorted_bucket, "chunk int, runs binary, found binary")
+        strings, "chunk int, bucket int, runs binary, strings binary, windows binary, spans binary")
+    found = sent.groupBy("bucket").applyInArrow(sorted_bucket, "chunk int, runs binary, found binary, spans binary")
     kind = rows.schema["name"].dataType.simpleString()
     return dealt.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
         removed, f"name {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumnRenamed(

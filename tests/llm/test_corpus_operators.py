@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,12 +43,24 @@ def test_repeated_strings_are_removed(spark):
                 gone[i:i + 100] = b"\1" * 100
         want[doc, len(data), sum(gone), len([s for s in bytes(gone).split(b"\0") if s]),
              bytes(c for c, g in zip(data, gone) if not g)] += 1
-    for chunk in (1000, 8 << 20):
-        got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, SCHEMA), chunk_bytes=chunk).collect()
+    for chunk, common in ((1000, 5000), (8 << 20, 5000), (1000, 3), (8 << 20, 0)):
+        got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, SCHEMA), chunk_bytes=chunk, common=common).collect()
         assert Counter((-1 if r.doc_id is None else r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == want
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_strings_around_a_common_line_spread_over_buckets():
+    rng, line = random.Random(5), "the same made-up line stands in each of these documents, between other letters "
+    noise = lambda: "".join(rng.choice("abcdefgh ") for _ in range(120))
+    texts = [noise() + line + noise() for _ in range(300)]
+    chunk = suffix_dedup.Chunk(pa.table({"id": range(300), "copy": [0] * 300, "text": texts}), 100)
+    keys, counts = np.unique(chunk.runs["key"], return_counts=True)
+    assert counts.max() > 100 and not chunk.repeats().any()
+    windows, repeated = chunk.windows(np.flatnonzero(chunk.runs["key"] == keys[counts.argmax()]))
+    shares = np.array([end - begin for _, begin, end in suffix_dedup._by_bucket(windows["first"], 8)[1]]) / len(windows)
+    assert len(repeated) == 0 and len(shares) == 8 and shares.max() < 0.2
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 @pytest.mark.parametrize("crowded", [4, 64])
 def test_close_fingerprints_are_all_linked(spark, distance, crowded):
