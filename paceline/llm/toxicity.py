@@ -1,9 +1,11 @@
 """Toxicity: abusive terms, misspelled ones included, weighed by their context.
 
 A lexicon of abusive terms is learned from labelled documents. Its trie is
-intersected with Levenshtein automata: one table of states that reads a word
-letter by letter and ends in the terms within one edit of it. All words of a
-batch step through that table together.
+intersected with Levenshtein automata: states that read a word letter by letter
+and end in the terms within one edit of it. A state is made when a word first leads
+to it, so neither the number of terms nor that of letters is bounded. Each
+distinct word of a batch is read once. Scripts without spaces between words are
+read in pairs of letters.
 
 Every hit is counted by term, number of edits and context. The context is a
 window of characters around the word: quotation marks on both sides mean that it is reported, not said.
@@ -28,78 +30,104 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-QUOTES = "\"'«»“”„‘’‹›"
+QUOTES = "\"'«»“”„‘’‹›「」『』"
 PORTION = 1 << 21  # characters handled at once
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\xD7\xF7«»“”„‘’‹›]+"
+# First and last code points that are no letters of lower-case words: white space, punctuation, signs.
+BREAKS = [(0, 0x2F), (0x3A, 0x60), (0x7B, 0xA9), (0xAB, 0xB4), (0xB6, 0xB9), (0xBB, 0xBF), (0xD7, 0xD7), (0xF7, 0xF7), (0x60C, 0x60C),
+          (0x61B, 0x61F), (0x6D4, 0x6D4), (0x964, 0x965), (0x2000, 0x206F), (0x3000, 0x3004), (0x3008, 0x3020), (0x30FB, 0x30FB),
+          (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
+# Thai to Lao, Myanmar, Khmer, kana, Chinese characters.
+UNSPACED = [(0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FA), (0x30FC, 0x30FF),
+            (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)]
 SHORTEST_MISSPELLED = 5
 
 
-@dataclass(frozen=True)
-class TermAutomaton:
-    """steps[state, letter class] is the next state; terms and edits tell what a state accepts."""
+def _ranges(ranges: list[tuple[int, int]]) -> str:
+    return "".join(f"\\x{{{first:X}}}-\\x{{{last:X}}}" for first, last in ranges)
+
+
+WORDS = (f"([^{_ranges(BREAKS + UNSPACED)}]+)", f"(?=([{_ranges(UNSPACED)}]{{2}}))")  # and pairs, which overlap
+
+
+@lru_cache(maxsize=1)
+def _kinds_of_letters() -> np.ndarray:
+    """For every code point: 0 ends a word, 1 is a letter, 2 a letter of a script without spaces."""
+    kinds = np.ones(0x110000, np.uint8)
+    for kind, ranges in ((0, BREAKS), (2, UNSPACED)):
+        for first, last in ranges:
+            kinds[first:last + 1] = kind
+    return kinds
+
 
-    classes: np.ndarray
-    steps: np.ndarray
-    terms: np.ndarray
-    edits: np.ndarray
-    longest: int
+class State:
+    """Places in the trie, each with the edits made so far, and the states that follow by letter ("" for all others)."""
+
+    def __init__(self, places: frozenset[tuple[int, int]], letters: set[str], found: tuple[int, int]) -> None:
+        self.places, self.letters, self.found = places, letters, found
+        self.following: dict[str, State] = {}
+
+
+class TermAutomaton:
+    """Accepts every term, and every word one edit from a term of five and more letters."""
+
+    def __init__(self, lexicon: tuple[str, ...]) -> None:
+        self.longest = max(map(len, lexicon), default=0) + 1
+        self.children: list[dict[str, int]] = [{}]
+        self.ends: dict[int, int] = {}
+        self.tolerant = [False]  # whether a long enough term lies below the trie node or ends there
+        self.long = [len(term) >= SHORTEST_MISSPELLED for term in lexicon]
+        for number, term in enumerate(lexicon):
+            node = 0
+            for c in term:
+                self.tolerant[node] |= self.long[number]
+                if c not in self.children[node]:
+                    self.children[node][c] = len(self.children)
+                    self.children.append({})
+                    self.tolerant.append(False)
+                node = self.children[node][c]
+            self.tolerant[node] |= self.long[number]
+            self.ends[node] = number
+        self.states: dict[frozenset[tuple[int, int]], State] = {}
+        self.start = self._state({(0, 0)})
+
+    def _edited(self, node: int) -> set[tuple[int, int]]:
+        return {(child, 1) for child in self.children[node].values() if self.tolerant[child]}
+
+    def _state(self, places: set[tuple[int, int]]) -> State:
+        for node in [node for node, edits in places if edits == 0]:
+            places |= self._edited(node)  # a letter missing from the word
+        key = frozenset(places)
+        if key not in self.states:
+            found = min(((edits, self.ends[node]) for node, edits in key if node in self.ends
+                         and (edits == 0 or self.long[self.ends[node]])), default=(0, -1))
+            self.states[key] = State(key, {c for node, _ in key for c in self.children[node]}, found[::-1])
+        return self.states[key]
+
+    def _next(self, state: State, letter: str) -> State:
+        after: set[tuple[int, int]] = set()
+        for node, edits in state.places:
+            if letter in self.children[node]:
+                after.add((self.children[node][letter], edits))
+            if edits == 0 and self.tolerant[node]:
+                after |= {(node, 1)} | self._edited(node)  # a letter too many, or another letter
+        return self._state(after)
+
+    def find(self, word: str) -> tuple[int, int]:
+        """Number of the nearest term and the edits to it; -1 if none is near."""
+        state = self.start
+        for c in word:
+            letter = c if c in state.letters else ""
+            if letter not in state.following:
+                state.following[letter] = self._next(state, letter)
+            state = state.following[letter]
+            if not state.places:
+                break
+        return state.found
 
 
 @lru_cache(maxsize=2)
 def build_automaton(lexicon: tuple[str, ...]) -> TermAutomaton:
-    """Automaton accepting every term, and every word one edit from a term of five and more letters."""
-    letters = sorted({c for term in lexicon for c in term})
-    class_of = {c: i + 2 for i, c in enumerate(letters)}  # 0 ends a word, 1 is any other letter
-    children: list[dict[int, int]] = [{}]
-    ends: dict[int, int] = {}
-    tolerant = [False]  # whether a long enough term lies below the trie node
-    for number, term in enumerate(lexicon):
-        node = 0
-        for c in term:
-            tolerant[node] |= len(term) >= SHORTEST_MISSPELLED
-            if class_of[c] not in children[node]:
-                children[node][class_of[c]] = len(children)
-                children.append({})
-                tolerant.append(False)
-            node = children[node][class_of[c]]
-        tolerant[node] |= len(term) >= SHORTEST_MISSPELLED
-        ends[node] = number
-
-    def closed(places: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
-        """Add places reached by a letter missing from the word."""
-        more = {(child, 1) for node, edits in places if edits == 0 for child in children[node].values() if tolerant[child]}
-        return frozenset(places | more)
-
-    start = closed({(0, 0)})
-    states, todo, rows, accepted = {frozenset(): 0, start: 1}, [start], [[0] * (len(letters) + 2)], [(-1, 0)]
-    while todo:
-        places = todo.pop(0)
-        exact = [(edits, ends[node]) for node, edits in places if node in ends
-                 and (edits == 0 or len(lexicon[ends[node]]) >= SHORTEST_MISSPELLED)]
-        accepted.append((min(exact)[1], min(exact)[0]) if exact else (-1, 0))
-        row = [0]
-        for letter in range(1, len(letters) + 2):
-            after: set[tuple[int, int]] = set()
-            for node, edits in places:
-                if letter in children[node]:
-                    after.add((children[node][letter], edits))
-                if edits == 0 and tolerant[node]:
-                    after.add((node, 1))  # a letter too many
-                    after |= {(child, 1) for child in children[node].values() if tolerant[child]}  # another letter
-            target = closed(after)
-            if target not in states:
-                states[target] = len(states)
-                todo.append(target)
-            row.append(states[target])
-        rows.append(row)
-    classes = np.ones(0x3000, np.uint8 if len(letters) < 250 else np.uint16)
-    for code in (*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0xC0), 0xD7, 0xF7, *map(ord, QUOTES), *range(0x2000, 0x2070)):
-        classes[code] = 0
-    for c, number in class_of.items():
-        if ord(c) < len(classes):
-            classes[ord(c)] = number
-    return TermAutomaton(classes, np.array(rows, np.int32), np.array([a[0] for a in accepted], np.int32),
-                         np.array([a[1] for a in accepted], np.int32), max(map(len, lexicon), default=0) + 1)
+    return TermAutomaton(lexicon)
 
 
 def hits(texts: list[str | None], automaton: TermAutomaton, window: int = 40) -> Iterator[tuple[int, int, int, int]]:
@@ -113,24 +141,27 @@ def hits(texts: list[str | None], automaton: TermAutomaton, window: int = 40) ->
         joined = ("\n" * window).join(["", *(texts[i].lower() for i in taken), ""])
         codes = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
         starts_of = np.cumsum([window] + [len(texts[i].lower()) + window for i in taken])
-        classes = automaton.classes[np.minimum(codes, len(automaton.classes) - 1)]
-        inside = classes > 0
+        kinds = _kinds_of_letters()[codes]
+        inside = kinds == 1
         borders = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        starts, ends = borders[::2], borders[1::2]
+        pairs = np.flatnonzero((kinds[1:] == 2) & (kinds[:-1] == 2))
+        starts, ends = np.concatenate((borders[::2], pairs)), np.concatenate((borders[1::2], pairs + 2))
         short = ends - starts <= automaton.longest
         starts, ends = starts[short], ends[short]
-        state = np.ones(len(starts), np.int32)
+        keys, alive = np.zeros(len(starts), np.uint64), np.arange(len(starts))
         for step in range(automaton.longest):
-            alive = np.flatnonzero((starts + step < ends) & (state > 0))
+            alive = alive[starts[alive] + step < ends[alive]]
             if not len(alive):
                 break
-            state[alive] = automaton.steps[state[alive], classes[starts[alive] + step]]
-        for at in np.flatnonzero(automaton.terms[state] >= 0):
+            keys[alive] = (keys[alive] + codes[starts[alive] + step] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        _, first, word = np.unique(keys, return_index=True, return_inverse=True)
+        found = np.array([automaton.find(joined[starts[i]:ends[i]]) for i in first], np.int64).reshape(-1, 2)
+        for at in np.flatnonzero(found[word, 0] >= 0):
             begin, end = int(starts[at]), int(ends[at])
             quoted = (any(q in joined[begin - window:begin] for q in QUOTES)
                       and any(q in joined[end:end + window] for q in QUOTES))
             row = taken[int(np.searchsorted(starts_of, begin, "right")) - 1]
-            yield row, int(automaton.terms[state[at]]), int(automaton.edits[state[at]]), int(quoted)
+            yield row, int(found[word[at], 0]), int(found[word[at], 1]), int(quoted)
 
 
 @dataclass
@@ -157,7 +188,8 @@ def learn_lexicon(samples: DataFrame, max_terms: int = 300, min_ratio: float = 3
     bad, good = totals.get(1, 0), totals.get(0, 0)
     if not bad:
         return ()
-    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD})"), F.lit(1)))).alias("word")
+    word = F.explode(F.array_distinct(F.concat(*(
+        F.regexp_extract_all(F.lower("text"), F.lit(words), F.lit(1)) for words in WORDS)))).alias("word")
     counted = (samples.select("toxic", word).groupBy("word")
                .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
     ratio = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
