@@ -178,11 +178,12 @@ class ToxicityModel:
     length_weight: float = 0.0
 
 
-def learn_lexicon(samples: DataFrame, max_terms: int = 300, min_ratio: float = 3.0) -> tuple[str, ...]:
-    """Words that mark toxic documents: at most max_terms, from (text, toxic) rows.
+def learn_lexicon(samples: DataFrame, min_texts: int = 3, min_ratio: float = 3.0) -> tuple[str, ...]:
+    """All words that mark toxic documents, from (text, toxic) rows.
 
-    A term occurs in at least three and 1% of the toxic documents, and its share of
-    them is at least e ** min_ratio times its share of the others.
+    A term occurs in at least min_texts toxic documents, however many there are, so that
+    rare languages have terms too. Its share of them is at least e ** min_ratio times
+    its share of the others.
     """
     totals = {r["toxic"]: r["count"] for r in samples.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
@@ -193,8 +194,8 @@ def learn_lexicon(samples: DataFrame, max_terms: int = 300, min_ratio: float = 3
     counted = (samples.select("toxic", word).groupBy("word")
                .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
     ratio = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
-    chosen = (counted.where((F.col("bad") >= max(3, 0.01 * bad)) & (ratio >= min_ratio) & (F.length("word") > 1))
-              .orderBy(F.desc("bad"), "word").limit(max_terms).select("word").collect())
+    chosen = (counted.where((F.col("bad") >= min_texts) & (ratio >= min_ratio) & (F.length("word") > 1))
+              .select("word").collect())
     return tuple(sorted(r["word"] for r in chosen))
 
 
