@@ -83,13 +83,19 @@ def with_next(documents: DataFrame, order: str, value: str, parts: int | None =
     parts = parts or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.coalesce(F.col(order).cast("bigint"), F.lit(-(2 ** 63)))
     shares = [i / parts for i in range(1, parts)] + [1.0]
-    found = documents.agg(F.percentile_approx(place, shares, 100 * parts).alias("tops"), F.max(place).alias("top")).first()
-    tops = sorted({*(found["tops"] or []), found["top"] or 0})
-    limits = F.array(*(F.lit(t).cast("bigint") for t in tops))
-    steps = [2 ** i for i in reversed(range(len(tops).bit_length()))]
-    # Binary search: how many range tops lie below the row.
-    own = F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda low, step: F.when(
-        F.coalesce(F.get(limits, low + step - 1) < place, F.lit(False)), low + step).otherwise(low))
+
+    def tops_below(tops: list[int]) -> Column:
+        """Binary search: how many range tops lie below the row."""
+        limits = F.array(*(F.lit(t).cast("bigint") for t in tops))
+        steps = [2 ** i for i in reversed(range(len(tops).bit_length()))]
+        return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda low, step: F.when(
+            F.coalesce(F.get(limits, low + step - 1) < place, F.lit(False)), low + step).otherwise(low))
+
+    near = documents.agg(F.percentile_approx(place, shares, 100 * parts)).first()[0]
+    # Percentiles are doubles, which miss large numbers: the highest row of each range is its top.
+    tops = sorted(r["top"] for r in documents.groupBy(tops_below(sorted({*(near or [0])})).alias("range")).agg(
+        F.max(place).alias("top")).collect()) or [0]
+    limits, own = F.array(*(F.lit(t).cast("bigint") for t in tops)), tops_below(tops)
     is_top = F.coalesce(F.get(limits, F.col("range")) == place, F.lit(False))
     both = F.array(F.struct(F.col("range").alias("range"), F.lit(0).alias("guest")),
                    F.struct(((F.col("range") + 1) % len(tops)).alias("range"), F.lit(1).alias("guest")))

@@ -170,3 +170,10 @@ def test_word_counts_behind_the_scores(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert math.isclose(r.base_score, base) and r.score < 0
     assert lm_scoring.score_documents(rows.limit(0), training, path).count() == 0
+
+
+def test_next_document_of_ids_beyond_doubles(spark):
+    rows = [(2 ** 62 + 3 * i, str(i)) for i in range(60)]
+    ranged = fingerprints.with_next(spark.createDataFrame(rows, "n long, v string"), "n", "v", 6)
+    got = ranged.withColumn("next", F.lead("v").over(fingerprints.in_ranges("n", "v"))).where("guest = 0").collect()
+    assert {r.v: r.next for r in got} == {str(i): str((i - 1) % 60) for i in range(60)}
