@@ -7,7 +7,8 @@ Each stage takes (spark, docs, folder) and works on every document that the stag
 before it kept. ``run`` writes each result as Parquet under the shared checkpoint
 folder and reads it back, so a lost executor costs a part of one stage.
 
-Rows that share a doc_id are kept or dropped together; null ids share one.
+The first stage gives every row a number of its own (``_row``), by which the later ones
+keep or drop it: rows with a null or repeated doc_id are separate documents.
 """
 
 from __future__ import annotations
@@ -22,21 +23,23 @@ from paceline.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those about equally near to two languages."""
+    docs = docs.withColumn("_row", F.monotonically_increasing_id())
     found = docs.withColumn("_found", language_id.language(F.col("text"), queries.language_model(docs)))
     return found.where((F.col("_found.language") != language_id.UNDETERMINED) & ~F.col("_found.ambiguous")).drop("_found")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate component."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=2).select(F.col("component").alias("_kept")).distinct()
-    return docs.join(groups, docs["doc_id"].eqNullSafe(groups["_kept"]), "left_semi")
+    # Null ids come last; of equal ids the first row is kept.
+    ordered = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("place"), "text")
+    groups = simhash.near_duplicates(ordered, "place", shingle=3, distance=2)
+    return docs.join(groups.select("component._row").distinct(), "_row", "left_semi")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.benchmark_overlap(docs, read_table(spark, folder, "benchmark"))
-    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("_hit"))
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["_hit"]), "left_anti")
+    found = decontamination.benchmark_overlap(docs, read_table(spark, folder, "benchmark"), document_id="_row")
+    return docs.join(found.where("n_hit > 0").select("_row"), "_row", "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paceline.llm import decontamination, fingerprints, lm_scoring, simhash, suffix_dedup, token_counts
 from paceline.operators.components import connected_components
 
@@ -177,3 +178,16 @@ def test_next_document_of_ids_beyond_doubles(spark):
     ranged = fingerprints.with_next(spark.createDataFrame(rows, "n long, v string"), "n", "v", 6)
     got = ranged.withColumn("next", F.lead("v").over(fingerprints.in_ranges("n", "v"))).where("guest = 0").collect()
     assert {r.v: r.next for r in got} == {str(i): str((i - 1) % 60) for i in range(60)}
+
+
+def test_pipeline_stages_tell_rows_with_one_id_apart(spark, tmp_path):
+    # Made-up documents.
+    passage = "twelve quiet rivers run over seven blue stones near the old map"
+    spark.createDataFrame([("a", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = ["a kind house stands on the green hill", "seven ships sail far beyond the northern harbour wall"]
+    rows = [(i, t, n) for i in (None, 7) for n, t in enumerate([f"so {passage} it says", *clean])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row long").withColumn("_row", F.col("_row") + F.coalesce("doc_id", F.lit(0)))
+    kept = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter((i, t) for i in (None, 7) for t in clean)
+    single = corpus_pipeline.one_of_each(spark, docs.withColumn("doc_id", F.lit(7).cast("long")), str(tmp_path))
+    assert sorted(r.text for r in single.collect()) == sorted({r[1] for r in rows})
