@@ -22,9 +22,15 @@ from paceline.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those about equally near to two languages."""
+    """Drop documents without letters and those about equally near to two languages.
+
+    Without any labelled document no language is known, and all texts with letters stay.
+    """
+    model = queries.language_model(docs)
     docs = docs.withColumn("_row", F.monotonically_increasing_id())
-    found = docs.withColumn("_found", language_id.language(F.col("text"), queries.language_model(docs)))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language_id.language(F.col("text"), model))
     return found.where((F.col("_found.language") != language_id.UNDETERMINED) & ~F.col("_found.ambiguous")).drop("_found")
 
 

@@ -191,3 +191,8 @@ def test_pipeline_stages_tell_rows_with_one_id_apart(spark, tmp_path):
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter((i, t) for i in (None, 7) for t in clean)
     single = corpus_pipeline.one_of_each(spark, docs.withColumn("doc_id", F.lit(7).cast("long")), str(tmp_path))
     assert sorted(r.text for r in single.collect()) == sorted({r[1] for r in rows})
+
+
+def test_texts_with_letters_stay_where_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "río", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
