@@ -10,7 +10,8 @@ pair that would have merged first. Back-pointers from the end of the word give
 the ids.
 
 Words repeat, so each worker keeps the encodings of chunks (text between plain
-spaces or line ends) that it has met, up to a bound.
+spaces or line ends) that it has met. What it keeps is bounded in bytes, and a long
+chunk, such as a text without spaces, is never kept.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ from pyspark.sql import functions as F
 WORD_END = "</w>"
 # One character that stands for the end of a word inside the automaton.
 END_MARK = "\ue000"
+# Chunks of more characters are encoded anew each time.
+LONGEST_KEPT = 64
+# What a kept chunk takes beside its characters and ids: two objects and a table entry.
+ENTRY_BYTES = 180
 # Up to this letter all Unicode editions agree on case, classes and composition.
 LAST_SETTLED = "\u024f"
 
@@ -42,7 +47,7 @@ def byte_characters() -> dict[int, str]:
 class WordEncoder:
     """Encoder of a vocabulary with word ends, built from its JSON description."""
 
-    def __init__(self, description: str, remembered: int = 200_000) -> None:
+    def __init__(self, description: str, memory: int = 128 << 20) -> None:
         import ahocorasick
         from tokenizers import Tokenizer
 
@@ -76,13 +81,14 @@ class WordEncoder:
             if number in self.rank or len(marked.removesuffix(END_MARK)) == 1:
                 self.automaton.add_word(marked, (number, len(marked)))
         self.automaton.make_automaton()
-        self.remembered = remembered
+        self.memory = memory  # bytes for kept chunks and tested pairs
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.older: dict[str, bytes] = {}  # what was known before it got too much
 
     def may_follow(self, left: int, right: int) -> bool:
         """True if the encoder leaves these two tokens side by side."""
-        if len(self.compatible) > 3 * self.remembered:
+        if len(self.compatible) * ENTRY_BYTES > self.memory // 2:
             self.compatible.clear()
         answer = self.compatible[left << 32 | right] = self._stays_apart(left, right)
         return answer
@@ -140,13 +146,18 @@ class WordEncoder:
         return ["".join(map(self.characters.__getitem__, w.encode("utf-8"))) for w in self.words.findall(text)]
 
     def chunk(self, text: str) -> bytes:
-        """Ids of one chunk (little-endian, 32 bits each), remembered for its next use."""
-        if len(self.known) >= self.remembered:
-            self.older, self.known = self.known, {}
+        """Ids of one chunk (little-endian, 32 bits each), kept for its next use unless it is long."""
         found = self.older.get(text)
-        if found is not None:
+        if found is None:
+            found = self._encode_chunk(text)
+        if len(text) <= LONGEST_KEPT:
+            if self.known_bytes > self.memory // 4:
+                self.older, self.known, self.known_bytes = self.known, {}, 0
             self.known[text] = found
-            return found
+            self.known_bytes += len(text) + len(found) + ENTRY_BYTES
+        return found
+
+    def _encode_chunk(self, text: str) -> bytes:
         ids: list[int] = []
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.special:
@@ -154,8 +165,7 @@ class WordEncoder:
             else:
                 for word in self._words(part):
                     ids += self.encode_word(word)
-        found = self.known[text] = b"".join(map(self.id_bytes.__getitem__, ids))
-        return found
+        return b"".join(map(self.id_bytes.__getitem__, ids))
 
     def encode(self, text: str) -> bytes:
         known = self.known.get
@@ -216,3 +226,23 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
             yield pa.array([decode_ids(np.frombuffer(b.as_py() or b"", "<u4").tolist(), texts) for b in batch], pa.string())
 
     return decoded(ids)
+
+
+def round_trip(text: Column, tokenizer_path: str) -> Column:
+    """Struct of the token ``ids`` of each text, as ``encode`` gives them, and the ``text`` they decode to.
+
+    Both steps share one Python worker, which needs less memory than one for each.
+    """
+    description = _read(tokenizer_path)
+
+    @F.arrow_udf("ids binary, text string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        import numpy as np
+
+        encoder, texts = worker_encoder(description), token_texts(description)
+        for batch in batches:
+            ids = pa.array([encoder.encode(t.as_py() or "") for t in batch], pa.binary())
+            decoded = pa.array([decode_ids(np.frombuffer(i.as_buffer() or b"", "<u4").tolist(), texts) for i in ids], pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
+
+    return both(text)
