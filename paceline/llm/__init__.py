@@ -12,6 +12,9 @@ Every operator takes DataFrames and column names and returns a DataFrame:
 * ``toxicity``          abusive documents, misspelled terms included
 * ``token_counts``      tokens per document
 * ``lm_scoring``        log-probability of each document
+* ``packing``           sequences of neighbouring documents for training
+* ``fill_in_middle``    texts reordered so that a model learns to fill gaps
+* ``whitening``         vectors on their main components, scaled to variance one
 
-``queries`` applies each of them to the ``documents`` table of a folder.
+``queries`` applies each of them to the tables of a folder.
 """

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from paceline.llm import (
     bpe,
     decontamination,
+    fill_in_middle,
     fingerprints,
     language_id,
     lm_scoring,
+    packing,
     sampling,
     secret_scan,
     simhash,
     suffix_dedup,
     token_counts,
     toxicity,
+    whitening,
 )
 from paceline.session import work_root
 from paceline.sources.tables import read_table
@@ -49,10 +52,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of ids and text."""
     path = token_counts.tokenizer_file(WORD_VOCABULARY)
-    encoded = read_table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"))
+    done = read_table(spark, folder, "documents").select("doc_id", bpe.round_trip(F.col("text"), path).alias("done"))
+    return done.select(
+        "doc_id", (F.octet_length("done.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("done.ids", 256).alias("ids_sha256"), F.sha2("done.text", 256).alias("decoded_sha256"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,10 +126,12 @@ TOXICITY_SAMPLE = 8000  # labelled documents per label
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").where(sampling.remainder(F.col("doc_id"), 3) != 1)
-    chosen = sampling.sample_by(labels.select("doc_id", "toxic"), "toxic", ["doc_id"], TOXICITY_SAMPLE)
-    # Read by three training steps: kept in the shared folder, with at most twice the sample's rows.
-    samples = checkpointed(documents.join(chosen, "doc_id").select("text", "toxic"))
+    labels = (read_table(spark, folder, "labels").where((sampling.remainder(F.col("doc_id"), 3) != 1) & F.col("toxic").isin(0, 1))
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    chosen = sampling.sample_by(labels, "toxic", ["doc_id"], TOXICITY_SAMPLE)
+    # The chosen ids are distinct and about twice the sample size at any scale, so they
+    # are sent to the texts, not the texts to them. Three training steps read the result.
+    samples = checkpointed(documents.join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
     score = toxicity.toxicity(F.col("text"), toxicity.train(samples))
     return documents.select("doc_id", (sampling.remainder(F.col("doc_id"), 3) == 1).alias("held_out"),
                             score.alias("score")).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
@@ -158,3 +163,31 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once strings of 100 bytes seen earlier are removed."""
     kept = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"), length=REPEATED_BYTES)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+DOCUMENT_END = 1  # the id that ends each packed document
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in sequences of one context window."""
+    pieces = packing.pack(read_table(spark, folder, "documents"), token_counts.tokenizer_file(WORD_VOCABULARY),
+                          length=CONTEXT_TOKENS, end_id=DOCUMENT_END)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its cuts, digests of the example and of the text rebuilt from it."""
+    examples = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+STEPS_PER_UNIT, MIDDLE_STEP = 64, 1_000_000  # embeddings in whole steps, for exact sums
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its 32 main components, each scaled to variance one."""
+    embeddings = read_table(spark, folder, "embeddings").where(F.col("embedding").isNotNull() & ~F.exists(
+        "embedding", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * STEPS_PER_UNIT) + MIDDLE_STEP)
+    return whitening.whiten(embeddings.select("vec_id", steps.alias("vector")), "vec_id", "vector", components=32)
