@@ -59,9 +59,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document (little-endian, 32 bits each), with a digest of the text they decode to."""
     path = token_counts.tokenizer_file(queries.WORD_VOCABULARY)
-    return docs.withColumn("token_ids", bpe.encode(F.col("text"), path)).select(
-        "doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.decode(F.col("token_ids"), path), 256).alias("decoded_sha256"))
+    done = docs.select("doc_id", bpe.round_trip(F.col("text"), path).alias("done"))
+    return done.select(
+        "doc_id", F.col("done.ids").alias("token_ids"), (F.octet_length("done.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("done.text", 256).alias("decoded_sha256"))
 
 
 STAGES = [
