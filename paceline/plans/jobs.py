@@ -1,14 +1,14 @@
 """End-to-end jobs between zones.
 
 * ``land_raw_zone``     raw activities -> ``raw/activities/extract_id=<n>/`` (JSON Lines, nulls kept)
-* ``raw_to_processed``  complete listings, converted -> ``processed/{activities,stats,listings}``
+* ``raw_to_processed``  complete listings and usable totals, converted -> a processed zone
+* ``refresh_processed_zone``  the same for each athlete's newest ready snapshot only
 * ``processed_to_report``  processed current listings -> the long-run report as JSON
 * ``export_report_parquet``  the report as Parquet, replacing the previous version
 
 Every job is a short chain of scans, narrow transforms and at most a couple of
-aggregations; writes go through Spark's commit protocol and replace only the
-extract folders they produce, so a failed or repeated run leaves other runs'
-output untouched.
+aggregations. A processed zone (``sources.snapshots``) changes from one version to
+the next as a whole, and a run converts only what is new.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paceline.operators.activities import convert_activities
+from paceline.operators.audit import snapshot_load_check
 from paceline.operators.joins import join_small
 from paceline.operators.listings import LISTING_KEYS, complete_listings
 from paceline.operators.reports import long_run_summary
-from paceline.operators.totals import convert_stats, parse_totals_docs
+from paceline.operators.totals import classify_totals_docs, convert_stats, parse_totals_docs
 from paceline.schemas import (
     ACTIVITIES_DDL, PROCESSED_ACTIVITIES_DDL, REPORT_DDL, TOTALS_RECORD_DDL, struct_type,
 )
-from paceline.sources import zones
+from paceline.sources import snapshots, zones
 
 
 class MissingInputError(FileNotFoundError):
@@ -59,41 +60,63 @@ def land_raw_zone(activities: DataFrame, zone: str) -> DataFrame:
     return zones.read_snapshots(activities.sparkSession, path, schema).select(*schema.fieldNames())
 
 
-def raw_to_processed(activities: DataFrame, fetch_log: DataFrame, totals_docs: DataFrame,
-                     zone: str) -> dict[str, str]:
-    """Convert complete listings and their totals into the processed zone.
+def _named_documents(totals_docs: DataFrame) -> DataFrame:
+    """Snapshots with a totals document; the stamp is null where none can be used."""
+    usable = F.when(F.col("reason").isNull(), F.struct("fetched_at", F.xxhash64("body")))
+    return classify_totals_docs(totals_docs).groupBy(*LISTING_KEYS).agg(
+        F.to_json(F.max(usable)).alias("stamp")).select(F.lit("stats").alias("dataset"), *LISTING_KEYS, "stamp")
 
-    Writes, per extract folder (replacing only the extracts present):
-    ``activities`` (converted rows of complete listings, weight training
-    dropped, unknown columns passed through, repeats kept), ``stats``
-    (converted records of every usable totals document) and ``listings`` (the
-    complete listings with their row counts, so an empty complete listing is
-    still known). Returns the written paths.
+
+def _landed(activities: DataFrame, totals_docs: DataFrame) -> dict:
+    return {"activities": (activities, convert_activities),
+            "stats": (totals_docs, lambda docs: convert_stats(parse_totals_docs(docs)))}
+
+
+def raw_to_processed(activities: DataFrame, fetch_log: DataFrame, totals_docs: DataFrame, zone: str) -> int | None:
+    """Bring a processed zone up to date with landed listings and totals; return its version.
+
+    The zone shows ``activities``, the converted rows of complete listings (weight training
+    dropped, unknown columns passed through, repeats kept), and ``stats``, the converted records of
+    usable totals documents. Only listings and documents that are new or landed again are
+    converted; a listing that the log now shows as incomplete is taken out. What the inputs
+    don't mention stays, and so does a listing whose rows are not among them.
     """
-    base = zone.rstrip("/")
-    paths = {
-        "activities": f"{base}/activities",
-        "stats": f"{base}/stats",
-        "listings": f"{base}/listings",
-    }
-    # The complete-listings table (one row per listing) is kept in memory for
-    # the job: written as its own dataset, then used as the join keys that
-    # select the activity rows, so completeness is computed once.
-    listings = complete_listings(activities, fetch_log).where("complete").select(
-        *LISTING_KEYS, "landed_rows").persist()
+    requested = fetch_log.where("endpoint = 'activities'").groupBy(*LISTING_KEYS).agg(
+        F.count(F.lit(1)).alias("requests"), F.max("requested_at").alias("last_request_at"))
+    stamp = F.when(F.col("complete"), F.to_json(F.struct("landed_rows", "requests", "last_request_at")))
+    listings = (complete_listings(activities, fetch_log).join(requested, LISTING_KEYS, "left")
+                .where("NOT complete OR landed_rows > 0 OR logged_items = 0")
+                .select(F.lit("activities").alias("dataset"), *LISTING_KEYS, stamp.alias("stamp")))
+    return snapshots.publish(listings.unionByName(_named_documents(totals_docs)), _landed(activities, totals_docs), zone.rstrip("/"))
+
+
+def refresh_processed_zone(activities: DataFrame, fetch_log: DataFrame, totals_docs: DataFrame, zone: str) -> int | None:
+    """Let a zone show each athlete's newest snapshot that is ready; return its version.
+
+    A snapshot is ready with a complete listing and a usable totals document. It replaces all that
+    the zone shows of its athlete, even if its listing is empty. One that is not ready, or no
+    newer than what the zone has, changes nothing.
+    """
+    zone = zone.rstrip("/")
+    held = snapshots.visible_snapshots(activities.sparkSession, zone)
+    ready = snapshot_load_check(totals_docs, activities, fetch_log).where("ready")
+    newest = ready.groupBy("athlete_id").agg(F.max("extract_id").alias("extract_id"))
+    had = held.groupBy("athlete_id").agg(F.max("extract_id").alias("had"))
+    # One row per athlete at most; kept, as it says both what comes and what goes.
+    news = newest.join(had, "athlete_id", "left").where("had IS NULL OR extract_id > had").select(*LISTING_KEYS).persist()
+    datasets = F.explode(F.array(F.lit("activities"), F.lit("stats"))).alias("dataset")
+    shown = news.select(datasets, *LISTING_KEYS, F.lit("newest").alias("stamp"))
+    hidden = held.join(news.select("athlete_id"), "athlete_id", "left_semi").select(
+        "dataset", *LISTING_KEYS, F.lit(None).cast("string").alias("stamp"))
     try:
-        zones.write_json(listings, paths["listings"], keep_nulls=True)
-        rows = join_small(activities, listings.select(*LISTING_KEYS), LISTING_KEYS, "left_semi")
-        zones.write_json(convert_activities(rows), paths["activities"], keep_nulls=True)
+        return snapshots.publish(shown.unionByName(hidden), _landed(activities, totals_docs), zone)
     finally:
-        listings.unpersist()
-    zones.write_json(convert_stats(parse_totals_docs(totals_docs)), paths["stats"], keep_nulls=False)
-    return paths
+        news.unpersist()
 
 
 def read_processed_activities(spark: SparkSession, zone: str) -> DataFrame:
     """Processed activities with the declared schema."""
-    return zones.read_json(spark, f"{zone.rstrip('/')}/activities", PROCESSED_ACTIVITIES_DDL)
+    return snapshots.read_visible(spark, zone.rstrip("/"), "activities", PROCESSED_ACTIVITIES_DDL)
 
 
 def read_all_processed_fields(spark: SparkSession, zone: str) -> DataFrame:
@@ -102,32 +125,26 @@ def read_all_processed_fields(spark: SparkSession, zone: str) -> DataFrame:
     Known fields have their declared types; the types of others are found in
     the files, which costs one more pass over them.
     """
-    path = f"{zone.rstrip('/')}/activities"
     declared = struct_type(PROCESSED_ACTIVITIES_DDL).fields
     names = {f.name for f in declared}
     declared += [f for f in struct_type(ACTIVITIES_DDL).fields if f.name not in names]
     names = {f.name for f in declared}
-    found = spark.read.json(path).schema.fields
-    return zones.read_json(spark, path, T.StructType(declared + [f for f in found if f.name not in names]))
+    found = snapshots.read_visible(spark, zone.rstrip("/"), "activities").schema.fields
+    return snapshots.read_visible(spark, zone.rstrip("/"), "activities",
+                                  T.StructType(declared + [f for f in found if f.name not in names]))
 
 
 def read_processed_stats(spark: SparkSession, zone: str) -> DataFrame:
     """Processed totals records (times as text) with the declared schema."""
     ddl = TOTALS_RECORD_DDL.replace("moving_time BIGINT", "moving_time STRING").replace(
         "elapsed_time BIGINT", "elapsed_time STRING")
-    return zones.read_json(spark, f"{zone.rstrip('/')}/stats", ddl)
-
-
-def read_processed_listings(spark: SparkSession, zone: str) -> DataFrame:
-    """The complete listings recorded in the processed zone."""
-    return zones.read_json(spark, f"{zone.rstrip('/')}/listings",
-                           "athlete_id BIGINT, extract_id BIGINT, landed_rows BIGINT")
+    return snapshots.read_visible(spark, zone.rstrip("/"), "stats", ddl)
 
 
 def current_processed(spark: SparkSession, zone: str) -> DataFrame:
     """Processed rows of each athlete's latest complete listing, repeats kept."""
-    latest = (read_processed_listings(spark, zone).groupBy("athlete_id")
-              .agg(F.max("extract_id").alias("extract_id")))
+    latest = (snapshots.visible_snapshots(spark, zone.rstrip("/")).where("dataset = 'activities'")
+              .groupBy("athlete_id").agg(F.max("extract_id").alias("extract_id")))
     return join_small(read_processed_activities(spark, zone), latest, LISTING_KEYS, "left_semi")
 
 

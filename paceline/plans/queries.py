@@ -197,6 +197,16 @@ def raw_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_processed_activities(spark, zone).select(*act.PROCESSED_ACTIVITY_COLUMNS)
 
 
+def refresh_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the extracts one after another to one processed zone; return its activities."""
+    tables = [_t(spark, data_dir, name) for name in ("activities", "fetch_log", "totals_docs")]
+    zone = run_dir(spark, "refreshed_zone")
+    extracts = zones.union_frames([t.select("extract_id") for t in tables]).distinct()
+    for (extract,) in sorted(extracts.where("extract_id IS NOT NULL").collect()):  # one per extract run
+        jobs.refresh_processed_zone(*[t.where(F.col("extract_id") == extract) for t in tables], zone)
+    return jobs.read_processed_activities(spark, zone).select(*act.PROCESSED_ACTIVITY_COLUMNS)
+
+
 def processed_with_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the landing job and read back every field of the processed activities."""
     rows = jobs.read_all_processed_fields(spark, _processed_zone(spark, data_dir))

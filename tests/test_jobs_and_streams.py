@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from paceline.operators import activities as act
+from paceline.operators.audit import snapshot_load_check
 from paceline.operators.listings import current_activities
+from paceline.operators.totals import convert_stats, parse_totals_docs
 from paceline.plans import current_table, jobs, queries
 from paceline.schemas import ACTIVITIES_DDL, FETCH_LOG_DDL, TABLE_DDL
 from paceline.sources import zones
@@ -70,6 +72,71 @@ def test_raw_to_processed_replaces_only_its_extracts(spark, sf001):
     assert sorted(before) == sorted(after)
 
 
+def _files(folder: str) -> set[str]:
+    return {os.path.join(where, name) for where, _, names in os.walk(folder) for name in names}
+
+
+def test_processed_zone_takes_out_listings_that_failed_later(spark, sf001):
+    acts, log, docs = (read_table(spark, sf001, name) for name in ("activities", "fetch_log", "totals_docs"))
+    zone = _fresh()
+    first = jobs.raw_to_processed(acts, log, docs, zone)
+    held = jobs.read_processed_activities(spark, zone)
+    had = {r.extract_id: r["count"] for r in held.groupBy("extract_id").count().collect()}
+    written = _files(zone)
+    assert jobs.raw_to_processed(acts, log, docs, zone) == first and _files(zone) == written  # no news
+    extract = max(had)
+    failed = log.withColumn("status", F.when(F.col("extract_id") == extract, 500).otherwise(F.col("status")))
+    assert jobs.raw_to_processed(acts, failed, docs, zone) == first + 1
+    now = {r.extract_id: r["count"] for r in jobs.read_processed_activities(spark, zone).groupBy("extract_id").count().collect()}
+    assert now == {e: n for e, n in had.items() if e != extract}
+    assert written <= _files(zone)
+    # Who read the earlier version goes on seeing it.
+    assert {r.extract_id: r["count"] for r in held.groupBy("extract_id").count().collect()} == had
+
+
+def test_zone_is_unchanged_until_a_run_commits(spark, sf001, monkeypatch):
+    acts, log, docs = (read_table(spark, sf001, name) for name in ("activities", "fetch_log", "totals_docs"))
+    zone = _fresh()
+    early = [t.where("extract_id <= 5") for t in (acts, log, docs)]
+    jobs.raw_to_processed(*early, zone)
+    before = sorted(map(str, jobs.read_processed_activities(spark, zone).collect()))
+    write = zones.write_json
+
+    def broken(df, path, **options):
+        write(df, path, **options)
+        raise OSError("made-up failure after the first dataset was written")
+
+    monkeypatch.setattr(zones, "write_json", broken)
+    with pytest.raises(OSError):
+        jobs.raw_to_processed(acts, log, docs, zone)
+    monkeypatch.undo()
+    assert sorted(map(str, jobs.read_processed_activities(spark, zone).collect())) == before
+    jobs.raw_to_processed(acts, log, docs, zone)
+    assert jobs.read_processed_activities(spark, zone).count() > len(before)
+
+
+def test_refreshed_zone_shows_each_newest_ready_snapshot(spark, sf001):
+    acts, log, docs = (read_table(spark, sf001, name) for name in ("activities", "fetch_log", "totals_docs"))
+    zone = _fresh()
+    for part in ("extract_id <= 6", "extract_id > 6"):
+        jobs.refresh_processed_zone(acts.where(part), log.where(part), docs.where(part), zone)
+    ready = snapshot_load_check(docs, acts, log).where("ready").groupBy("athlete_id").agg(F.max("extract_id").alias("extract_id"))
+    for got, landed in ((jobs.read_processed_activities(spark, zone), act.convert_activities(acts)),
+                        (jobs.read_processed_stats(spark, zone), convert_stats(parse_totals_docs(docs)))):
+        want = landed.join(ready, ["athlete_id", "extract_id"], "left_semi").select(*got.columns)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    written = _files(zone)
+    jobs.refresh_processed_zone(acts, log, docs, zone)
+    assert _files(zone) == written
+    # An athlete whose next listing is empty keeps nothing.
+    athlete, extract = ready.first()
+    request = spark.createDataFrame([(1, 1, extract + 1, athlete, "activities", 1, None, 200, None, 0, None)], FETCH_LOG_DDL)
+    good = docs.where("status = 200 AND try_parse_json(body) IS NOT NULL").limit(1).withColumns(
+        {"athlete_id": F.lit(athlete), "extract_id": F.lit(extract + 1)})
+    jobs.refresh_processed_zone(acts.limit(0), request, good, zone)
+    assert jobs.read_processed_activities(spark, zone).where(F.col("athlete_id") == athlete).isEmpty()
+
+
 def test_current_table_upserts_are_idempotent_and_incremental(spark, sf001):
     acts = read_table(spark, sf001, "activities")
     log = read_table(spark, sf001, "fetch_log")
