@@ -60,6 +60,28 @@ def land_raw_zone(activities: DataFrame, zone: str) -> DataFrame:
     return zones.read_snapshots(activities.sparkSession, path, schema).select(*schema.fieldNames())
 
 
+def load_listings(spark: SparkSession, path: str, out: str, columns: tuple[str, ...]) -> DataFrame:
+    """Load activity arrays of which some elements may be malformed; return a row per element.
+
+    The files lie in ``extract_id=<n>`` folders under ``path``. An element that is no object, or has a
+    value that its column can't hold, is ``corrupt``: its text is kept as ``record``, its other
+    columns are null, and no other row changes. Good and corrupt rows are written apart
+    (``out/elements/corrupt=...``), and their numbers per extract to ``out/status``.
+    """
+    kinds = {f.name: f for f in struct_type(ACTIVITIES_DDL)}
+    declared = T.StructType([kinds[c] for c in columns])
+    corrupt = F.col("record").isNotNull()
+    value = lambda name: F.when(~corrupt, F.col(name)).alias(name)
+    rows = zones.read_json_array(spark, path, declared, corrupt_column="record").select(
+        F.regexp_extract("_file", r"extract_id=(\d+)", 1).cast("bigint").alias("extract_id"), corrupt.alias("corrupt"),
+        *[value(c) for c in columns if c != "extract_id"], "record")
+    rows.write.partitionBy("corrupt").parquet(f"{out}/elements")
+    loaded = spark.read.schema(rows.schema).parquet(f"{out}/elements").select(*rows.columns)
+    loaded.groupBy("extract_id").agg(F.count_if(~F.col("corrupt")).alias("rows"), F.count_if("corrupt").alias("corrupt_rows")).withColumn(
+        "status", F.when(F.col("corrupt_rows") == 0, "ok").otherwise("partial")).write.parquet(f"{out}/status")
+    return loaded
+
+
 def _named_documents(totals_docs: DataFrame) -> DataFrame:
     """Snapshots with a totals document; the stamp is null where none can be used."""
     usable = F.when(F.col("reason").isNull(), F.struct("fetched_at", F.xxhash64("body")))

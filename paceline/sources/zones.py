@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from paceline.operators.joins import join_small
 from paceline.schemas import struct_type
+from paceline.sources.json_arrays import array_elements
 
 # Text formats that keep microseconds, so timestamps survive a round trip.
 JSON_OPTIONS = {
@@ -82,9 +83,19 @@ def read_json(spark: SparkSession, path: str, schema: str | T.StructType,
     return reader.schema(s).json(path)
 
 
-def read_json_array(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """Rows of a JSON document holding one top-level array (compact or indented)."""
-    return read_json(spark, path, schema, multiline=True)
+def read_json_array(spark: SparkSession, path: str, schema: str | T.StructType,
+                    corrupt_column: str | None = None) -> DataFrame:
+    """Rows of JSON documents that each hold one top-level array (compact or indented).
+
+    A long array is read by several tasks, and a malformed element changes no other
+    row. With ``corrupt_column`` such an element's text is kept there.
+    """
+    s = _schema(schema)
+    options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": corrupt_column or "_corrupt_record"}
+    if corrupt_column:
+        s = T.StructType([*s.fields, T.StructField(corrupt_column, T.StringType())])
+    return array_elements(spark, path).select("file", F.from_json("element", s, options).alias("row")).select(
+        *([F.col("file").alias("_file")] if corrupt_column else []), "row.*")
 
 
 def read_json_object(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
@@ -198,13 +209,3 @@ def scan_zone(spark: SparkSession, folder: str, names: str | list[str],
         if error:
             LOG.warning("dataset failed to load: %s", error)
     return out
-
-
-def to_json_column(df: DataFrame, name: str = "json") -> DataFrame:
-    """Serialise each row to one JSON text column (nulls kept)."""
-    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias(name))
-
-
-def from_json_column(df: DataFrame, column: str, schema: str | T.StructType) -> DataFrame:
-    """Parse a JSON text column into the columns of ``schema``."""
-    return df.select(F.from_json(column, _schema(schema)).alias("_doc")).select("_doc.*")
