@@ -66,3 +66,21 @@ def comments_of_first_activities(comments: DataFrame, first_n: DataFrame) -> Dat
         F.col("athlete.lastname").alias("author_lastname"),
         "text", "created_at", "reaction_count")
 
+
+def comment_coverage(activities: DataFrame, comments: DataFrame, first_n: DataFrame) -> DataFrame:
+    """Per listing: comments it reports, those of activities beyond ``first_n``, those landed, and the rest.
+
+    Comments are only fetched for the first positions of a listing. Each activity counts once
+    in its listing, with its greatest comment count, and each comment once.
+    """
+    listing = ["athlete_id", "extract_id"]
+    keys = first_n.select(*listing, "id").distinct().withColumn("fetched", F.lit(True))
+    counts = activities.groupBy(*listing, "id").agg(F.max("comment_count").alias("n"))
+    reported = counts.join(keys, [*listing, "id"], "left").groupBy(*listing).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("reported"),
+        F.coalesce(F.sum(F.when(F.col("fetched").isNull(), F.col("n"))), F.lit(0)).alias("beyond_limit"))
+    landed = (comments.select(*listing, F.col("activity_id").alias("id"), F.col("id").alias("comment_id"))
+              .join(keys, [*listing, "id"], "left_semi").groupBy(*listing).agg(F.countDistinct("comment_id").alias("landed")))
+    return reported.join(landed, listing, "left").na.fill(0, ["landed"]).select(
+        *listing, "reported", "beyond_limit", "landed",
+        (F.col("reported") - F.col("beyond_limit") - F.col("landed")).alias("unexplained"))

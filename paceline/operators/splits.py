@@ -5,10 +5,14 @@ Only splits with a number, a distance and a moving time count.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.units import METERS_PER_MILE
+from paceline.functions.units import METERS_PER_MILE, meters_to_miles
 from paceline.operators.analytics import ROAD_AND_TRAIL
 
 
@@ -27,6 +31,16 @@ def _pace(seconds: Column, meters: Column) -> Column:
     return (seconds / F.lit(60.0)) / (meters / F.lit(METERS_PER_MILE))
 
 
+def _ordered() -> Column:
+    """The splits in order of their number, equal ones as listed."""
+    return F.array_sort(F.transform("splits", lambda s, i: F.struct(
+        s["split"].alias("split"), i.alias("i"), s["distance"].alias("distance"), s["moving_time"].alias("moving_time"))))
+
+
+def _length() -> Column:
+    return F.aggregate("ordered", F.lit(0.0), lambda acc, s: acc + s["distance"])
+
+
 def pace_by_kilometre(activity_splits: DataFrame, current: DataFrame) -> DataFrame:
     """Per athlete and split number: runs, pace over all of them, mean heart rate."""
     rows = _runs_with_splits(activity_splits, current).select("id", "athlete_id", F.inline("splits"))
@@ -41,9 +55,6 @@ def negative_splits(activity_splits: DataFrame, current: DataFrame) -> DataFrame
     The split that holds the halfway point is divided in proportion. All work
     is done within the row of the run.
     """
-    ordered = F.array_sort(F.transform("splits", lambda s, i: F.struct(
-        s["split"].alias("split"), i.alias("i"), s["distance"].alias("distance"), s["moving_time"].alias("moving_time"))))
-    total = F.aggregate("ordered", F.lit(0.0), lambda acc, s: acc + s["distance"])
 
     def add(acc: Column, s: Column) -> Column:
         share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col("half") - acc["done"]) / s["distance"]))
@@ -53,8 +64,65 @@ def negative_splits(activity_splits: DataFrame, current: DataFrame) -> DataFrame
 
     zero = F.struct(*[F.lit(0.0).alias(n) for n in ("done", "first", "second")])
     halves = (_runs_with_splits(activity_splits, current).where(F.size("splits") >= 2)
-              .withColumn("ordered", ordered).withColumn("half", total / 2)
+              .withColumn("ordered", _ordered()).withColumn("half", _length() / 2)
               .withColumn("seconds", F.aggregate("ordered", zero, add)))
     return halves.select("id", "athlete_id", _pace(F.col("seconds.first"), F.col("half")).alias("first_pace"),
                          _pace(F.col("seconds.second"), F.col("half")).alias("second_pace")).withColumn(
         "negative", F.col("second_pace") < F.col("first_pace") * F.lit(1 - 1e-9))
+
+
+def pace_fade(activity_splits: DataFrame, current: DataFrame, band_miles: int = 5) -> DataFrame:
+    """Mean pace of the first and last quarter of runs, by length of run.
+
+    A run needs two splits or more; those that a quarter's border crosses are divided in proportion.
+    """
+    def add(acc: Column, s: Column) -> Column:
+        share = lambda start, end: F.greatest(F.lit(0.0), F.least(end, acc["done"] + s["distance"]) - F.greatest(start, acc["done"])) / s["distance"]
+        return F.struct((acc["done"] + s["distance"]).alias("done"),
+                        (acc["first"] + share(F.lit(0.0), F.col("length") / 4) * s["moving_time"]).alias("first"),
+                        (acc["last"] + share(F.col("length") * 3 / 4, F.col("length")) * s["moving_time"]).alias("last"))
+
+    zero = F.struct(*[F.lit(0.0).alias(n) for n in ("done", "first", "last")])
+    runs = (_runs_with_splits(activity_splits, current).where(F.size("splits") >= 2)
+            .withColumn("ordered", _ordered()).withColumn("length", _length())
+            .withColumn("seconds", F.aggregate("ordered", zero, add)))
+    paces = runs.select(
+        (F.floor(meters_to_miles("length") / band_miles) * band_miles).cast("bigint").alias("length_from"),
+        *[_pace(F.col(f"seconds.{part}"), F.col("length") / 4).alias(f"{part}_pace") for part in ("first", "last")])
+    return paces.groupBy("length_from").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.avg("first_pace").alias("first_pace"), F.avg("last_pace").alias("last_pace"),
+        F.avg(F.col("last_pace") / F.col("first_pace") - 1).alias("fade"))
+
+
+EFFORT_METERS = (5000.0, 10000.0, 21097.5, 42195.0)
+SHORT_BY = 0.001  # metres that a run may lack of a distance
+
+
+def fastest_stretch(distances: np.ndarray, seconds: np.ndarray, meters: float) -> float | None:
+    """Least time of an unbroken stretch of ``meters``, given each split's distance and time.
+
+    Pace is even within a split, so the fastest stretch begins or ends where a split does.
+    """
+    upto, clock = np.append(0.0, np.cumsum(distances)), np.append(0.0, np.cumsum(seconds))
+    if upto[-1] < meters - SHORT_BY:
+        return None
+    spare = max(0.0, upto[-1] - meters)
+    begins = np.concatenate([upto[upto <= spare], upto[upto >= meters] - meters, [spare]])
+    return float((np.interp(begins + meters, upto, clock) - np.interp(begins, upto, clock)).min())
+
+
+def best_efforts(activity_splits: DataFrame, current: DataFrame, meters: tuple[float, ...] = EFFORT_METERS) -> DataFrame:
+    """Each athlete's fastest time over each distance inside any current run, with the run's id (the smallest on ties)."""
+    @F.arrow_udf("array<double>")
+    def times(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for distances, seconds in batches:
+            yield pa.array([[fastest_stretch(np.array(d, float), np.array(s, float), m) for m in meters]
+                            for d, s in zip(distances.to_pylist(), seconds.to_pylist())], pa.list_(pa.float64()))
+
+    runs = _runs_with_splits(activity_splits, current).withColumn("ordered", _ordered()).select(
+        "id", "athlete_id", F.posexplode(times(F.col("ordered.distance"), F.col("ordered.moving_time"))).alias("place", "seconds"))
+    # Times that differ by rounding errors are ties.
+    rank = F.struct(F.round("seconds", 6), "id")
+    return runs.where("seconds IS NOT NULL").groupBy("athlete_id", "place").agg(
+        F.min_by(F.struct("seconds", "id"), rank).alias("best")).select(
+        "athlete_id", F.get(F.array(*map(F.lit, meters)), F.col("place")).alias("meters"), "best.seconds", "best.id")

@@ -244,6 +244,19 @@ def convert_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return tot.convert_stats(tot.parse_totals_docs(_t(spark, data_dir, "totals_docs")))
 
 
+def convert_totals_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals documents converted in their own shape, written as JSON and read back."""
+    path = f"{run_dir(spark, 'totals_documents')}/documents"
+    documents = tot.convert_totals_documents(_t(spark, data_dir, "totals_docs"))
+    zones.write_json(documents, path)
+    return zones.read_json(spark, path, documents.schema).select(*documents.columns)
+
+
+def json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals documents parsed and written back as text."""
+    return tot.rewritten_documents(_t(spark, data_dir, "totals_docs"))
+
+
 def quarantine_bad_totals_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable totals documents with the reason; written apart from good ones."""
     docs = _t(spark, data_dir, "totals_docs")
@@ -334,6 +347,16 @@ def negative_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.negative_splits(_t(spark, data_dir, "activity_splits"), _current(spark, data_dir, "sport_type"))
 
 
+def pace_fade_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slower the last quarter of a run is than the first, by length of run."""
+    return splits.pace_fade(_t(spark, data_dir, "activity_splits"), _current(spark, data_dir, "sport_type"))
+
+
+def best_efforts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's fastest 5 km, 10 km, half marathon and marathon inside any current run."""
+    return splits.best_efforts(_t(spark, data_dir, "activity_splits"), _current(spark, data_dir, "sport_type"))
+
+
 def approx_pace_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile pace per athlete."""
     return ana.approx_pace_quantiles(_current(spark, data_dir, "sport_type", "distance", "moving_time"))
@@ -402,6 +425,12 @@ def fetch_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return com.comments_of_first_activities(_t(spark, data_dir, "comments"), first)
 
 
+def comment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments each listing reports against those landed, and those that the limit of 100 activities left out."""
+    activities = _t(spark, data_dir, "activities")
+    return com.comment_coverage(activities, _t(spark, data_dir, "comments"), lst.first_n_activities(activities, 100))
+
+
 # --- extract runs ------------------------------------------------------------------------
 
 def request_budget_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,6 +448,11 @@ def credential_budget_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.credential_budget_audit(_t(spark, data_dir, "fetch_log"), _t(spark, data_dir, "worker_credentials"))
 
 
+def credential_throttling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected requests per credential and hour, and the pause that would have avoided them."""
+    return aud.credential_throttling(_t(spark, data_dir, "fetch_log"), _t(spark, data_dir, "worker_credentials"))
+
+
 def athlete_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per athlete: shares of implausible rows and of incomplete listings."""
     return aud.athlete_data_quality(_t(spark, data_dir, "activities"), _t(spark, data_dir, "fetch_log"))

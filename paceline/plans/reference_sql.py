@@ -630,8 +630,70 @@ SELECT id, athlete_id, first_pace, second_pace, second_pace < first_pace * (1 -
       sum(distance) OVER (PARTITION BY athlete_id, id ORDER BY split, i) AS upto FROM split_rows))
   GROUP BY id, athlete_id HAVING count(*) >= 2)""", SPLITS_CTES)
 
+PACE_FADE_BY_DISTANCE_SQL = _sql("""
+SELECT CAST(floor(CAST(printf('%.2f', total / 1609.34) AS DOUBLE) / 5) * 5 AS BIGINT) AS length_from, count(*) AS n_runs,
+  avg(f / 60 / (total / 4 / 1609.34)) AS first_pace, avg(l / 60 / (total / 4 / 1609.34)) AS last_pace, avg(l / f - 1) AS fade
+FROM (SELECT any_value(total) AS total,
+        sum(moving_time * greatest(0, least(upto, total / 4) - (upto - distance)) / distance) AS f,
+        sum(moving_time * greatest(0, upto - greatest(upto - distance, total * 0.75)) / distance) AS l
+      FROM (SELECT *, sum(distance) OVER (PARTITION BY athlete_id, id) AS total,
+              sum(distance) OVER (PARTITION BY athlete_id, id ORDER BY split, i) AS upto FROM split_rows)
+      GROUP BY athlete_id, id HAVING count(*) >= 2)
+GROUP BY 1""", SPLITS_CTES)
+
+BEST_EFFORTS_SQL = _sql("""
+, placed AS (
+  SELECT *, b - distance AS a, t - moving_time AS s, max(b) OVER (PARTITION BY athlete_id, id) AS total
+  FROM (SELECT *, sum(distance) OVER w AS b, sum(moving_time) OVER w AS t FROM split_rows
+        WINDOW w AS (PARTITION BY athlete_id, id ORDER BY split, i))),
+stretches AS (
+  SELECT athlete_id, id, meters, total, unnest([a, b - meters]) AS x
+  FROM placed, (SELECT unnest([5000.0, 10000.0, 21097.5, 42195.0]) AS meters) WHERE total >= meters - 0.001),
+timed AS (
+  SELECT c.athlete_id, c.id, c.meters,
+    min(q.s + (least(x + meters, c.total) - q.a) / q.distance * q.moving_time - (p.s + (x - p.a) / p.distance * p.moving_time)) AS seconds
+  FROM (SELECT athlete_id, id, meters, total, greatest(x, 0) AS x FROM stretches
+        WHERE x >= -0.001 AND x + meters <= total + 0.001) c
+  JOIN placed p ON p.athlete_id = c.athlete_id AND p.id = c.id AND x >= p.a AND x <= p.b
+  JOIN placed q ON q.athlete_id = c.athlete_id AND q.id = c.id AND least(x + meters, c.total) >= q.a AND least(x + meters, c.total) <= q.b
+  GROUP BY ALL)
+SELECT athlete_id, meters, min(seconds) AS seconds, arg_min(id, (round(seconds, 6), id)) AS id
+FROM timed GROUP BY athlete_id, meters""", SPLITS_CTES)
+
+COMMENT_COVERAGE_SQL = _sql("""
+, fetched AS (
+  SELECT DISTINCT athlete_id, extract_id, id FROM (
+    SELECT *, row_number() OVER (PARTITION BY athlete_id, extract_id ORDER BY start_date DESC, id DESC) AS seq FROM activities)
+  WHERE seq <= 100)
+SELECT athlete_id, extract_id, reported, beyond_limit, coalesce(landed, 0) AS landed,
+  reported - beyond_limit - coalesce(landed, 0) AS unexplained
+FROM (SELECT athlete_id, extract_id, coalesce(sum(n), 0) AS reported, coalesce(sum(n) FILTER (WHERE f.id IS NULL), 0) AS beyond_limit
+      FROM (SELECT athlete_id, extract_id, id, max(comment_count) AS n FROM activities GROUP BY 1, 2, 3)
+      LEFT JOIN fetched f USING (athlete_id, extract_id, id) GROUP BY 1, 2)
+LEFT JOIN (SELECT c.athlete_id, c.extract_id, count(DISTINCT c.id) AS landed
+           FROM comments c JOIN fetched f ON f.athlete_id = c.athlete_id AND f.extract_id = c.extract_id AND f.id = c.activity_id
+           GROUP BY 1, 2) USING (athlete_id, extract_id)""")
+
+CREDENTIAL_THROTTLING_SQL = """
+SELECT credential_id, date_trunc('hour', requested_at) AS hour, count(*) AS n_requests,
+  count(*) FILTER (WHERE status = 429) / count(*) AS rejected_share,
+  max(greatest(0, coalesce(900 - (epoch_us(requested_at) - epoch_us(earlier)) / 1e6, 0))) FILTER (WHERE status = 429) AS pause_seconds
+FROM (SELECT *, lag(requested_at, 100) OVER (PARTITION BY credential_id ORDER BY requested_at, request_id) AS earlier
+      FROM fetch_log LEFT JOIN (SELECT DISTINCT * FROM worker_credentials) USING (worker_id, extract_id))
+GROUP BY 1, 2"""
+
+REFRESH_PROCESSED_ZONE_SQL = f"""
+SELECT c.* FROM ({CONVERT_ACTIVITIES_SQL}) c
+SEMI JOIN (SELECT athlete_id, max(extract_id) AS extract_id FROM ({SNAPSHOT_LOAD_CHECK_SQL}) WHERE ready GROUP BY 1) r
+  USING (athlete_id, extract_id)"""
+
 
 REFERENCE_SQL = {
+    "pace_fade_by_distance": PACE_FADE_BY_DISTANCE_SQL,
+    "best_efforts": BEST_EFFORTS_SQL,
+    "comment_coverage": COMMENT_COVERAGE_SQL,
+    "credential_throttling": CREDENTIAL_THROTTLING_SQL,
+    "refresh_processed_zone": REFRESH_PROCESSED_ZONE_SQL,
     "convert_activities": CONVERT_ACTIVITIES_SQL,
     "stream_raw_to_processed": CONVERT_ACTIVITIES_SQL,
     "exclude_activity_type": EXCLUDE_ACTIVITY_TYPE_SQL,
