@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN_TYPES = ("Run", "TrailRun")
+SUMMED = "decimal(20,6)"
 LONG_RUN_MIN_MINUTES = 60.0
 LONG_RUN_MIN_MILES = 10.0
 
@@ -66,14 +67,20 @@ def rounded_mean(c: str, places: int = 2) -> Column:
     floor((2 * sum * 10^p + n) / (2 * n)) / 10^p evaluated on integers, so no
     intermediate rounding can move a result across a half. Null when no value.
     """
+    return mean_of_sum(F.sum(F.col(c).cast(SUMMED)), F.count(c), places)
+
+
+def mean_of_sum(total: Column, count: Column, places: int) -> Column:
+    """The rounded mean of ``count`` values, given their exact sum."""
     if not 0 <= places <= 6:
         raise ValueError("places must be within 0..6")
-    micros = (F.sum(F.col(c).cast("decimal(20,6)")) * F.lit(1000000)).cast("decimal(38,0)")
-    n = F.count(c).cast("decimal(38,0)")
+    micros = (total * F.lit(1000000)).cast("decimal(38,0)")
+    n = count.cast("decimal(38,0)")
     unit = F.lit(10 ** (6 - places)).cast("decimal(38,0)")
     num = micros * F.lit(2) + n * unit
     den = n * F.lit(2) * unit
-    quotient = ((num - F.pmod(num, den)) / den).cast("double")
+    # A group without values has no mean; dividing by its zero count would fail.
+    quotient = F.try_divide(num - F.try_mod(num, den), den).cast("double")
     return F.when(n > 0, quotient / F.lit(float(10 ** places)))
 
 
@@ -107,6 +114,26 @@ def long_run_summary(converted: DataFrame, by: tuple[str, ...] = (), places: int
     return summarize(filter_long_runs(converted), by, places)
 
 
+SUMS_DDL = "number_of_long_runs BIGINT, " + ", ".join(
+    f"sum_{source} DECIMAL(30,6), n_{source} BIGINT" for _, source in REPORT_COLUMNS if source)
+
+
+def long_run_sums(converted: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Exact sums and counts of each group's long runs, which can be added up to a report later."""
+    sources = [source for _, source in REPORT_COLUMNS if source]
+    return filter_long_runs(converted).groupBy(*by).agg(
+        F.count("sport_type").alias("number_of_long_runs"),
+        *[total for c in sources for total in (F.sum(F.col(c).cast(SUMMED)).cast("decimal(30,6)").alias(f"sum_{c}"), F.count(c).alias(f"n_{c}"))])
+
+
+def report_of_sums(sums: DataFrame, by: tuple[str, ...], places: int = 2) -> DataFrame:
+    """The long-run report per group, from the sums of its parts."""
+    return sums.groupBy(*by).agg(*[
+        F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) if source is None
+        else mean_of_sum(F.sum(f"sum_{source}"), F.coalesce(F.sum(f"n_{source}"), F.lit(0)), places).alias(name)
+        for name, source in REPORT_COLUMNS])
+
+
 def long_or_trail_summary(converted: DataFrame, by: tuple[str, ...] = (),
                           places: int = 0) -> DataFrame:
     """Trail runs and long road runs, means rounded to whole numbers."""

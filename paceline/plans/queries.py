@@ -220,6 +220,23 @@ def processed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.processed_to_report(spark, _processed_zone(spark, data_dir), job_dir(spark, "report_json", data_dir))
 
 
+def report_on_json_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each extract's converted activities to a JSON path and report on every path."""
+    out = run_dir(spark, "report_on_json_path")
+    rows = _t(spark, data_dir, "activities")
+    zones.write_json(act.convert_activities(rows), f"{out}/rows")
+    exported = {r.extract_id for r in spark.read.json(f"{out}/rows").select("extract_id").distinct().collect()}
+    reports = []
+    for (extract,) in rows.select("extract_id").distinct().collect():  # one per extract run
+        path = f"{out}/rows/extract_id={extract}"
+        if extract not in exported:  # nothing but weight training: an empty folder
+            path = f"{out}/none/{extract}"
+            spark.createDataFrame([], "id BIGINT").write.json(path)
+        report = jobs.report_on_path(spark, path, f"{out}/reports/{extract}")
+        reports.append(report.select(F.lit(extract).cast("bigint").alias("extract_id"), "*"))
+    return zones.union_frames(reports)
+
+
 def export_report_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-run report written as Parquet (replacing the last one) and read back."""
     report = long_run_report(spark, data_dir)
@@ -544,12 +561,10 @@ def stream_daily_run_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-run report per extract, computed as listings arrive."""
     run = run_dir(spark, "incremental_summary")
-    landed = [_table_stream(spark, data_dir, name).select("extract_id") for name in ("activities", "fetch_log")]
     _run(streams.start_incremental_summary(
-        landed[0].unionByName(landed[1]), lambda: _t(spark, data_dir, "activities"),
-        lambda: _t(spark, data_dir, "fetch_log"), f"{run}/reports", f"{run}/checkpoint"))
-    return jobs.read_report(spark, f"{run}/reports", "extract_id BIGINT").select(
-        "extract_id", *[n for n, _ in rep.REPORT_COLUMNS])
+        _table_stream(spark, data_dir, "activities"), _table_stream(spark, data_dir, "fetch_log"),
+        f"{run}/state", f"{run}/reports", f"{run}/checkpoint"))
+    return streams.read_incremental_summary(spark, f"{run}/reports")
 
 
 # --- models ------------------------------------------------------------------------------

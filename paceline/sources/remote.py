@@ -14,9 +14,11 @@ athletes are fetched in parallel. Every response is returned as a row with
 its status, so the caller stores responses before parsing them and a retried
 stage does not re-parse partial data.
 
-Budget: after every ``requests`` requests a worker pauses ``pause_seconds``;
-after every listing page it waits ``page_pause_seconds``. Time is read from an
-injectable clock so the pacing can be checked without waiting.
+Budget: all workers of a fetch share one, as they use one credential. Each gets an equal
+part of ``requests``, after which it pauses ``pause_seconds``; after every listing page it
+waits ``page_pause_seconds``. Workers need no contact for that, but a retried task sends its
+requests again. Time is read from an injectable clock so the pacing can be checked
+without waiting.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -53,7 +55,11 @@ except (ImportError, AttributeError, ValueError):
 
 @dataclass(frozen=True)
 class Budget:
-    """Request pacing per worker: a pause after each block of requests, a wait after each page."""
+    """Request pacing of a credential: a pause after each block of requests, a wait after each page."""
+
+    def share(self, workers: int) -> Budget:
+        """The part of one of ``workers`` that send requests at the same time."""
+        return replace(self, requests=self.requests // workers)
 
     requests: int = 100
     pause_seconds: float = 900.0
@@ -155,8 +161,10 @@ def worker_state(responses: DataFrame) -> dict[int, tuple[int, float]]:
 
 def _run_requests(rows: DataFrame, plan, transport_factory, budget: Budget, clock_factory,
                   partitions: int, state: dict[int, tuple[int, float]] | None = None) -> DataFrame:
-    """Spread ``rows`` over ``partitions`` workers; ``plan`` sends each row's requests."""
+    """Spread ``rows`` over ``partitions`` workers, at most one per request of the budget; ``plan`` sends each row's requests."""
     carried = dict(state or {})
+    workers = max(1, min(partitions, budget.requests))
+    share = budget.share(workers)
 
     def per_partition(batches):
         worker = _worker_id()
@@ -165,7 +173,7 @@ def _run_requests(rows: DataFrame, plan, transport_factory, budget: Budget, cloc
         clock = clock_factory(worker)
         if last_at is not None:
             clock.not_before(last_at)
-        pacer = Pacer(budget, clock, sent)
+        pacer = Pacer(share, clock, sent)
         out: list[dict] = []
         for pdf in batches:
             for rec in pdf.to_dict("records"):
@@ -174,7 +182,7 @@ def _run_requests(rows: DataFrame, plan, transport_factory, budget: Budget, cloc
                 yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in RESPONSE_DDL.split(", ")])
                 out = []
 
-    return rows.repartition(partitions).mapInPandas(per_partition, RESPONSE_DDL)
+    return rows.repartition(workers).mapInPandas(per_partition, RESPONSE_DDL)
 
 
 def _record(out, worker, pacer, pacer_time, athlete_id, endpoint, status, body, page=None,

@@ -22,19 +22,16 @@ disk rather than the executor heap.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paceline.functions.units import miles, utc_date
-from paceline.operators.activities import convert_activities, processed_columns
+from paceline.operators.activities import REQUIRED_CONVERSIONS, convert_activities, processed_columns
 from paceline.operators.analytics import ALL_RUNS
-from paceline.operators.joins import join_small
-from paceline.operators.listings import LISTING_KEYS, complete_listing_keys
-from paceline.operators.reports import REPORT_COLUMNS, long_run_summary
-from paceline.schemas import struct_type
+from paceline.operators.listings import LISTING_KEYS
+from paceline.operators.reports import REPORT_COLUMNS, SUMS_DDL, long_run_sums, report_of_sums
+from paceline.schemas import REPORT_DDL, struct_type
 from paceline.sources.zones import JSON_OPTIONS
 
 
@@ -180,34 +177,51 @@ def read_daily_run_distance(spark: SparkSession, out_dir: str) -> DataFrame:
             .agg(F.sum("n_runs").cast("bigint").alias("n_runs"), F.sum("miles").alias("miles")))
 
 
-def start_incremental_summary(stream: DataFrame, activities: Callable[[], DataFrame],
-                              fetch_log: Callable[[], DataFrame],
-                              report_dir: str, checkpoint: str, available_now: bool = True,
-                              interval: str = "1 minute") -> StreamingQuery:
-    """The long-run report once per extract, as that extract's listings land.
+LISTING_PARTS_DDL = "athlete_id BIGINT, pages_ok BIGINT, n_failed BIGINT, has_empty_page BOOLEAN"
+SUMMARY_COLUMNS = ("athlete_id", "extract_id", "type", "sport_type", "average_cadence", "average_heartrate", "average_watts",
+                   *REQUIRED_CONVERSIONS)
+
 
-    The stream carries the ``extract_id`` of every landed activity and logged
-    request, so a log that lands late and a listing without activities count
-    too. For the extracts a micro-batch touched the report is computed over every
-    landed row of their complete listings (``activities`` and ``fetch_log`` open
-    the landed datasets anew for each batch, with the files landed since) and written to ``report_dir/extract_id=<n>``, replacing only
-    those folders. Reprocessing an extract therefore recomputes it instead of
-    counting it twice, and later extracts never touch earlier folders.
+def start_incremental_summary(activities: DataFrame, fetch_log: DataFrame, state_dir: str, report_dir: str, checkpoint: str,
+                              available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """The long-run report once per extract, kept up to date as activities and requests land.
+
+    A batch converts only its own rows. It adds their exact sums per listing, and what its requests
+    say of each listing, to ``state_dir``; a retried batch replaces what it had added. The
+    reports of the extracts it touched are then made of these sums, of complete listings alone. A
+    request that failed later thus takes its listing out again. Reports lie in
+    ``report_dir/extract_id=<n>``; see ``read_incremental_summary``.
     """
+    spark = activities.sparkSession
+    both = activities.select(*SUMMARY_COLUMNS, F.lit(False).alias("logged")).unionByName(
+        fetch_log.select(*LISTING_KEYS, "endpoint", "status", "item_count", F.lit(True).alias("logged")), allowMissingColumns=True)
+
+    def add(rows: DataFrame, name: str, batch_id: int, ddl: str) -> DataFrame:
+        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("extract_id", "batch_id")
+         .option("partitionOverwriteMode", "dynamic").parquet(f"{state_dir}/{name}"))
+        return spark.read.schema(f"{ddl}, extract_id BIGINT, batch_id BIGINT").parquet(f"{state_dir}/{name}")
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("extract_id").distinct()
-        log = join_small(fetch_log(), touched, ["extract_id"], "left_semi")
-        complete = complete_listing_keys(log)
-        rows = join_small(join_small(activities(), touched, ["extract_id"], "left_semi"),
-                          complete, LISTING_KEYS, "left_semi")
-        report = long_run_summary(convert_activities(rows), by=("extract_id",))
-        extracts = complete.select("extract_id").distinct()
-        full = extracts.join(report, "extract_id", "left").select(
-            "extract_id", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) if s is None
-                            else F.col(n) for n, s in REPORT_COLUMNS])
-        (full.write.mode("overwrite").partitionBy("extract_id")
-         .option("partitionOverwriteMode", "dynamic").json(report_dir))
-
-    writer = stream.select("extract_id").writeStream.option(
-        "checkpointLocation", checkpoint).foreachBatch(process)
+        touched = [r.extract_id for r in batch.select("extract_id").distinct().collect()]  # extract runs
+        sums = add(long_run_sums(convert_activities(batch.where("NOT logged")), tuple(LISTING_KEYS)),
+                   "sums", batch_id, f"athlete_id BIGINT, {SUMS_DDL}")
+        ok = F.col("status") == 200
+        parts = add(batch.where("logged AND endpoint = 'activities'").groupBy(*LISTING_KEYS).agg(
+            F.count_if(ok).alias("pages_ok"), F.count_if(~ok).alias("n_failed"),
+            F.max(ok & (F.col("item_count") == 0)).alias("has_empty_page")), "listings", batch_id, LISTING_PARTS_DDL)
+        complete = (parts.where(F.col("extract_id").isin(touched)).groupBy(*LISTING_KEYS)
+                    .agg(F.sum("pages_ok").alias("pages_ok"), F.sum("n_failed").alias("n_failed"), F.max("has_empty_page").alias("ended"))
+                    .where("pages_ok > 0 AND n_failed = 0 AND ended").select(*LISTING_KEYS))
+        report = report_of_sums(complete.join(sums.where(F.col("extract_id").isin(touched)), LISTING_KEYS, "left"), ("extract_id",))
+        extracts = spark.createDataFrame([(e,) for e in touched], "extract_id BIGINT")
+        (extracts.join(report, "extract_id", "left").write.mode("overwrite").option("ignoreNullFields", "false")
+         .partitionBy("extract_id").option("partitionOverwriteMode", "dynamic").json(report_dir))
+
+    writer = both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, available_now, interval).start()
+
+
+def read_incremental_summary(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The reports of all extracts that have a complete listing."""
+    reports = spark.read.schema(struct_type(f"{REPORT_DDL}, extract_id BIGINT")).json(report_dir)
+    return reports.where("number_of_long_runs IS NOT NULL").select("extract_id", *[n for n, _ in REPORT_COLUMNS])

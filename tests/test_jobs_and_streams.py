@@ -179,27 +179,32 @@ def test_stream_restart_adds_nothing(spark, sf001):
 
 
 def test_incremental_summary_second_extract_leaves_first(spark, sf001):
-    acts = read_table(spark, sf001, "activities")
-    log = read_table(spark, sf001, "fetch_log")
-    land = _fresh()
-    acts.where("extract_id <= 5").write.parquet(f"{land}/batch=1")
-    reports, ck = _fresh(), _fresh()
-    ddl = TABLE_DDL["activities"]
+    tables = {name: read_table(spark, sf001, name) for name in ("activities", "fetch_log")}
+    land, state, reports, ck = _fresh(), _fresh(), _fresh(), _fresh()
 
     def run():
-        source = streams.file_stream(spark, land, ddl, fmt="parquet", glob="*.parquet")
-        _run(streams.start_incremental_summary(
-            source.select("extract_id"), lambda: spark.read.parquet(land).drop("batch"), lambda: log, reports, ck))
-        return {r.extract_id: tuple(r) for r in jobs.read_report(spark, reports, "extract_id BIGINT").collect()}
+        sources = [streams.file_stream(spark, f"{land}/{name}", TABLE_DDL[name], fmt="parquet", glob="*.parquet") for name in tables]
+        _run(streams.start_incremental_summary(*sources, state, reports, ck))
+        return {r.extract_id: tuple(r) for r in streams.read_incremental_summary(spark, reports).collect()}
 
+    for name, table in tables.items():
+        table.where("extract_id <= 5").write.parquet(f"{land}/{name}/batch=1")
     early = run()
     assert early and max(early) <= 5
     again = run()
     assert again == early
-    acts.where("extract_id > 5").write.parquet(f"{land}/batch=2")
-    later = run()
-    assert {k: v for k, v in later.items() if k <= 5} == early
+    # The rows of one extract land in two batches.
+    for number, part in enumerate(("extract_id > 5 AND athlete_id % 2 = 0", "extract_id > 5 AND athlete_id % 2 = 1")):
+        for name, table in tables.items():
+            table.where(part).write.parquet(f"{land}/{name}/batch={number + 2}")
+        later = run()
+        assert {k: v for k, v in later.items() if k <= 5} == early
     assert max(later) > 5
+    assert later == {r.extract_id: tuple(r) for r in queries.incremental_summary(spark, sf001).collect()}
+    # A failure that lands late leaves an extract without any complete listing, and so without a report.
+    last = max(later)
+    tables["fetch_log"].where(F.col("extract_id") == last).withColumn("status", F.lit(500)).write.parquet(f"{land}/fetch_log/batch=4")
+    assert run() == {k: v for k, v in later.items() if k != last}
 
 
 def test_fetch_error_stream_restart_keeps_counts(spark, sf001):

@@ -80,6 +80,16 @@ def test_budget_pause_between_blocks(spark):
     assert times[99] - times[0] < 900
 
 
+def test_workers_share_one_budget(spark):
+    service = FakeService({i: 40 for i in range(300)})
+    ids = spark.createDataFrame([(i,) for i in range(300)], "athlete_id bigint")
+    clock = lambda worker: VirtualClock(start=1000.0 + 7 * worker, step=1.5)
+    rows = remote.fetch_activity_pages(ids, lambda: service, clock_factory=clock, partitions=8).collect()
+    times = sorted(r.requested_at.timestamp() for r in rows)
+    assert len(times) == 900 and len({r.worker_id for r in rows}) == 8
+    assert all(later - first >= 900 for first, later in zip(times, times[100:]))  # never 101 within 900 seconds
+
+
 def test_one_comment_request_per_target(spark):
     service = FakeService({})
     targets = spark.createDataFrame([(1, a) for a in range(101)], "athlete_id bigint, activity_id bigint")
