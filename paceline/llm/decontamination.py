@@ -59,8 +59,8 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     A window is ``window`` consecutive words of an item (the whole item if it is
     shorter); a document word inside any occurrence of one is hit. Returns one
     row per row of documents: its id, ``n_words``, ``n_hit`` and ``item_ids``
-    (items with occurring windows, sorted as strings). Items without words or
-    with null ids, and documents without words, have no hits. Rows that repeat
+    (items with occurring windows, sorted as strings). Passages of an item with a
+    null id are hit too, but it isn't named. Items and documents without words have no hits. Rows that repeat
     an id are told apart by their text.
     """
     items = (benchmark.select(F.col(item_id).cast("string").alias("item"), words(F.col(item_text)).alias("words"))
@@ -71,13 +71,21 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     keyed = rows.withColumn("version", F.xxhash64("text"))
     split = keyed.select("id", "version", words(F.col("text")).alias("words"))
 
-    # The shortest passage to find sets the guarantee: gram + width - 1 words.
-    shortest = lengths[0] if lengths else window
-    gram = min(gram, shortest)
-    width = shortest - gram + 1
-    fingerprint = lambda table: F.explode(winnowed(grams(F.col("words"), gram), width)).alias("fingerprint")
-    wanted = items.select(fingerprint(items)).distinct()
-    hit = (split.select("id", "version", fingerprint(split)).join(wanted, "fingerprint", "left_semi")
+    # Items of fewer words than a fingerprint spans are their own fingerprints, so that they
+    # bring up the documents that hold them and no others. Of the rest the shortest passage
+    # to find sets the guarantee: gram + width - 1 words.
+    short = [length for length in lengths if length < gram]
+    width = min([length for length in lengths if length >= gram], default=gram) - gram + 1
+
+    def fingerprints(chosen: list[int]) -> Column:
+        parts = [grams(F.col("words"), length) for length in chosen]
+        return F.array_distinct(F.flatten(F.array(*parts))) if parts else F.array().cast("array<bigint>")
+
+    long_ones = winnowed(grams(F.col("words"), gram), width)
+    own = F.when(F.col("length") >= gram, long_ones).otherwise(grams(F.col("words"), F.col("length")))
+    wanted = items.select(F.explode(own).alias("fingerprint")).distinct()
+    of_documents = F.explode(F.concat(long_ones, fingerprints(short)) if short else long_ones).alias("fingerprint")
+    hit = (split.select("id", "version", of_documents).join(wanted, "fingerprint", "left_semi")
            .select("id", "version").distinct())
 
     # Extend: windows of the documents hit, by position, against the items' windows.

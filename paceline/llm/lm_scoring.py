@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from paceline.session import work_root
 
 WORD_START = "▁"
-LONGEST_PIECE = 16
 BASE = np.uint64(0x9E3779B97F4A7C15)  # of the polynomial hash of substrings
 CHARACTERS = 0x110000
 HELD_WORDS = 300_000  # distinct words that a counting task holds before passing them on
@@ -52,7 +51,7 @@ def read_pieces(model_path: str) -> tuple[list[str], np.ndarray]:
         library = SentencePieceProcessor(model_proto=file.read())
     kept = [i for i in range(library.get_piece_size()) if not (
         library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
-    pieces = {library.id_to_piece(i): library.get_score(i) for i in kept if len(library.id_to_piece(i)) <= LONGEST_PIECE}
+    pieces = {library.id_to_piece(i): library.get_score(i) for i in kept}
     scores = np.array(list(pieces.values()))
     start = scores if scores.min() > -100 else -np.log(10.0 - scores)
     return list(pieces), start - np.logaddexp.reduce(start)
@@ -64,18 +63,19 @@ class PieceModel:
 
     hashes: np.ndarray
     scores: np.ndarray
+    longest: int  # characters of the longest piece
     end: float = 0.0
 
     @classmethod
     def start(cls, pieces: list[str], scores: np.ndarray) -> PieceModel:
         hashes = np.array([_hash(p) for p in pieces], np.uint64)
         order = np.argsort(hashes)
-        return cls(hashes[order], np.append(scores[order], -10.0))
+        return cls(hashes[order], np.append(scores[order], -10.0), max(map(len, pieces)))
 
     def refitted(self, counts: np.ndarray, ends: float) -> PieceModel:
         counts = np.append(counts, ends) + 0.1
         scores = np.log(counts / counts.sum())
-        return PieceModel(self.hashes, scores[:-1], float(scores[-1]))
+        return PieceModel(self.hashes, scores[:-1], self.longest, float(scores[-1]))
 
     def lattice(self, words: list[bytes], weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Log-probability of each word, and expected uses of each piece if weights are given."""
@@ -105,7 +105,7 @@ class PieceModel:
         for end in range(1, width + 1):
             hashed, power = np.zeros(len(texts), np.uint64), np.ones(1, np.uint64)
             options = []
-            for start in range(end - 1, max(-1, end - 1 - LONGEST_PIECE), -1):
+            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
                 hashed = hashed + codes[:, start] * power
                 power = power * BASE
                 found = np.searchsorted(self.hashes, hashed)

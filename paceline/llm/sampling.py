@@ -21,5 +21,5 @@ def sample_by(rows: DataFrame, group: str, keys: list[str], size: int) -> DataFr
     place = F.pmod(F.xxhash64(*keys), F.lit(1 << 30)) / float(1 << 30)
     taken = F.lit(False)
     for value, count in counts.items():
-        taken = taken | ((F.col(group) == value) & (place < size / count))
+        taken = taken | ((place < size / count) & (F.col(group) == value))  # the cheap test first
     return rows.where(taken)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.llm.arrays import let, running
+from paceline.llm.sampling import sample_by
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Runs that are too short never match a longer count, and no match can start inside
@@ -81,15 +82,15 @@ def transition_ratios(samples: DataFrame) -> list[float]:
 def labelled_tokens(documents: DataFrame, text: str = "text", sample_documents: int = 3000) -> DataFrame:
     """Labelled samples for ``transition_ratios`` from a bounded number of documents.
 
-    Random strings come from up to sample_documents documents with a pattern
-    match, ordinary tokens of 8 and more characters from as many others; both
-    are those with the smallest hash.
+    Random strings come from about sample_documents documents with a pattern
+    match, ordinary tokens of 8 and more characters from as many others, chosen by hash.
     """
-    # The hash covers every column, so that copies of a text spread over the sample.
-    texts = documents.select(F.col(text).alias("text"), F.xxhash64(*documents.columns).alias("order"))
-    any_secret = F.col("text").rlike("|".join(p for p in (ASSIGN, ACCESS, HEX)))
-    found = texts.where(any_secret).orderBy("order").limit(sample_documents)
-    clean = texts.where(~any_secret).orderBy("order").limit(sample_documents)
+    # The hash covers every column it can, so that copies of a text spread over the sample.
+    keys = [f.name for f in documents.schema if not any(k in f.dataType.simpleString() for k in ("map<", "variant"))]
+    any_secret = F.coalesce(F.col(text).rlike("|".join(p for p in (ASSIGN, ACCESS, HEX))), F.lit(False))
+    texts = documents.select(F.col(text).alias("text"), any_secret.alias("matched"), F.xxhash64(*keys).alias("order"))
+    chosen = sample_by(texts, "matched", ["order"], sample_documents)
+    found, clean = chosen.where("matched"), chosen.where("NOT matched")
     secrets = F.flatten(F.array(*(F.transform(matches(F.col("text"), p), lambda m: m["value"])
                                   for p in (ASSIGN, ACCESS, HEX))))
     return (found.select(F.explode(F.array_distinct(secrets)).alias("value"), F.lit(True).alias("random"))

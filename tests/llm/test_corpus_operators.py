@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from paceline.llm import decontamination, fingerprints, lm_scoring, simhash, suffix_dedup, token_counts
+from paceline.llm import decontamination, fingerprints, lm_scoring, secret_scan, simhash, suffix_dedup, token_counts
 from paceline.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, chunk int, id string"  # the last two clash with names used inside
@@ -196,3 +196,18 @@ def test_pipeline_stages_tell_rows_with_one_id_apart(spark, tmp_path):
 def test_texts_with_letters_stay_where_no_language_is_labelled(spark):
     docs = spark.createDataFrame([(1, "río", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
+def test_short_and_unnamed_benchmark_items(spark):
+    benchmark = spark.createDataFrame([("a", "Zebra"), ("b", "two words"), (None, "nameless item of five words"), ("c", "one two three four five six seven")],
+                                      "item_id string, text string")
+    texts = ["a zebra, a zebra", "two other words", "such two words", "the nameless item of five words", "0 one two three four five six seven 8", "none"]
+    got = decontamination.benchmark_overlap(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark).collect()
+    assert {r.doc_id: (r.n_hit, r.item_ids) for r in got} == {0: (2, ["a"]), 1: (0, []), 2: (2, ["b"]), 3: (5, []), 4: (7, ["c"]), 5: (0, [])}
+
+
+def test_labelled_tokens_of_documents_with_any_column(spark):
+    # Invented credentials.
+    rows = [(i, "token=abcdefgh12345678" if i % 2 else "plainwords again", {"k": i}) for i in range(40)] + [(None, None, None)]
+    found = secret_scan.labelled_tokens(spark.createDataFrame(rows, "doc_id long, text string, more map<string,int>")).groupBy("random").count()
+    assert dict(found.collect()) == {True: 20, False: 20}
