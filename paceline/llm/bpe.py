@@ -167,6 +167,10 @@ class WordEncoder:
                     ids += self.encode_word(word)
         return b"".join(map(self.id_bytes.__getitem__, ids))
 
+    def forget(self) -> None:
+        """Give back the memory of kept chunks and tested pairs."""
+        self.known, self.older, self.compatible, self.known_bytes = {}, {}, {}, 0
+
     def encode(self, text: str) -> bytes:
         known = self.known.get
         # A chunk's ids are empty only where it is itself empty or odd white space.
@@ -175,7 +179,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def worker_encoder(description: str) -> WordEncoder:
-    """One encoder per Python worker, so that later tasks start with its remembered chunks."""
+    """One encoder per Python worker; tasks leave it without the chunks they kept."""
     return WordEncoder(description)
 
 
@@ -196,6 +200,13 @@ def _read(tokenizer_path: str) -> str:
         return file.read()
 
 
+def _parts(batches: Iterator[pa.Array], rows: int = 250) -> Iterator[pa.Array]:
+    """Batches in parts of some rows, so that only a part's results are in memory."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def encode(text: Column, tokenizer_path: str) -> Column:
     """Token ids of each text as binary: little-endian unsigned 32-bit integers.
 
@@ -207,8 +218,9 @@ def encode(text: Column, tokenizer_path: str) -> Column:
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = worker_encoder(description)
-        for batch in batches:
-            yield pa.array([encoder.encode(t.as_py() or "") for t in batch], pa.binary())
+        for part in _parts(batches):
+            yield pa.array([encoder.encode(t.as_py() or "") for t in part], pa.binary())
+        encoder.forget()
 
     return encoded(text)
 
@@ -240,9 +252,10 @@ def round_trip(text: Column, tokenizer_path: str) -> Column:
         import numpy as np
 
         encoder, texts = worker_encoder(description), token_texts(description)
-        for batch in batches:
-            ids = pa.array([encoder.encode(t.as_py() or "") for t in batch], pa.binary())
+        for part in _parts(batches):
+            ids = pa.array([encoder.encode(t.as_py() or "") for t in part], pa.binary())
             decoded = pa.array([decode_ids(np.frombuffer(i.as_buffer() or b"", "<u4").tolist(), texts) for i in ids], pa.string())
             yield pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
+        encoder.forget()
 
     return both(text)
