@@ -508,11 +508,13 @@ joined AS (
 SELECT * FROM joined WHERE change <> 'update' OR len(changed_columns) > 0""".replace(
     "WITH listing_log", "WITH listing_log", 1))
 
-STREAM_DAILY_RUN_DISTANCE_SQL = _sql(f"""
+# Where the first extract holds copies of an id that differ, the smallest counts.
+STREAM_DAILY_RUN_DISTANCE_SQL = _sql("""
 SELECT athlete_id, CAST(start_date AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_runs,
   sum(distance / 1609.34) AS miles FROM (
   SELECT * EXCLUDE (rn_) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY extract_id, {COPY_ORDER_SQL}) AS rn_
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY extract_id, start_date NULLS FIRST,
+      athlete_id NULLS FIRST, sport_type NULLS FIRST, name NULLS FIRST, distance NULLS FIRST) AS rn_
     FROM activities)
   WHERE rn_ = 1)
 WHERE sport_type IN ('Run', 'TrailRun', 'VirtualRun') GROUP BY 1, 2""")

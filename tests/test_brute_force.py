@@ -165,3 +165,24 @@ def test_cluster_profiles_cover_all_runs(spark, sf01):
     for r in rows:
         by[r.profile].append(r.miles)
     assert max(sum(v) / len(v) for v in by.values()) == sum(by["long"]) / len(by["long"])
+
+
+def test_classifier_counts_and_baseline_exact(spark, sf01):
+    row = queries.sport_type_classifier_quality(spark, sf01).first()
+    n_train, n_test, baseline = duck(sf01).sql(CURRENT + """
+        , known AS (SELECT sport_type, start_date < TIMESTAMPTZ '2026-07-01 00:00:00+00' AS early FROM cur WHERE sport_type IS NOT NULL),
+        commonest AS (SELECT sport_type FROM known WHERE early GROUP BY 1 ORDER BY count(*) DESC, sport_type LIMIT 1)
+        SELECT count(*) FILTER (WHERE early), count(*) FILTER (WHERE NOT early),
+          avg((sport_type = (SELECT sport_type FROM commonest))::INT) FILTER (WHERE NOT early) FROM known""").fetchall()[0]
+    assert (row.n_train, row.n_test) == (n_train, n_test) and abs(row.acc_baseline - baseline) < 1e-12
+
+
+def test_heart_rates_are_filled_in_where_they_are_missing(spark, sf01):
+    rows = queries.predict_missing_heartrate(spark, sf01).toPandas()
+    missing, known = (duck(sf01).sql(
+        CURRENT + f"SELECT id, average_heartrate FROM cur WHERE sport_type IN ('Run', 'TrailRun', 'VirtualRun') AND average_heartrate IS {part}").df()
+        for part in ("NULL", "NOT NULL"))
+    assert set(rows.id) <= set(missing.id) and len(rows) == rows.id.nunique() > 0.5 * len(missing)
+    predicted = rows[[c for c in rows.columns if "heartrate" in c][0]]
+    assert predicted.between(known.average_heartrate.min(), known.average_heartrate.max()).all()
+    assert abs(predicted.mean() - known.average_heartrate.mean()) < 10
