@@ -3,10 +3,11 @@
 A broadcast join avoids shuffling the large side, but a broadcast side must
 have a proven size. ``join_small`` leaves that decision to Spark's planner,
 which broadcasts a side only when its estimated size is under
-``spark.sql.autoBroadcastJoinThreshold``. For the sides joined here (keys
-of listings or athletes produced by aggregations and filters) the estimate is
-an upper bound: without column statistics Spark sizes an aggregate or a filter
-by its input. Beyond the threshold the join is a shuffle join, which adaptive
+``spark.sql.autoBroadcastJoinThreshold``. The sides joined here are keys
+of listings or athletes, produced by aggregations and filters. Without column
+statistics Spark sizes these by the files they come from. Compressed files are
+smaller than their rows in memory, so sessions of this library scale the estimate up
+(``spark.sql.sources.fileCompressionFactor``). Beyond the threshold the join is a shuffle join, which adaptive
 execution re-plans at runtime from actual sizes (converting it to a broadcast
 when the side proves small, or splitting skewed partitions when a key is hot).
 No extra job is run to count the small side.

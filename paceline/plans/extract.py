@@ -4,7 +4,7 @@ For one extract run and a DataFrame of athlete ids it fetches profiles,
 totals documents and all activity listing pages, stores the raw responses,
 fetches comments for the first ``first_n`` listed activities of each athlete,
 stores those responses too, and then lands five datasets as snapshot folders
-``<zone>/<dataset>/extract_id=<n>/`` with manifests: ``activities``,
+of a raw zone (``sources.zones``) with manifests: ``activities``,
 ``comments``, ``totals_docs``, ``athletes`` and ``fetch_log`` (the request
 log). These have the shapes the rest of the library reads.
 

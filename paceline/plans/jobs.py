@@ -1,6 +1,6 @@
 """End-to-end jobs between zones.
 
-* ``land_raw_zone``     raw activities -> ``raw/activities/extract_id=<n>/`` (JSON Lines, nulls kept)
+* ``land_raw_zone``     raw activities -> a snapshot per extract in a raw zone (JSON Lines, nulls kept)
 * ``raw_to_processed``  complete listings and usable totals, converted -> a processed zone
 * ``refresh_processed_zone``  the same for each athlete's newest ready snapshot only
 * ``processed_to_report``  processed current listings -> the long-run report as JSON
@@ -48,11 +48,11 @@ def require_inputs(loaders: dict) -> dict[str, DataFrame]:
 
 
 def land_raw_zone(activities: DataFrame, zone: str) -> DataFrame:
-    """Land activities as JSON Lines, one snapshot folder per extract_id.
+    """Land activities as JSON Lines, one snapshot per extract_id.
 
-    Null fields are written explicitly and timestamps keep microseconds. The
-    data is committed by one job and a manifest per extract is written after
-    it. Returns the landed rows read back with the declared schema.
+    Null fields are written explicitly and timestamps keep microseconds. An extract
+    that lands again replaces its old snapshot as a whole; other extracts stay.
+    Returns the zone's rows read back with the declared schema.
     """
     path = f"{zone.rstrip('/')}/activities"
     zones.write_snapshots(activities, path, key="extract_id", keep_nulls=True)

@@ -25,6 +25,9 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Parquet files are several times smaller than their rows in memory; decisions to
+    # broadcast go by the size in memory.
+    "spark.sql.sources.fileCompressionFactor": "4.0",
     # Checkpoints (model inputs, ordered scans, iterative steps) are removed by
     # Spark once nothing references them, so long sessions do not pile them up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

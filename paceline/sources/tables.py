@@ -9,9 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("activities", "athletes", "comments", "totals_docs", "fetch_log", "activity_splits",
-          "worker_credentials")
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``data_dir``."""
@@ -21,9 +18,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table from a table folder."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str,
-                names: tuple[str, ...] = TABLES) -> dict[str, DataFrame]:
-    """Read several landed tables from a table folder, keyed by name."""
-    return {name: read_table(spark, data_dir, name) for name in names}

@@ -1,19 +1,20 @@
 """JSON storage zones: raw, processed and reports.
 
 Each dataset of a zone is JSON Lines under ``<zone>/<dataset>/``, one folder
-per extract run (``extract_id=<n>``), so a run's snapshot can be replaced
-without touching other runs, reads prune to the runs they need, and the files
-split across tasks (a single JSON document per dataset would not).
-
-A snapshot is written by one Spark job, whose commit protocol publishes the
-files only when every task succeeded; a manifest row per extract is written
-after the data, under ``<dataset>/_manifests/``, and readers of landed data
-only trust extracts with a manifest.
+per landing and extract run (``load=<name>/extract_id=<n>``), so reads prune to the
+runs they need, and the files split across tasks (a single JSON document per
+dataset would not).
+
+Files are never changed once landed. A manifest row per extract is written after
+the data, under ``<dataset>/_manifests/``. It names the landing that holds the
+extract's rows, and readers follow the newest one: of an extract that lands again they
+see the old rows until all new ones are there.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -128,40 +129,45 @@ def union_frames(frames: list[DataFrame]) -> DataFrame:
 
 def write_snapshots(df: DataFrame, path: str, key: str = "extract_id",
                     keep_nulls: bool = True) -> DataFrame:
-    """Land ``df`` as one snapshot folder per ``key`` value, manifests last.
+    """Land ``df`` as one snapshot per ``key`` value, replacing earlier ones of these keys.
 
-    Returns the manifest rows (key, rows) as written. The manifest counts are
-    taken from the committed files, so they certify what is on storage.
+    Returns the manifest rows of the dataset. Rows are counted in the committed
+    files, so the manifests certify what is on storage. They are one file, which shows
+    all snapshots of a landing at once. Replaced files stay until the storage's
+    own retention removes them. One landing at a time may replace a snapshot.
     """
     spark = df.sparkSession
-    write_json(df, path, partition_by=key, keep_nulls=keep_nulls)
-    landed_keys = df.select(key).distinct()
-    written = (spark.read.options(**JSON_OPTIONS).schema(T.StructType([
-        T.StructField(key, T.LongType())])).json(path))
-    counts = written.join(landed_keys, key, "left_semi").groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"))
-    manifest = counts.withColumn("landed_at", F.current_timestamp())
-    write_json(manifest, f"{path}/{MANIFESTS}", partition_by=key, keep_nulls=True)
+    load = f"run-{uuid.uuid4().hex}"
+    write_json(df, f"{path}/load={load}", partition_by=key, keep_nulls=keep_nulls)
+    manifest = read_json(spark, f"{path}/load={load}", f"{key} BIGINT").groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"), F.current_timestamp().alias("landed_at"), F.lit(load).alias("load"))
+    manifest.coalesce(1).write.mode("append").options(**JSON_OPTIONS).json(f"{path}/{MANIFESTS}")
     return read_manifests(spark, path, key)
 
 
 def read_manifests(spark: SparkSession, path: str, key: str = "extract_id") -> DataFrame:
-    """Manifest rows of a snapshot folder: one per committed snapshot."""
-    schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("rows", T.LongType()),
-                           T.StructField("landed_at", T.TimestampType())])
-    return read_json(spark, f"{path}/{MANIFESTS}", schema)
+    """The newest manifest row of each snapshot: key, rows, landed_at, load."""
+    landed = read_json(spark, f"{path}/{MANIFESTS}", f"{key} BIGINT, rows BIGINT, landed_at TIMESTAMP, load STRING")
+    newest = landed.groupBy(key).agg(F.max(F.struct("landed_at", "load", "rows")).alias("newest"))
+    return newest.select(key, "newest.rows", "newest.landed_at", "newest.load")
 
 
 def read_snapshots(spark: SparkSession, path: str, schema: str | T.StructType,
                    key: str = "extract_id") -> DataFrame:
     """Rows of every committed snapshot under ``path``, with a declared schema.
 
-    Snapshots without a manifest (still being written, or failed) are skipped.
-    The semi join on the partition column lets Spark prune folders.
+    Snapshots without a manifest (still being written, or failed) are skipped, and
+    so are replaced ones. The semi join on the partition columns lets Spark prune folders.
     """
-    data = read_json(spark, path, schema)
-    committed = read_manifests(spark, path, key).select(key).distinct()
-    return join_small(data, committed, [key], "left_semi")
+    shown = read_manifests(spark, path, key).select(key, "load")
+    declared = _schema(schema)
+    loads = [r["load"] for r in shown.select("load").distinct().collect()]  # at most one per extract run
+    if not loads:
+        return spark.createDataFrame([], declared)
+    rows = spark.read.options(**JSON_OPTIONS).option("basePath", path).schema(
+        T.StructType([*declared.fields, T.StructField("load", T.StringType())])).json([f"{path}/load={load}" for load in loads])
+    # Manifests that arrive later don't count here: their landings are not among the files read.
+    return join_small(rows, shown, [key, "load"], "left_semi").drop("load")
 
 
 def try_read(load, name: str) -> tuple[DataFrame | None, str | None]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 import tempfile
@@ -10,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from paceline.operators import activities as act
-from paceline.operators.audit import snapshot_load_check
+from paceline.operators.audit import extract_load_status, snapshot_load_check
 from paceline.operators.listings import current_activities
 from paceline.operators.totals import convert_stats, parse_totals_docs
 from paceline.plans import current_table, jobs, queries
-from paceline.schemas import ACTIVITIES_DDL, FETCH_LOG_DDL, TABLE_DDL
+from paceline.schemas import ACTIVITIES_DDL, FETCH_LOG_DDL, TABLE_DDL, struct_type
 from paceline.sources import zones
 from paceline.sources.tables import read_table
 from paceline.streaming import streams
@@ -34,11 +35,35 @@ def test_land_raw_zone_round_trip_and_manifests(spark, sf001):
     assert {m.extract_id: m.rows for m in manifests} == counts
     # A snapshot folder without a manifest is not read.
     extra = acts.where("extract_id = 1").withColumn("extract_id", F.lit(99).cast("bigint"))
-    zones.write_json(extra, f"{zone}/activities")
+    zones.write_json(extra, f"{zone}/activities/load=run-unfinished")
     assert zones.read_snapshots(spark, f"{zone}/activities", ACTIVITIES_DDL).where(
         "extract_id = 99").count() == 0
 
 
+def test_snapshots_that_land_again_replace_the_old_ones_as_a_whole(spark, sf001, monkeypatch):
+    acts = read_table(spark, sf001, "activities").select(*struct_type(ACTIVITIES_DDL).fieldNames())
+    zone = _fresh()
+    held = jobs.land_raw_zone(acts, zone)
+    before = sorted(map(str, held.collect()))
+    edited = acts.where("extract_id = 8 AND id % 2 = 0").withColumn("name", F.lit("edited"))
+    read = zones.read_json
+
+    def broken(*args, **options):
+        raise OSError("made-up failure between the data and its manifest")
+
+    monkeypatch.setattr(zones, "read_json", broken)
+    with pytest.raises(OSError):
+        jobs.land_raw_zone(edited, zone)
+    monkeypatch.setattr(zones, "read_json", read)
+    again = lambda: sorted(map(str, zones.read_snapshots(spark, f"{zone}/activities", ACTIVITIES_DDL).select(*acts.columns).collect()))
+    assert again() == before
+    now = jobs.land_raw_zone(edited, zone)
+    want = sorted(map(str, acts.where("extract_id <> 8").unionByName(edited).collect()))
+    assert "edited" in str(want)
+    assert sorted(map(str, now.collect())) == again() == want
+    assert sorted(map(str, held.collect())) == before  # who read the earlier rows goes on seeing them
+
+
 def test_missing_input_is_named(spark, sf001):
     missing = os.path.join(_fresh(), "nothing.parquet")
     with pytest.raises(jobs.MissingInputError, match="totals_docs"):
@@ -170,7 +195,7 @@ def test_stream_restart_adds_nothing(spark, sf001):
     _run(streams.start_raw_to_processed(source, out, ck))
     first = spark.read.parquet(out).count()
     # Files that are not JSON are ignored; a restart with the same checkpoint adds nothing.
-    with open(os.path.join(zone, "activities", "extract_id=1", "notes.txt"), "w") as fh:
+    with open(os.path.join(glob.glob(f"{zone}/activities/load=*/extract_id=1")[0], "notes.txt"), "w") as fh:
         fh.write("not data\n")
     _run(streams.start_raw_to_processed(
         streams.file_stream(spark, f"{zone}/activities", ACTIVITIES_DDL), out, ck))
@@ -257,8 +282,6 @@ def test_comment_counts_restart_and_second_landing(spark, sf001):
 
 
 def test_load_status_reports_a_failed_dataset(spark, sf001):
-    from paceline.operators.audit import extract_load_status
-
     missing = os.path.join(_fresh(), "comments.parquet")
     comments, err = zones.try_read(lambda: spark.read.parquet(missing), "comments")
     assert comments is None and err.startswith("comments:")
@@ -388,6 +411,17 @@ def test_unreadable_files_do_not_stop_the_others(spark, sf001):
         fh.write("made-up text that is no Parquet file")
     status = {r.status for r in queries.extract_load_status(spark, land).where("dataset = 'comments'").collect()}
     assert status == {"missing"}
+    # Damaged data behind a sound footer.
+    read_table(spark, sf001, "comments").coalesce(1).write.parquet(f"{land}/damaged")
+    path, = glob.glob(f"{land}/damaged/*.parquet")
+    with open(path, "r+b") as fh:
+        size = fh.seek(0, os.SEEK_END)
+        fh.seek(4)
+        fh.write(b"\xff" * (size // 2))
+    for crc in glob.glob(f"{land}/damaged/.*.crc"):
+        os.remove(crc)
+    damaged = extract_load_status({"activities": read_table(spark, sf001, "activities"), "comments": spark.read.parquet(path)})
+    assert {(r.dataset, r.status) for r in damaged.where("dataset <> 'activities'").collect()} == {("comments", "missing"), ("stats", "missing")}
     with open(f"{land}/stats.json", "w") as fh:
         fh.write('{"all_run_totals": {"count": 1, "dist')  # cut short for the test
     with open(f"{land}/acts.json", "w") as fh:
