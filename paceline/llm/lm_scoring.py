@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
@@ -31,6 +32,8 @@ from paceline.session import work_root
 WORD_START = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)  # of the polynomial hash of substrings
 CHARACTERS = 0x110000
+LIKELY_BITS = 20
+GROUP = 400_000  # characters of words handled side by side
 HELD_WORDS = 300_000  # distinct words that a counting task holds before passing them on
 PACKED = "bucket int, words array<binary>, counts array<bigint>"
 
@@ -86,58 +89,81 @@ class PieceModel:
         while at < len(order):
             # Words of like length side by side, so that little room is padding.
             width = int(lengths[order[at]])
-            most = max(1, 400_000 // (width + 4))
+            most = max(1, GROUP // (width + 4))
             group = order[at:at + most]
             group = group[lengths[group] <= width + 3]
-            result[group] = self._group([texts[i] for i in group], lengths[group],
-                                        None if weights is None else weights[group], uses)
+            with np.errstate(divide="ignore"):  # places beyond the end of a word have probability zero
+                result[group] = self._group([texts[i] for i in group], lengths[group],
+                                            None if weights is None else weights[group], uses)
             at += len(group)
         return result, uses
 
+    @cached_property
+    def likely(self) -> np.ndarray:
+        """For the first bits of a hash, whether any piece has them: most substrings are no pieces."""
+        likely = np.zeros(1 << LIKELY_BITS, bool)
+        likely[self.hashes >> np.uint64(64 - LIKELY_BITS)] = True
+        return likely
+
+    def _pieces(self, codes: np.ndarray, first: int, last: int) -> np.ndarray:
+        """Piece ids by end (after ``first`` up to ``last``), length (from 1) and word; -1 where there is none."""
+        found = np.full((last - first, self.longest, codes.shape[1]), -1, np.int32)
+        hashed = np.zeros((last - first, codes.shape[1]), np.uint64)
+        for back in range(min(self.longest, last)):
+            skipped = max(0, back - first)  # ends too near the start of the word
+            hashed[skipped:] += codes[first + skipped - back:last - back] * np.uint64(pow(int(BASE), back, 2 ** 64))
+            end, word = np.nonzero(self.likely[hashed[skipped:] >> np.uint64(64 - LIKELY_BITS)])
+            values = hashed[end + skipped, word]
+            piece = np.minimum(np.searchsorted(self.hashes, values), len(self.hashes) - 1)
+            there = self.hashes[piece] == values
+            found[end[there] + skipped, back, word[there]] = piece[there]
+        single = found[:, 0]
+        single[single < 0] = len(self.hashes)  # an unknown character
+        return found
+
     def _group(self, texts: list[str], lengths: np.ndarray, weights: np.ndarray | None, uses: np.ndarray) -> np.ndarray:
-        width, rows = int(lengths.max()), np.arange(len(texts))
+        width, words, longest = int(lengths.max()), np.arange(len(texts)), self.longest
         codes = np.frombuffer("".join(t.ljust(width, "\0") for t in texts).encode("utf-32-le"), np.uint32)
-        codes = codes.reshape(len(texts), width).astype(np.uint64) + np.uint64(1)
-        unknown = len(self.hashes)
-        edges: list[list[tuple[int, np.ndarray]]] = [[] for _ in range(width + 1)]  # by end: (start, piece ids)
-        sums = np.full((width + 1, len(texts)), -np.inf)
-        sums[0] = 0.0
-        for end in range(1, width + 1):
-            hashed, power = np.zeros(len(texts), np.uint64), np.ones(1, np.uint64)
-            options = []
-            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
-                hashed = hashed + codes[:, start] * power
-                power = power * BASE
-                found = np.searchsorted(self.hashes, hashed)
-                found[found == unknown] = 0
-                there = self.hashes[found] == hashed
-                if start == end - 1:
-                    found[~there] = unknown
-                elif not there.any():
-                    continue
-                score = self.scores[found]
-                if start == end - 1:
-                    score = np.where(found == unknown, score - np.log(CHARACTERS), score)
-                else:
-                    score = np.where(there, score, -np.inf)
-                    found = np.where(there, found, -1)
-                edges[end].append((start, found))
-                options.append(sums[start] + score)
-            sums[end] = np.logaddexp.reduce(options, axis=0)
-        total = sums[lengths, rows]
-        if weights is not None:
-            after = np.full((width + 1, len(texts)), -np.inf)
-            after[lengths, rows] = 0.0
-            for end in range(width, 0, -1):
-                for start, found in edges[end]:
-                    used = np.flatnonzero((found >= 0) & (after[end] > -np.inf))
-                    piece = found[used]
-                    score = self.scores[piece] - np.where(piece == unknown, np.log(CHARACTERS), 0.0) + after[end, used]
-                    uses += np.bincount(piece, weights[used] * np.exp(sums[start, used] + score - total[used]), len(uses))
-                    after[start, used] = np.logaddexp(after[start, used], score)
+        codes = np.ascontiguousarray(codes.reshape(len(texts), width).T).astype(np.uint64) + np.uint64(1)
+        scores = np.concatenate((self.scores[:-1], [self.scores[-1] - np.log(CHARACTERS), -np.inf]))
+        block = max(longest, GROUP // len(texts))  # of a very long word, some places at a time
+
+        before = np.zeros((width + 1, len(texts)))  # log-probability of each word up to each place
+        for first in range(0, width, block):
+            by_end = self._pieces(codes, first, min(width, first + block))
+            for end, pieces in enumerate(by_end, first + 1):
+                start = max(0, end - longest)
+                before[end] = _log_sum(before[start:end][::-1] + scores[pieces[:end - start]])
+        total = before[lengths, words]
+        if weights is None:
+            return total
+
+        after = np.full((width + 1, len(texts)), -np.inf)  # the same from each place to the end
+        after[lengths, words] = 0.0
+        steps = np.arange(longest)
+        for first in reversed(range(0, width, block)):
+            last = min(width, first + block)
+            if width > block:  # else it holds the whole words
+                by_end = self._pieces(codes, first, min(width, last + longest))
+            used, shares = [], []
+            for start in reversed(range(first, last)):
+                reach = steps[:width - start]
+                pieces = by_end[start - first + reach, reach]
+                rest = scores[pieces] + after[start + 1:start + 1 + longest]
+                after[start] = np.maximum(after[start], _log_sum(rest))
+                length, word = np.nonzero(rest > -np.inf)
+                used.append(pieces[length, word])
+                shares.append(weights[word] * np.exp(before[start, word] + rest[length, word] - total[word]))
+            uses += np.bincount(np.concatenate(used), np.concatenate(shares), len(uses))
         return total
 
 
+def _log_sum(values: np.ndarray) -> np.ndarray:
+    """Logarithm of the sum of each column's numbers, given their logarithms."""
+    most = np.maximum(values.max(axis=0), -1e300)
+    return most + np.log(np.exp(values - most).sum(axis=0))
+
+
 def _hash(piece: str) -> int:
     value = 0
     for c in piece:

@@ -29,9 +29,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paceline.operators.ordered import number_rows
+
 GRAM = 32
 PLACE = np.uint64((1 << 24) - 1)  # low bits of a packed hash: the position
 SEGMENT = 1 << 20  # windows handled at once
@@ -235,7 +237,7 @@ def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str =
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // chunk_bytes))
     if rows.groupBy("id").count().where("count > 1").limit(1).count():
-        rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy("text")))
+        rows = number_rows(rows, ["id"], [F.col("text").asc()], "copy").withColumn("copy", F.col("copy").cast("int"))
     else:
         rows = rows.withColumn("copy", F.lit(0))
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "copy"), F.lit(parts)).cast("int"))

@@ -158,6 +158,39 @@ def test_lattice_sums_over_all_segmentations():
     assert np.allclose(model.lattice(words)[0][:4], [math.log(total("▁" + w.decode())) for w in words[:4]])
 
 
+def test_expected_uses_of_pieces(monkeypatch):
+    chances = {"▁": .1, "a": .2, "b": .1, "ab": .2, "▁a": .1, "ba": .3}
+    names, words, weights = list(chances), [b"ab", b"abab", b"aabbaab", b"b"], [1.0, 2.0, 0.5, 3.0]
+
+    def cuts(text):
+        if not text:
+            yield []
+        for piece in names:
+            if text.startswith(piece):
+                yield from ([piece, *rest] for rest in cuts(text[len(piece):]))
+
+    want = Counter()
+    for word, weight in zip(words, weights):
+        ways = [(way, math.prod(chances[p] for p in way)) for way in cuts("▁" + word.decode())]
+        for way, chance in ways:
+            for piece in way:
+                want[piece] += weight * chance / sum(c for _, c in ways)
+    model = lm_scoring.PieceModel.start(names, np.log(list(chances.values())))
+    place = np.searchsorted(model.hashes, np.array([lm_scoring._hash(n) for n in names], np.uint64))
+    for group in (lm_scoring.GROUP, 1):  # side by side, and a word in several blocks
+        monkeypatch.setattr(lm_scoring, "GROUP", group)
+        assert np.allclose(model.lattice(words, np.array(weights))[1][place], [want[n] for n in names])
+
+
+def test_very_long_words_are_scored_as_a_whole():
+    model = lm_scoring.PieceModel.start(["▁", "a", "b"], np.log([.5, .3, .2]))
+    length = lm_scoring.GROUP + 1000
+    score, uses = model.lattice([b"ab" * (length // 2) + "é".encode()], np.ones(1))
+    unknown = -10 - math.log(lm_scoring.CHARACTERS)
+    assert math.isclose(score[0], math.log(.5) + length // 2 * math.log(.06) + unknown)
+    assert math.isclose(uses.sum(), length + 2, rel_tol=1e-5)  # sums of a million leave rounding errors
+
+
 def test_word_counts_behind_the_scores(spark):
     rows = spark.createDataFrame(corpus(), SCHEMA)
     training = rows.where("doc_id % 2 = 0")
@@ -186,11 +219,27 @@ def test_pipeline_stages_tell_rows_with_one_id_apart(spark, tmp_path):
     spark.createDataFrame([("a", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = ["a kind house stands on the green hill", "seven ships sail far beyond the northern harbour wall"]
     rows = [(i, t, n) for i in (None, 7) for n, t in enumerate([f"so {passage} it says", *clean])]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, _row long").withColumn("_row", F.col("_row") + F.coalesce("doc_id", F.lit(0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place long")
     kept = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter((i, t) for i in (None, 7) for t in clean)
     single = corpus_pipeline.one_of_each(spark, docs.withColumn("doc_id", F.lit(7).cast("long")), str(tmp_path))
     assert sorted(r.text for r in single.collect()) == sorted({r[1] for r in rows})
+    named = corpus_pipeline.one_of_each(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in named.collect()} == {7} and named.count() == 3
+    assert kept.columns == single.columns == named.columns == docs.columns
+
+
+def test_stages_keep_the_columns_of_documents(spark, tmp_path):
+    # Made-up documents and credentials, with columns named like those used inside.
+    spark.createDataFrame([("a", "unrelated")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(i, f"the river number {i} runs past token=abcdefgh{i}2345678", "en", {"k": i}, i, "x", "y") for i in range(40)]
+    docs = spark.createDataFrame(rows + [(None, None, None, None, None, None, None)],
+                                 "doc_id long, text string, lang string, more map<string,int>, n_chars long, found string, secrets string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        for given in (docs, docs.limit(0)):
+            assert stage(spark, given, str(tmp_path)).columns == docs.columns
+    masked = corpus_pipeline.without_secrets(spark, docs, str(tmp_path)).where("doc_id = 3").first()
+    assert "abcdefgh" not in masked.text and (masked.n_chars, masked.found, masked.secrets) == (len(masked.text), "x", "y")
 
 
 def test_texts_with_letters_stay_where_no_language_is_labelled(spark):
