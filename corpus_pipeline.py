@@ -7,13 +7,13 @@ Each stage takes (spark, docs, folder) and works on every document that the stag
 before it kept. ``run`` writes each result as Parquet under the shared checkpoint
 folder and reads it back, so a lost executor costs a part of one stage.
 
-The first stage gives every row a number of its own (``_row``), by which the later ones
-keep or drop it: rows with a null or repeated doc_id are separate documents.
+All stages but the last return the columns they were given. Rows that share a doc_id, or
+have none, are told apart by their texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.llm import bpe, decontamination, language_id, queries, secret_scan, simhash, token_counts
@@ -21,38 +21,58 @@ from paceline.session import run_dir
 from paceline.sources.tables import read_table
 
 
+def spare(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't use."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def place() -> Column:
+    """What tells documents apart, in the order in which they are preferred: those without an id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("version"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those about equally near to two languages.
 
     Without any labelled document no language is known, and all texts with letters stay.
     """
     model = queries.language_model(docs)
-    docs = docs.withColumn("_row", F.monotonically_increasing_id())
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", language_id.language(F.col("text"), model))
-    return found.where((F.col("_found.language") != language_id.UNDETERMINED) & ~F.col("_found.ambiguous")).drop("_found")
+    found = spare(docs, "found")
+    return docs.withColumn(found, language_id.language(F.col("text"), model)).where(
+        (F.col(found)["language"] != language_id.UNDETERMINED) & ~F.col(found)["ambiguous"]).drop(found)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate component."""
-    # Null ids come last; of equal ids the first row is kept.
-    ordered = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("place"), "text")
-    groups = simhash.near_duplicates(ordered, "place", shingle=3, distance=2)
-    return docs.join(groups.select("component._row").distinct(), "_row", "left_semi")
+    groups = simhash.near_duplicates(docs.select(place().alias("place"), "text"), "place", shingle=3, distance=2)
+    name = spare(docs, "place")
+    first = queries.checkpointed(groups.where("place = component").groupBy(F.col("place").alias(name)).count())
+    chosen = lambda which: docs.withColumn(name, place()).join(first.where(which).select(name), name, "left_semi").drop(name)
+    if first.where("count > 1").isEmpty():
+        return chosen("true")
+    # Rows with the same id and text are the first of their component together.
+    return chosen("count = 1").unionByName(chosen("count > 1").dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.benchmark_overlap(docs, read_table(spark, folder, "benchmark"), document_id="_row")
-    return docs.join(found.where("n_hit > 0").select("_row"), "_row", "left_anti")
+    name = spare(docs, "place")
+    placed = docs.withColumn(name, place())
+    found = decontamination.benchmark_overlap(placed, read_table(spark, folder, "benchmark"), document_id=name)
+    return placed.join(found.where("n_hit > 0").select(name).distinct(), name, "left_anti").drop(name)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts by a mask; all documents stay."""
     ratios = secret_scan.transition_ratios(secret_scan.labelled_tokens(docs))
-    masked = secret_scan.find_secrets(docs, ratios, output="_secrets").withColumn(
-        "text", secret_scan.redact(F.col("text"), F.col("_secrets"))).drop("_secrets")
+    name = spare(docs, "secrets")
+    masked = secret_scan.find_secrets(docs, ratios, output=name).withColumn(
+        "text", secret_scan.redact(F.col("text"), F.col(name))).drop(name)
     return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
 
 
