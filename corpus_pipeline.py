@@ -62,7 +62,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     name = spare(docs, "place")
-    placed = docs.withColumn(name, place())
+    placed = docs.withColumn(name, F.xxhash64("doc_id", "text"))  # short, as it goes with every window of words
     found = decontamination.benchmark_overlap(placed, read_table(spark, folder, "benchmark"), document_id=name)
     return placed.join(found.where("n_hit > 0").select(name).distinct(), name, "left_anti").drop(name)
 
