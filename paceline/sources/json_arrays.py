@@ -12,26 +12,33 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 ESCAPED = re.compile(rb"\\.", re.DOTALL)
 STEPS = np.zeros(256, np.int8)
 STEPS[[ord("{"), ord("[")]] = 1
 STEPS[[ord("}"), ord("]")]] = -1
+MARKS = STEPS != 0
+MARKS[ord(",")] = True
 
 
 RANGE = ["file", "start"]
 
 
-def _structure(content: bytes, in_string: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes with escaped characters blanked, whether each is inside a string, and its nesting step."""
+def _structure(content: bytes, in_string: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Places of brackets, braces and commas outside strings, their bytes and nesting steps, and the number of quotes."""
     plain = np.frombuffer(ESCAPED.sub(b"  ", content), np.uint8)
-    inside = (np.cumsum(plain == ord('"')) + in_string) % 2 == 1
-    return plain, inside, np.where(inside, 0, STEPS[plain])
+    quotes = plain == ord('"')
+    # Only whether the number of quotes is odd counts, so it may run over.
+    outside = (np.cumsum(quotes, dtype=np.uint8) + np.uint8(in_string)) % 2 == 0
+    places = np.flatnonzero(MARKS[plain] & outside)
+    return places, plain[places], STEPS[plain[places]], int(np.count_nonzero(quotes))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, bytes]]:
@@ -41,7 +48,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, bytes]
         begin = 0
         for end in range(1, len(places) + 1):
             if end == len(places) or places[end] != places[begin]:
-                content = "".join([text + "}" for text in batch["value"].slice(begin, end - begin).to_pylist()])
+                content = "}".join([*batch["value"].slice(begin, end - begin).to_pylist(), ""])
                 yield batch.slice(begin, 1).to_pylist()[0], end - begin, content.encode("utf-8")
                 begin = end
 
@@ -49,15 +56,15 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, bytes]
 def _changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows, bytes and quotes of each run, and how it changes the nesting if a string is open before it or not."""
     for first, rows, content in _runs(batches):
-        plain, _, steps = _structure(content, False)
+        _, _, steps, quotes = _structure(content, False)
         yield pa.RecordBatch.from_pylist([{
             **{name: first[name] for name in RANGE}, "row": first["row"], "rows": rows, "bytes": len(content),
-            "quotes": int((plain == ord('"')).sum()), "closed": int(steps.sum(dtype=np.int64)),
+            "quotes": quotes, "closed": int(steps.sum(dtype=np.int64)),
             "opened": int(_structure(content, True)[2].sum(dtype=np.int64))}])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Elements that lie in one run of rows, and the parts of others; ``begins`` tells where a part starts an element."""
+def _cut(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+    """Elements that lie in one run of rows (``whole``), or the parts of others; ``begins`` tells where a part starts an element."""
     range_, done = None, 0
     for first, rows, content in _runs(batches):
         if range_ != (first["file"], first["start"]):
@@ -66,23 +73,21 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done += rows
         if first["unclosed"] and done == first["range_rows"]:
             content = content[:-1]  # the file ends without the brace that rows are cut at
-        plain, inside, steps = _structure(content, in_string)
+        places, marks, steps, quotes = _structure(content, in_string)
         depths = depth + np.cumsum(steps, dtype=np.int64)
-        level = (~inside & (plain == ord(",")) & (depths == 1)) | ((steps == 1) & (depths == 1)) | ((steps == -1) & (depths == 0))
-        borders = np.flatnonzero(level).tolist()
-        edges = [-1, *borders, len(content)]
-        texts = [content[a + 1:b].decode("utf-8").strip() for a, b in zip(edges, edges[1:])]
+        level = ((marks == ord(",")) & (depths == 1)) | ((steps == 1) & (depths == 1)) | ((steps == -1) & (depths == 0))
+        edges = [-1, *places[level].tolist(), len(content)]
         # Nothing lies before the array's opening bracket or behind its closing one.
-        inner = [depth > 0, *(depths[borders] > 0).tolist()]
-        count = len(texts)
-        kept = [i for i in range(count) if inner[i] and (texts[i] or i in (0, count - 1))]
+        inner = [depth > 0, *(depths[level] > 0).tolist()]
+        last = len(inner) - 1
+        kept = [i for i in (range(1, last) if whole else sorted({0, last})) if inner[i]]
         yield pa.RecordBatch.from_arrays(
             [pa.array([first["file"]] * len(kept), pa.string()), pa.array([first["start"]] * len(kept), pa.int64()),
              pa.array([first["row"]] * len(kept), pa.int64()), pa.array([i > 0 for i in kept], pa.bool_()),
-             pa.array([0 < i < count - 1 for i in kept], pa.bool_()), pa.array([content[edges[i] + 1:edges[i + 1]].decode("utf-8") for i in kept], pa.string())],
-            ["file", "start", "row", "begins", "whole", "element"])
-        if content:
-            in_string, depth = bool(inside[-1]), int(depths[-1])
+             pa.array([content[edges[i] + 1:edges[i + 1]] for i in kept], pa.string())],
+            ["file", "start", "row", "begins", "element"])
+        in_string = (in_string + quotes) % 2 == 1
+        depth = int(depths[-1]) if len(depths) else depth
 
 
 def array_elements(spark: SparkSession, path: str) -> DataFrame:
@@ -91,6 +96,8 @@ def array_elements(spark: SparkSession, path: str) -> DataFrame:
     Each file holds one array, compact or indented. Elements need not be well formed,
     as long as their strings and brackets are closed; a file cut short gives its last
     element as far as it goes. An element may cross ranges, but has to fit into memory.
+    Files may be compressed; one task then reads a whole file, unless the codec can be split. The
+    length of their text isn't known, so if such an array lacks its end, a brace that the text ends with is lost.
     """
     texts = spark.read.option("lineSep", "}").text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
@@ -108,11 +115,11 @@ def array_elements(spark: SparkSession, path: str) -> DataFrame:
     # A row per byte range, about a millionth of the data, so every task can have all of them; rows keep their order.
     known = texts.join(F.broadcast(ranges), RANGE).select(
         "value", *RANGE, "row", "state.in_string", "state.depth", "range_rows",
-        ((F.col("start") == F.col("last")) & (F.col("file_bytes") > F.col("size"))).alias("unclosed"))
-    parts = known.mapInArrow(_cut, "file string, start bigint, row bigint, begins boolean, whole boolean, element string")
+        ((F.col("start") == F.col("last")) & ((F.col("file_bytes") > F.col("size")) | F.col("file").rlike(COMPRESSED))).alias("unclosed"))
+    cut = lambda whole: known.mapInArrow(partial(_cut, whole=whole), "file string, start bigint, row bigint, begins boolean, element string")
     order = Window.partitionBy("file").orderBy("start", "row", "begins")
-    crossing = (parts.where("NOT whole").withColumn("number", F.sum(F.col("begins").cast("int")).over(order))
+    crossing = (cut(whole=False).withColumn("number", F.sum(F.col("begins").cast("int")).over(order))
                 .groupBy("file", "number").agg(F.array_sort(F.collect_list(F.struct("start", "row", "begins", "element"))).alias("parts"))
                 .select("file", F.array_join("parts.element", "").alias("element")))
-    return parts.where("whole").select("file", "element").unionByName(crossing).select(
+    return cut(whole=True).select("file", "element").unionByName(crossing).select(
         "file", F.trim(F.regexp_replace("element", r"^\s+|\s+$", "")).alias("element")).where("element <> ''")

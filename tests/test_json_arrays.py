@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import random
 import tempfile
@@ -54,3 +55,14 @@ def test_malformed_elements_change_no_other_row(spark):
     assert sorted((r.id, r.distance) for r in rows if r.bad is None and r.id) == [(1, 5.0), (3, 7.5)]
     assert {r.bad for r in rows} == {None, "97", '{"id": 2, "distance": "n/a"}', "null", '{"id": 4, "distance": 12'}
     assert len(rows) == 7
+
+
+def test_compressed_arrays_give_the_same_elements(spark):
+    folder = tempfile.mkdtemp(prefix="paceline-test-")
+    elements = [{"id": n, "name": "made up } , ]"} for n in range(5000)]
+    for name, text in (("a", json.dumps(elements)), ("b", json.dumps(elements, indent=2) + "\n"), ("c", '[{"id": -1}, {"id": -2, "name": "cut')):
+        with gzip.open(f"{folder}/{name}.json.gz", "wt") as file:
+            file.write(text)
+    rows = zones.read_json_array(spark, folder, "id BIGINT, name STRING", corrupt_column="bad").collect()
+    assert Counter(r.id for r in rows if r.bad is None) == Counter({-1: 1, **{n: 2 for n in range(5000)}})
+    assert [r.bad for r in rows if r.bad is not None] == ['{"id": -2, "name": "cut']
