@@ -520,7 +520,7 @@ def stream_raw_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land activities as raw JSON snapshots, then convert them with a file stream."""
     run = run_dir(spark, "stream_raw_to_processed")
     jobs.land_raw_zone(_t(spark, data_dir, "activities"), f"{run}/raw")
-    stream = streams.file_stream(spark, f"{run}/raw/activities", ACTIVITIES_DDL, "json", "*.json")
+    stream = streams.file_stream(spark, f"{run}/raw/activities", ACTIVITIES_DDL)
     _run(streams.start_raw_to_processed(stream, f"{run}/processed", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/processed").select(*act.PROCESSED_ACTIVITY_COLUMNS)
 

@@ -89,7 +89,7 @@ def publish(named: DataFrame, landed: dict[str, tuple[DataFrame, Callable[[DataF
         for dataset, (rows, convert) in landed.items():
             if (dataset, True) in found:
                 wanted = state.where((F.col("dataset") == dataset) & (F.col("part") == part)).select(*SNAPSHOT_KEYS)
-                zones.write_json(convert(join_small(rows, wanted, SNAPSHOT_KEYS, "left_semi")), f"{zone}/{dataset}/part={part}")
+                zones.write_json(convert(join_small(rows, wanted, SNAPSHOT_KEYS, "left_semi")), f"{zone}/{dataset}/part={part}", compress=True)
         state.write.parquet(f"{zone}/_state/{part}")
     finally:
         state.unpersist()

@@ -36,7 +36,7 @@ from paceline.sources.zones import JSON_OPTIONS
 
 
 def file_stream(spark: SparkSession, folder: str, ddl: str, fmt: str = "json",
-                glob: str | None = "*.json", max_files: int | None = None) -> DataFrame:
+                glob: str | None = "*.{json,json.gz}", max_files: int | None = None) -> DataFrame:
     """A streaming DataFrame over files landing in ``folder``, matching ``glob`` (all files without one)."""
     reader = spark.readStream.schema(struct_type(ddl)).format(fmt)
     if glob:

@@ -443,3 +443,14 @@ def test_history_table_takes_each_listing_once(spark, sf001):
         map(str, queries.activity_history(spark, sf001).select(sorted(got.columns)).collect()))
     current = {(r.athlete_id, r.id) for r in current_activities(acts, log).collect()}
     assert {(r.athlete_id, r.id) for r in got.where("valid_to IS NULL").collect()} == current
+
+
+def _bytes_per_row(folder: str, rows: int) -> float:
+    """Size of all JSON files under ``folder`` by row."""
+    return sum(map(os.path.getsize, glob.glob(f"{folder}/**/*.json*", recursive=True))) / rows
+
+
+def test_processed_zone_takes_little_space(spark, sf01):
+    zone = _fresh()
+    jobs.raw_to_processed(*[read_table(spark, sf01, name) for name in ("activities", "fetch_log", "totals_docs")], zone)
+    assert _bytes_per_row(f"{zone}/activities", jobs.read_processed_activities(spark, zone).count()) < 250  # plain text: over 600
