@@ -454,3 +454,9 @@ def test_processed_zone_takes_little_space(spark, sf01):
     zone = _fresh()
     jobs.raw_to_processed(*[read_table(spark, sf01, name) for name in ("activities", "fetch_log", "totals_docs")], zone)
     assert _bytes_per_row(f"{zone}/activities", jobs.read_processed_activities(spark, zone).count()) < 250  # plain text: over 600
+
+
+def test_raw_zone_takes_little_space(spark, sf01):
+    zone = _fresh()
+    rows = jobs.land_raw_zone(read_table(spark, sf01, "activities"), zone).count()
+    assert _bytes_per_row(f"{zone}/activities/load=*", rows) < 250  # plain text: over 600
