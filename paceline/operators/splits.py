@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.units import METERS_PER_MILE, meters_to_miles
@@ -42,10 +42,23 @@ def _length() -> Column:
 
 
 def pace_by_kilometre(activity_splits: DataFrame, current: DataFrame) -> DataFrame:
-    """Per athlete and split number: runs, pace over all of them, mean heart rate."""
-    rows = _runs_with_splits(activity_splits, current).select("id", "athlete_id", F.inline("splits"))
+    """Per athlete and split number: runs, pace over all of them, mean heart rate.
+
+    Where a run first has a split number is noted within its own rows, so tasks hold
+    a group per athlete and number, not one per run and number.
+    """
+    fields = ("split", "distance", "moving_time", "average_heartrate")
+    narrow = activity_splits.where("activity_id IS NOT NULL").select("activity_id", F.transform(
+        F.filter("splits", _counted), lambda s: F.struct(*[s[name].alias(name) for name in fields])).alias("splits"))
+    # A run usually has one row of splits; numbers that another row has already don't count again.
+    others = Window.partitionBy("activity_id").rowsBetween(Window.unboundedPreceding, -1)
+    known = narrow.withColumn("known", F.flatten(F.collect_set("splits.split").over(others)))
+    first = lambda s, i: (F.array_position("splits.split", s["split"]) == i + 1) & ~F.array_contains("known", s["split"])
+    marked = known.select("activity_id", F.transform("splits", lambda s, i: F.struct(
+        *[s[name].alias(name) for name in fields], first(s, i).alias("first"))).alias("splits"))
+    rows = _runs_with_splits(marked, current).select("athlete_id", F.inline("splits"))
     return rows.groupBy("athlete_id", "split").agg(
-        F.countDistinct("id").alias("n_runs"), _pace(F.sum("moving_time"), F.sum("distance")).alias("pace"),
+        F.count_if("first").alias("n_runs"), _pace(F.sum("moving_time"), F.sum("distance")).alias("pace"),
         F.avg("average_heartrate").alias("avg_heartrate"))
 
 
