@@ -224,8 +224,8 @@ def report_on_json_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each extract's converted activities to a JSON path and report on every path."""
     out = run_dir(spark, "report_on_json_path")
     rows = _t(spark, data_dir, "activities")
-    zones.write_json(act.convert_activities(rows), f"{out}/rows")
-    exported = {r.extract_id for r in spark.read.json(f"{out}/rows").select("extract_id").distinct().collect()}
+    zones.write_json(act.convert_activities(rows), f"{out}/rows", compress=True)
+    exported = {r.extract_id for r in zones.read_json(spark, f"{out}/rows", "extract_id BIGINT").distinct().collect()}
     reports = []
     for (extract,) in rows.select("extract_id").distinct().collect():  # one per extract run
         path = f"{out}/rows/extract_id={extract}"
