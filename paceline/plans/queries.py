@@ -197,12 +197,21 @@ def raw_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_processed_activities(spark, zone).select(*act.PROCESSED_ACTIVITY_COLUMNS)
 
 
+def _by_extract(table: DataFrame, path: str) -> DataFrame:
+    """The table's rows of all extracts, from a copy with a folder per extract."""
+    landed = table.where("extract_id IS NOT NULL").hint("rebalance", "extract_id")
+    landed.sortWithinPartitions("extract_id").write.partitionBy("extract_id").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
 def refresh_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the extracts one after another to one processed zone; return its activities."""
-    tables = [_t(spark, data_dir, name) for name in ("activities", "fetch_log", "totals_docs")]
-    zone = run_dir(spark, "refreshed_zone")
+    run = run_dir(spark, "refreshed_zone")
+    # Laid out by extract, so that each run reads what its extract landed, not the whole tables.
+    tables = [_by_extract(_t(spark, data_dir, name), f"{run}/landed/{name}") for name in ("activities", "fetch_log", "totals_docs")]
+    zone = f"{run}/zone"
     extracts = zones.union_frames([t.select("extract_id") for t in tables]).distinct()
-    for (extract,) in sorted(extracts.where("extract_id IS NOT NULL").collect()):  # one per extract run
+    for (extract,) in sorted(extracts.collect()):  # one per extract run
         jobs.refresh_processed_zone(*[t.where(F.col("extract_id") == extract) for t in tables], zone)
     return jobs.read_processed_activities(spark, zone).select(*act.PROCESSED_ACTIVITY_COLUMNS)
 

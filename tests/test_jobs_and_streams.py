@@ -460,3 +460,16 @@ def test_raw_zone_takes_little_space(spark, sf01):
     zone = _fresh()
     rows = jobs.land_raw_zone(read_table(spark, sf01, "activities"), zone).count()
     assert _bytes_per_row(f"{zone}/activities/load=*", rows) < 250  # plain text: over 600
+
+
+def test_each_refresh_reads_its_own_extract(spark, sf001, monkeypatch):
+    plans = []
+
+    def refresh(activities, fetch_log, totals_docs, zone):
+        plans.extend(t._jdf.queryExecution().toString() for t in (activities, fetch_log, totals_docs))
+        return refreshed(activities, fetch_log, totals_docs, zone)
+
+    refreshed = jobs.refresh_processed_zone
+    monkeypatch.setattr(jobs, "refresh_processed_zone", refresh)
+    queries.refresh_processed_zone(spark, sf001)
+    assert plans and all("PartitionFilters: [isnotnull(extract_id" in plan for plan in plans)
