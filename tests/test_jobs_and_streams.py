@@ -462,6 +462,22 @@ def test_raw_zone_takes_little_space(spark, sf01):
     assert _bytes_per_row(f"{zone}/activities/load=*", rows) < 250  # plain text: over 600
 
 
+def test_partition_folders_are_written_without_a_shuffle(spark):
+    rows = spark.range(0, 3000, 1, 3).select("id", (F.col("id") % 4).alias("extract_id"), F.lit(5).alias("athlete_id"))
+    path = f"{_fresh()}/rows"
+    spark.sparkContext.setJobGroup("write-folders", "rows to partition folders")
+    try:
+        zones.write_json(rows, path, compress=True)
+    finally:
+        spark.sparkContext.setJobGroup("tests", "other tests")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("write-folders")]
+    assert stages == [1]
+    assert len(glob.glob(f"{path}/extract_id=*/*.json.gz")) == 3 * 4
+    back = zones.read_json(spark, path, "id BIGINT, athlete_id INT, extract_id BIGINT").select(*rows.columns)
+    assert sorted(back.collect()) == sorted(rows.collect())
+
+
 def test_each_refresh_reads_its_own_extract(spark, sf001, monkeypatch):
     plans = []
 
