@@ -27,6 +27,9 @@ SNAPSHOT_KEYS = ["athlete_id", "extract_id"]
 STATE_DDL = "dataset STRING, athlete_id BIGINT, extract_id BIGINT, stamp STRING, part STRING"
 COMMITS = "_commits"
 
+# So many snapshots, grouped by athlete, take some tens of MB as a broadcast; more are joined by a shuffle.
+MOST_BROADCAST = 3_000_000
+
 
 def latest_commit(spark: SparkSession, zone: str) -> Row | None:
     """Version and state of the newest commit, or None for a new zone."""
@@ -64,6 +67,18 @@ def read_visible(spark: SparkSession, zone: str, dataset: str, schema: str | T.S
     return join_small(rows, shown.select(*SNAPSHOT_KEYS, "part"), [*SNAPSHOT_KEYS, "part"], "left_semi").drop("part")
 
 
+def rows_of(rows: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """The rows that belong to ``wanted`` snapshots, of which there are ``count``.
+
+    Landed rows are wide, so they stay where they are as long as the snapshots' keys fit a broadcast.
+    """
+    if count > MOST_BROADCAST:
+        return join_small(rows, wanted, SNAPSHOT_KEYS, "left_semi")
+    by_athlete = wanted.groupBy(F.col("athlete_id").alias("_athlete")).agg(F.collect_set("extract_id").alias("_extracts"))
+    same = (F.col("athlete_id") == F.col("_athlete")) & F.array_contains("_extracts", F.col("extract_id"))
+    return rows.join(F.broadcast(by_athlete), same, "left_semi")
+
+
 def publish(named: DataFrame, landed: dict[str, tuple[DataFrame, Callable[[DataFrame], DataFrame]]], zone: str) -> int | None:
     """Bring the named snapshots of a zone up to date; return its version.
 
@@ -89,7 +104,8 @@ def publish(named: DataFrame, landed: dict[str, tuple[DataFrame, Callable[[DataF
         for dataset, (rows, convert) in landed.items():
             if (dataset, True) in found:
                 wanted = state.where((F.col("dataset") == dataset) & (F.col("part") == part)).select(*SNAPSHOT_KEYS)
-                zones.write_json(convert(join_small(rows, wanted, SNAPSHOT_KEYS, "left_semi")), f"{zone}/{dataset}/part={part}", compress=True)
+                news = rows_of(rows, wanted, found[dataset, True])
+                zones.write_json(convert(news), f"{zone}/{dataset}/part={part}", compress=True)
         state.write.parquet(f"{zone}/_state/{part}")
     finally:
         state.unpersist()

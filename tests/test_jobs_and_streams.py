@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import json
 import os
+import re
 import tempfile
 
 import pytest
@@ -16,7 +17,7 @@ from paceline.operators.listings import current_activities
 from paceline.operators.totals import convert_stats, parse_totals_docs
 from paceline.plans import current_table, jobs, queries
 from paceline.schemas import ACTIVITIES_DDL, FETCH_LOG_DDL, TABLE_DDL, struct_type
-from paceline.sources import zones
+from paceline.sources import snapshots, zones
 from paceline.sources.tables import read_table
 from paceline.streaming import streams
 
@@ -478,6 +479,32 @@ def test_partition_folders_are_written_without_a_shuffle(spark):
     assert sorted(back.collect()) == sorted(rows.collect())
 
 
+def test_landed_rows_stay_in_place_when_a_zone_is_updated(spark, sf001, monkeypatch):
+    joins = []
+    write = zones.write_json
+
+    def seen(df, path, **options):
+        joins.append(re.search(r"\w+Join", df._jdf.queryExecution().sparkPlan().toString()).group())  # the last to run
+        write(df, path, **options)
+
+    monkeypatch.setattr(zones, "write_json", seen)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the zone's state were a large table
+    try:
+        tables = [read_table(spark, sf001, name) for name in ("activities", "fetch_log", "totals_docs")]
+        kept = [_fresh(), _fresh()]
+        jobs.raw_to_processed(*tables, kept[0])
+        assert joins == ["BroadcastHashJoin"] * 2
+        monkeypatch.setattr(snapshots, "MOST_BROADCAST", 0)
+        jobs.raw_to_processed(*tables, kept[1])
+        assert joins[2:] == ["SortMergeJoin"] * 2
+    finally:
+        spark.conf.set(threshold, before)
+    broadcast, shuffled = [sorted(map(str, jobs.read_processed_activities(spark, zone).collect())) for zone in kept]
+    assert broadcast and broadcast == shuffled
+
+
 def test_each_refresh_reads_its_own_extract(spark, sf001, monkeypatch):
     plans = []
 
