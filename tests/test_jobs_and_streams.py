@@ -463,6 +463,18 @@ def test_raw_zone_takes_little_space(spark, sf01):
     assert _bytes_per_row(f"{zone}/activities/load=*", rows) < 250  # plain text: over 600
 
 
+def _written_per_activity(spark, query, folder: str, monkeypatch) -> float:
+    """Size of all files that a query writes on its way, by landed activity."""
+    run = _fresh()
+    monkeypatch.setattr(queries, "run_dir", lambda _, job: f"{run}/{job}")
+    assert not query(spark, folder).isEmpty()
+    return sum(map(os.path.getsize, _files(run))) / read_table(spark, folder, "activities").count()
+
+
+def test_report_on_a_processed_zone_writes_little(spark, sf01, monkeypatch):
+    assert _written_per_activity(spark, queries.processed_to_report, sf01, monkeypatch) < 250  # zone in plain text: over 600
+
+
 def test_partition_folders_are_written_without_a_shuffle(spark):
     rows = spark.range(0, 3000, 1, 3).select("id", (F.col("id") % 4).alias("extract_id"), F.lit(5).alias("athlete_id"))
     path = f"{_fresh()}/rows"
