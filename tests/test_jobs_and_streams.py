@@ -475,6 +475,10 @@ def test_report_on_a_processed_zone_writes_little(spark, sf01, monkeypatch):
     assert _written_per_activity(spark, queries.processed_to_report, sf01, monkeypatch) < 250  # zone in plain text: over 600
 
 
+def test_streamed_conversion_writes_little(spark, sf01, monkeypatch):
+    assert _written_per_activity(spark, queries.stream_raw_to_processed, sf01, monkeypatch) < 250  # landing in plain text: over 600
+
+
 def test_partition_folders_are_written_without_a_shuffle(spark):
     rows = spark.range(0, 3000, 1, 3).select("id", (F.col("id") % 4).alias("extract_id"), F.lit(5).alias("athlete_id"))
     path = f"{_fresh()}/rows"
