@@ -66,3 +66,25 @@ def test_compressed_arrays_give_the_same_elements(spark):
     rows = zones.read_json_array(spark, folder, "id BIGINT, name STRING", corrupt_column="bad").collect()
     assert Counter(r.id for r in rows if r.bad is None) == Counter({-1: 1, **{n: 2 for n in range(5000)}})
     assert [r.bad for r in rows if r.bad is not None] == ['{"id": -2, "name": "cut']
+
+
+def test_compressed_arrays_are_read_once(spark):
+    folder = tempfile.mkdtemp(prefix="paceline-test-")
+    # Made up: escaped quotes and braces in strings, blanks, one long element, an empty array, and text behind an array.
+    texts = ['[{"name": "a \\" } , ]"}, 97, [1, {"b": {}}],\t"c"\n]', "[]", " [ ] ", "[" + json.dumps({"long": [{"n": n} for n in range(25000)]}) + ", null] \n"]
+    for number, text in enumerate(texts):
+        with gzip.open(f"{folder}/{number}.json.gz", "wt") as file:
+            file.write(text)
+        with open(f"{folder}/{number}.json", "w") as file:
+            file.write(text)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows all scans
+    try:
+        found = json_arrays.array_elements(spark, f"{folder}/*.gz")
+        packed = Counter(r.element for r in found.collect())
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+        read = [leaves.apply(i).metrics().apply("numFiles").value() for i in range(leaves.size()) if "FileScan" in leaves.apply(i).toString()]
+        assert sum(read) == len(texts)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert packed == Counter(r.element for r in json_arrays.array_elements(spark, f"{folder}/*.json").collect())
+    assert len(packed) == 6
