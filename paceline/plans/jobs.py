processed_with_all_fields: processed records are read once, without a join

Symptom: Reading a processed zone back with all its fields parsed every record twice, first to find the fields, and then shuffled all rows to look up which of them are visible.
Evidence: With 1.8 million activities the query read 13.85 million rows, shuffled 211 MB and took 1,128 CPU seconds per GB of input; 207 MB of the shuffle were the records read back.
Fix: A zone's commit now tells which fields its run wrote and how many snapshots. Readers look for types in the files only if there are fields that no schema names, and look up rows only of runs whose snapshots were partly replaced. Zones with older commits are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1637 -> 1328 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.93 GB, longest task 49 -> 47 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 7145 -> 5561 s, shuffle 12.66 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 28.32 -> 17.45 GB, longest task 76 -> 82 s, peak JVM execution memory of a task 285 -> 206 MB; with hot keys, at 1 GB of input CPU 1258 -> 1078 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.43 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -145,15 +145,12 @@ def read_all_processed_fields(spark: SparkSession, zone: str) -> DataFrame:
     """Processed activities with every field their records hold.
 
     Known fields have their declared types; the types of others are found in
-    the files, which costs one more pass over them.
+    the files. Only a zone with other fields needs that pass over them.
     """
     declared = struct_type(PROCESSED_ACTIVITIES_DDL).fields
     names = {f.name for f in declared}
     declared += [f for f in struct_type(ACTIVITIES_DDL).fields if f.name not in names]
-    names = {f.name for f in declared}
-    found = snapshots.read_visible(spark, zone.rstrip("/"), "activities").schema.fields
-    return snapshots.read_visible(spark, zone.rstrip("/"), "activities",
-                                  T.StructType(declared + [f for f in found if f.name not in names]))
+    return snapshots.read_visible(spark, zone.rstrip("/"), "activities", T.StructType(declared), all_fields=True)
 
 
 def read_processed_stats(spark: SparkSession, zone: str) -> DataFrame:

@@ -3,7 +3,8 @@
 A snapshot is what one extract run holds of one athlete. The zone's state is a table
 with one row per dataset and snapshot it shows, naming the part folder that holds the
 rows. ``publish`` writes new snapshots to part folders of their own, then the new state,
-and last a commit record of one row. Readers start from the newest commit, so they see
+and last a commit record of one row, which also tells how many snapshots and which fields
+the run wrote. Readers start from the newest commit, so they see
 the zone as it was before or after a run, never in between; a run that fails leaves
 nothing visible. Published files are never changed: a snapshot that is replaced or taken out
 is no longer named by the state. One writer at a time may publish to a zone.
@@ -25,6 +26,7 @@ from paceline.sources import zones
 
 SNAPSHOT_KEYS = ["athlete_id", "extract_id"]
 STATE_DDL = "dataset STRING, athlete_id BIGINT, extract_id BIGINT, stamp STRING, part STRING"
+COMMIT_DDL = "version BIGINT, state STRING, written MAP<STRING, STRUCT<snapshots: BIGINT, fields: ARRAY<STRING>>>"
 COMMITS = "_commits"
 
 # So many snapshots, grouped by athlete, take some tens of MB as a broadcast; more are joined by a shuffle.
@@ -34,7 +36,7 @@ MOST_BROADCAST = 3_000_000
 def latest_commit(spark: SparkSession, zone: str) -> Row | None:
     """Version and state of the newest commit, or None for a new zone."""
     try:
-        commits = spark.read.schema("version BIGINT, state STRING").json(f"{zone}/{COMMITS}")
+        commits = spark.read.schema(COMMIT_DDL).json(f"{zone}/{COMMITS}")
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -50,21 +52,31 @@ def visible_snapshots(spark: SparkSession, zone: str) -> DataFrame:
     return spark.read.schema(STATE_DDL).parquet(f"{zone}/_state/{commit.state}")
 
 
-def read_visible(spark: SparkSession, zone: str, dataset: str, schema: str | T.StructType | None = None) -> DataFrame:
+def read_visible(spark: SparkSession, zone: str, dataset: str, schema: str | T.StructType, all_fields: bool = False) -> DataFrame:
     """Rows of a dataset's visible snapshots, from one commit.
 
-    Without a schema every field that the records hold is read, which costs one more pass.
+    With ``all_fields`` the columns of ``schema`` are followed by every other field that the records
+    hold. If there are any, finding their types costs one more pass.
     """
-    shown = visible_snapshots(spark, zone).where(F.col("dataset") == dataset)
-    parts = [r.part for r in shown.select("part").distinct().collect()]  # at most one per publishing run
     declared = struct_type(schema) if isinstance(schema, str) else schema
-    if not parts:
-        return spark.createDataFrame([], declared or "athlete_id BIGINT, extract_id BIGINT")
+    shown = visible_snapshots(spark, zone).where(F.col("dataset") == dataset)
+    counts = shown.groupBy("part").count().collect()  # at most one per publishing run
+    if not counts:
+        return spark.createDataFrame([], declared)
+    commits = spark.read.schema(COMMIT_DDL).json(f"{zone}/{COMMITS}").where(F.col("state").isin([r.part for r in counts]))
+    written = {r.state: r.written for r in commits.select("state", F.col("written")[dataset].alias("written")).collect() if r.written}
+    files = [f"{zone}/{dataset}/part={r.part}" for r in counts]
     reader = spark.read.options(**zones.JSON_OPTIONS).option("basePath", f"{zone}/{dataset}")
-    if declared:
-        reader = reader.schema(T.StructType([*declared.fields, T.StructField("part", T.StringType())]))
-    rows = reader.json([f"{zone}/{dataset}/part={part}" for part in parts])
-    return join_small(rows, shown.select(*SNAPSHOT_KEYS, "part"), [*SNAPSHOT_KEYS, "part"], "left_semi").drop("part")
+    fields, names = list(declared.fields), {*declared.names, "part"}
+    if all_fields and any(r.part not in written or not names.issuperset(written[r.part].fields) for r in counts):
+        fields += [f for f in reader.json(files).schema.fields if f.name not in names]
+    rows = reader.schema(T.StructType([*fields, T.StructField("part", T.StringType())])).json(files)
+    # Where all that a run wrote is still visible, no row has to be looked up.
+    mixed = [r.part for r in counts if r.part not in written or written[r.part].snapshots != r["count"]]
+    if not mixed:
+        return rows.drop("part")
+    seen = join_small(rows.where(F.col("part").isin(mixed)), shown.select(*SNAPSHOT_KEYS, "part"), [*SNAPSHOT_KEYS, "part"], "left_semi")
+    return rows.where(~F.col("part").isin(mixed)).unionByName(seen).drop("part")
 
 
 def rows_of(rows: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
@@ -101,14 +113,16 @@ def publish(named: DataFrame, landed: dict[str, tuple[DataFrame, Callable[[DataF
                  state.groupBy("dataset", (F.col("part") == part).alias("new")).count().collect()}
         if not any(new for _, new in found) and sum(found.values()) == held.count():
             return commit and commit.version
+        written = {}
         for dataset, (rows, convert) in landed.items():
             if (dataset, True) in found:
                 wanted = state.where((F.col("dataset") == dataset) & (F.col("part") == part)).select(*SNAPSHOT_KEYS)
-                news = rows_of(rows, wanted, found[dataset, True])
-                zones.write_json(convert(news), f"{zone}/{dataset}/part={part}", compress=True)
+                news = convert(rows_of(rows, wanted, found[dataset, True]))
+                zones.write_json(news, f"{zone}/{dataset}/part={part}", compress=True)
+                written[dataset] = (found[dataset, True], news.columns)
         state.write.parquet(f"{zone}/_state/{part}")
     finally:
         state.unpersist()
     version = (commit.version if commit else 0) + 1
-    spark.createDataFrame([(version, part)], "version BIGINT, state STRING").coalesce(1).write.mode("append").json(f"{zone}/{COMMITS}")
+    spark.createDataFrame([(version, part, written)], COMMIT_DDL).coalesce(1).write.mode("append").json(f"{zone}/{COMMITS}")
     return version

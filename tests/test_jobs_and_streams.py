@@ -384,6 +384,36 @@ def test_all_processed_fields_come_back(spark, sf001):
     jobs.raw_to_processed(extra, read_table(spark, sf001, "fetch_log"), read_table(spark, sf001, "totals_docs"), zone)
     row = jobs.read_all_processed_fields(spark, zone).select("mood", "weather").distinct().collect()
     assert [tuple(r) for r in row] == [("calm", None)]
+    # The same from a zone whose commits don't tell what was written.
+    rows = jobs.read_all_processed_fields(spark, zone)
+    for path in glob.glob(f"{zone}/_commits/part-*"):
+        with open(path) as file:
+            commit = json.load(file)
+        del commit["written"]
+        bare = _fresh()
+        os.symlink(f"{zone}/activities", f"{bare}/activities")
+        os.symlink(f"{zone}/_state", f"{bare}/_state")
+        os.mkdir(f"{bare}/_commits")
+        with open(f"{bare}/_commits/part-0.json", "w") as file:
+            json.dump(commit, file)
+        again = jobs.read_all_processed_fields(spark, bare)
+        assert again.columns == rows.columns and sorted(map(str, again.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_processed_records_are_read_once(spark, sf001):
+    zone = _fresh()
+    jobs.raw_to_processed(*[read_table(spark, sf001, name) for name in ("activities", "fetch_log", "totals_docs")], zone)
+    ran = []
+    for read in (jobs.read_processed_activities, jobs.read_all_processed_fields):
+        group = f"reading-{len(ran)}"
+        spark.sparkContext.setJobGroup(group, "readers of a processed zone")
+        try:
+            rows = read(spark, zone)
+        finally:
+            spark.sparkContext.setJobGroup("tests", "other tests")
+        ran.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        assert "Join" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert ran[0] == ran[1]  # no pass over the records to find their fields
 
 
 def test_report_is_the_same_for_every_json_layout(spark):
