@@ -121,7 +121,8 @@ def refresh_processed_zone(activities: DataFrame, fetch_log: DataFrame, totals_d
     """
     zone = zone.rstrip("/")
     held = snapshots.visible_snapshots(activities.sparkSession, zone)
-    ready = snapshot_load_check(totals_docs, activities, fetch_log).where("ready")
+    # The log alone tells whether a listing is complete, so the landed rows are read only to convert them.
+    ready = snapshot_load_check(totals_docs, activities.limit(0), fetch_log).where("ready")
     newest = ready.groupBy("athlete_id").agg(F.max("extract_id").alias("extract_id"))
     had = held.groupBy("athlete_id").agg(F.max("extract_id").alias("had"))
     # One row per athlete at most; kept, as it says both what comes and what goes.
