@@ -163,7 +163,7 @@ def test_refreshed_zone_shows_each_newest_ready_snapshot(spark, sf001):
     assert jobs.read_processed_activities(spark, zone).where(F.col("athlete_id") == athlete).isEmpty()
 
 
-def test_a_refresh_reads_landed_activities_only_to_convert_them(spark, sf001, monkeypatch):
+def test_a_refresh_checks_snapshots_with_all_that_landed(spark, sf001, monkeypatch):
     acts, log, docs = (read_table(spark, sf001, name) for name in ("activities", "fetch_log", "totals_docs"))
     log = log.where("athlete_id % 3 > 0")  # some listings have rows, but no requests
     checks = []
@@ -175,7 +175,7 @@ def test_a_refresh_reads_landed_activities_only_to_convert_them(spark, sf001, mo
     monkeypatch.setattr(jobs, "snapshot_load_check", check)
     zone = _fresh()
     jobs.refresh_processed_zone(acts, log, docs, zone)
-    assert {os.path.basename(path) for path in checks[0].inputFiles()} == {"fetch_log.parquet", "totals_docs.parquet"}
+    assert {os.path.basename(path) for path in checks[0].inputFiles()} == {"activities.parquet", "fetch_log.parquet", "totals_docs.parquet"}
     newest = snapshot_load_check(docs, acts, log).where("ready").groupBy("athlete_id").agg(F.max("extract_id").alias("extract_id"))
     got = jobs.read_processed_activities(spark, zone)
     want = act.convert_activities(acts).join(newest, ["athlete_id", "extract_id"], "left_semi").select(*got.columns)
