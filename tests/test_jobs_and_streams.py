@@ -182,6 +182,21 @@ def test_a_refresh_checks_snapshots_with_all_that_landed(spark, sf001, monkeypat
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
 
 
+def test_ready_snapshots_are_found_without_full_outer_joins(spark):
+    ids = [(1, 1), (1, 2), (2, 1), (3, 1), (None, 1), (4, None)]
+    docs = spark.createDataFrame([(a, e, None, 200, "{}") for a, e in ids] + [(5, 1, None, 500, None), (6, 1, None, 200, "{")],
+                                 "athlete_id BIGINT, extract_id BIGINT, fetched_at TIMESTAMP, status INT, body STRING")
+    log = spark.createDataFrame([(n, 1, e, a, "activities", 1, None, status, None, 0, None) for n, (a, e, status) in enumerate(
+        [(1, 1, 200), (1, 1, 200), (1, 2, 500), (None, 1, 200), (4, None, 200), (5, 1, 200), (6, 1, 200), (7, 1, 200)])], FETCH_LOG_DDL)
+    acts = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (None, 1), (8, 1)], "athlete_id BIGINT, extract_id BIGINT")
+    found = snapshot_load_check(docs, acts, log)
+    rows = found.collect()
+    assert all(r.ready == (not r.failed) == (r.stats_status == r.activities_status == "ok") for r in rows)
+    ready = found.where("ready")
+    assert sorted(map(str, ready.collect())) == sorted(str(r) for r in rows if r.ready) != []
+    assert "FullOuter" not in ready._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_current_table_upserts_are_idempotent_and_incremental(spark, sf001):
     acts = read_table(spark, sf001, "activities")
     log = read_table(spark, sf001, "fetch_log")
